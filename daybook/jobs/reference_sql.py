@@ -14,15 +14,19 @@ typed_text AS (
     regexp_extract(ingested_at, '^\s*(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?\s*$', 2) AS ts_zone
   FROM order_events
 ),
-typed AS (
-  SELECT event_id, order_id, customer_id, status,
-    CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
-    TRY_CAST(NULLIF(bd_text, '') AS DATE) AS business_date,
+raw_typed AS (
+  SELECT *,
+    CASE WHEN isnan(amount) THEN NULL ELSE amount END AS typed_amount,
+    TRY_CAST(NULLIF(bd_text, '') AS DATE) AS typed_business_date,
     CASE WHEN ts_wall = '' THEN NULL ELSE
       TRY_CAST(ts_wall || CASE WHEN ts_zone IN ('', 'Z') THEN '+00:00' ELSE ts_zone END AS TIMESTAMPTZ)
-        AT TIME ZONE 'UTC' END AS ingested_at,
-    source_file
+        AT TIME ZONE 'UTC' END AS typed_ingested_at
   FROM typed_text
+),
+typed AS (
+  SELECT event_id, order_id, customer_id, status, typed_amount AS amount,
+    typed_business_date AS business_date, typed_ingested_at AS ingested_at, source_file
+  FROM raw_typed
 )"""
 
 DEDUP_CTE = r"""
@@ -120,3 +124,205 @@ MART_AS_OF_SQL = (
     )
     + MART_SELECT.format(source="latest")
 )
+
+
+# Published detail with its instants as UTC wall times.
+DETAIL_CTE = r"""
+detail AS (SELECT * REPLACE (ingested_at AT TIME ZONE 'UTC' AS ingested_at) FROM published_order_detail)"""
+
+ROW_COUNT_SQL = "SELECT count(*) AS rows FROM published_order_detail"
+
+ROWS_PER_DATE_SQL = "SELECT business_date, count(*) AS rows FROM published_order_detail GROUP BY business_date"
+
+DAILY_AMOUNT_STATS_SQL = (
+    "SELECT business_date, count(*) AS qtd_registros, sum(amount) AS valor_total, avg(amount) AS valor_medio"
+    " FROM published_order_detail GROUP BY business_date"
+)
+
+STATUS_DISTRIBUTION_SQL = "SELECT status, count(*) AS count FROM published_order_detail GROUP BY status"
+
+DATE_STATUS_COUNTS_SQL = (
+    "SELECT business_date, status, count(*) AS count FROM published_order_detail GROUP BY business_date, status"
+)
+
+REPEATED_KEYS_SQL = (
+    "SELECT order_id, count(*) AS count FROM published_order_detail GROUP BY order_id HAVING count(*) > 1"
+)
+
+KEY_CARDINALITY_SQL = (
+    "SELECT (SELECT count(*) FROM (SELECT DISTINCT order_id FROM published_order_detail)) AS distinct_order_ids,"
+    " (SELECT count(*) FROM published_order_detail) AS total_rows"
+)
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM published_order_detail"
+    for c in ("event_id", "order_id", "customer_id", "status", "amount", "business_date", "ingested_at", "source_file")
+)
+
+DATE_COVERAGE_SQL = "SELECT min(business_date) AS min_date, max(business_date) AS max_date FROM published_order_detail"
+
+DAILY_FINANCIALS_SQL = (
+    "SELECT business_date, sum(amount) AS total_amount, avg(amount) AS avg_amount"
+    " FROM published_order_detail GROUP BY business_date"
+)
+
+TOP_ORDERS_SQL = _with(DETAIL_CTE) + (
+    "SELECT * FROM detail ORDER BY amount DESC NULLS LAST, order_id ASC NULLS FIRST,"
+    " business_date ASC NULLS FIRST LIMIT 10"
+)
+
+ROWS_WITH_NULL_SQL = _with(DETAIL_CTE) + "SELECT * FROM detail WHERE amount IS NULL"
+
+MISSING_DATES_SQL = (
+    "WITH b AS (SELECT min(business_date) lo, max(business_date) hi FROM published_order_detail),"
+    " days AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS business_date FROM b WHERE lo < hi)"
+    " SELECT business_date FROM days WHERE business_date NOT IN"
+    " (SELECT business_date FROM published_order_detail WHERE business_date IS NOT NULL)"
+)
+
+DETAIL_KEY_VIOLATIONS_SQL = (
+    "SELECT 'null_business_date' AS rule, count(*) FILTER (WHERE business_date IS NULL) AS violations"
+    " FROM published_order_detail"
+    " UNION ALL SELECT 'null_status', count(*) FILTER (WHERE status IS NULL) FROM published_order_detail"
+    " UNION ALL SELECT 'duplicate_order_day', count(*) FROM (SELECT order_id, business_date"
+    " FROM published_order_detail GROUP BY ALL HAVING count(*) > 1)"
+    " UNION ALL SELECT 'duplicate_event_id', count(*) FROM (SELECT event_id FROM published_order_detail"
+    " WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1)"
+)
+
+MART_FROM_DETAIL_SQL = MART_SELECT.format(source="published_order_detail")
+
+RAW_NULL_PROFILE_SQL = _with(TYPED_EVENTS_CTE) + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, {bad} AS unparsable FROM raw_typed"
+    for c, bad in (
+        ("event_id", "0"),
+        ("order_id", "0"),
+        ("customer_id", "0"),
+        ("status", "0"),
+        ("amount", "count(*) FILTER (WHERE isnan(amount))"),
+        ("business_date", "count(*) FILTER (WHERE business_date IS NOT NULL AND typed_business_date IS NULL)"),
+        ("ingested_at", "count(*) FILTER (WHERE ingested_at IS NOT NULL AND typed_ingested_at IS NULL)"),
+        ("source_file", "0"),
+    )
+)
+
+DUPLICATE_DELIVERIES_SQL = _with(TYPED_EVENTS_CTE) + (
+    "SELECT g.event_id, g.copies, v.versions, g.first_ingested_at, g.last_ingested_at FROM"
+    " (SELECT event_id, count(*) AS copies, min(typed_ingested_at) AS first_ingested_at,"
+    "  max(typed_ingested_at) AS last_ingested_at FROM raw_typed WHERE event_id IS NOT NULL"
+    "  GROUP BY event_id HAVING count(*) > 1) g"
+    " JOIN (SELECT event_id, count(*) AS versions FROM (SELECT DISTINCT event_id, order_id, customer_id,"
+    "  status, amount, business_date FROM raw_typed WHERE event_id IS NOT NULL) GROUP BY event_id) v"
+    " USING (event_id)"
+)
+
+REPEATED_ROWS_SQL = (
+    "SELECT event_id, order_id, customer_id, status, amount, business_date, ingested_at, source_file,"
+    " count(*) AS occurrences FROM order_events GROUP BY ALL HAVING count(*) > 1"
+)
+
+CONFLICTING_RESENDS_SQL = _with(TYPED_EVENTS_CTE) + (
+    "SELECT event_id, ingested_at, count(*) AS versions FROM ("
+    " SELECT DISTINCT t.event_id, t.ingested_at, order_id, customer_id, status, amount, business_date, source_file"
+    " FROM typed t JOIN (SELECT event_id, max(ingested_at) AS m FROM typed"
+    "  WHERE event_id IS NOT NULL AND ingested_at IS NOT NULL GROUP BY event_id) x"
+    " ON t.event_id = x.event_id AND t.ingested_at = x.m)"
+    " GROUP BY event_id, ingested_at HAVING count(*) > 1"
+)
+
+MOVED_EVENTS_SQL = pipeline_ctes() + (
+    "SELECT m.event_id, m.dates, m.first_date, m.last_date, d.business_date AS winner_date FROM"
+    " (SELECT event_id, count(DISTINCT business_date) AS dates, min(business_date) AS first_date,"
+    "  max(business_date) AS last_date FROM typed WHERE event_id IS NOT NULL GROUP BY event_id"
+    "  HAVING count(DISTINCT business_date) > 1) m JOIN dedup d USING (event_id)"
+)
+
+ARRIVAL_LAG_PROFILE_SQL = _with(TYPED_EVENTS_CTE) + (
+    "SELECT CAST(datediff('day', business_date, CAST(ingested_at AS DATE)) AS INTEGER) AS lag_days,"
+    " count(*) AS deliveries FROM typed WHERE business_date IS NOT NULL AND ingested_at IS NOT NULL GROUP BY 1"
+)
+
+LOOKBACK_COVERAGE_SQL = pipeline_ctes() + (
+    ", lags AS (SELECT datediff('day', business_date, CAST(ingested_at AS DATE)) AS lag FROM dedup"
+    "  WHERE business_date IS NOT NULL AND ingested_at IS NOT NULL)"
+    " SELECT CAST(n AS INTEGER) AS lookback_days, count(lag) FILTER (WHERE lag <= n) AS covered,"
+    " count(lag) AS total, (count(lag) FILTER (WHERE lag <= n))::DOUBLE / NULLIF(count(lag), 0) AS share"
+    " FROM range(0, 15) r(n) LEFT JOIN lags ON true GROUP BY n"
+)
+
+BEYOND_LOOKBACK_EVENTS_SQL = pipeline_ctes() + (
+    " SELECT business_date, count(*) AS events,"
+    " count(*) FILTER (WHERE datediff('day', business_date, CAST(ingested_at AS DATE)) > 2) AS late_events"
+    " FROM dedup WHERE business_date IS NOT NULL AND ingested_at IS NOT NULL GROUP BY business_date"
+)
+
+STATUS_VARIANTS_SQL = (
+    "SELECT status, lower(regexp_replace(status, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS normalized,"
+    " count(*) AS rows FROM order_events GROUP BY status"
+)
+
+SOURCE_FILE_PROFILE_SQL = _with(TYPED_EVENTS_CTE) + (
+    "SELECT source_file, count(*) AS rows, count(DISTINCT event_id) AS events,"
+    " min(typed_ingested_at) AS first_ingested_at, max(typed_ingested_at) AS last_ingested_at,"
+    " count(*) FILTER (WHERE typed_business_date IS NULL OR typed_ingested_at IS NULL) AS bad_rows"
+    " FROM raw_typed GROUP BY source_file"
+)
+
+FULL_MART_CTE = "full_mart AS (" + MART_SELECT.format(source="latest") + ")"
+
+MART_RECONCILIATION_SQL = pipeline_ctes() + ", " + FULL_MART_CTE + (
+    " SELECT coalesce(s.business_date, r.business_date) AS business_date, coalesce(s.status, r.status) AS status,"
+    " s.orders_count AS stored_orders, s.customers_count AS stored_customers, s.total_amount AS stored_total,"
+    " r.orders_count AS new_orders, r.customers_count AS new_customers, r.total_amount AS new_total,"
+    " CASE WHEN r.business_date IS NULL THEN 'only_stored' WHEN s.business_date IS NULL THEN 'only_recomputed'"
+    "  WHEN s.orders_count IS NOT DISTINCT FROM r.orders_count AND s.customers_count IS NOT DISTINCT FROM"
+    "  r.customers_count AND s.total_amount IS NOT DISTINCT FROM r.total_amount THEN 'same' ELSE 'changed' END"
+    " AS outcome FROM published_daily_mart s FULL OUTER JOIN"
+    " (SELECT * FROM full_mart WHERE business_date IS NOT NULL AND status IS NOT NULL) r"
+    " ON s.business_date = r.business_date AND s.status = r.status"
+)
+
+DETAIL_RECONCILIATION_SQL = pipeline_ctes() + ", " + DETAIL_CTE.strip() + (
+    " SELECT coalesce(p.order_id, r.order_id) AS order_id, coalesce(p.business_date, r.business_date) AS business_date,"
+    " p.event_id AS published_event_id, r.event_id AS recomputed_event_id,"
+    " CASE WHEN r.order_id IS NULL THEN 'only_published' WHEN p.business_date IS NULL THEN 'only_recomputed'"
+    "  ELSE 'changed' END AS outcome"
+    " FROM detail p FULL OUTER JOIN"
+    " (SELECT * FROM latest WHERE order_id IS NOT NULL AND business_date IS NOT NULL) r"
+    " ON p.order_id = r.order_id AND p.business_date = r.business_date"
+    " WHERE NOT (p.business_date IS NOT NULL AND r.order_id IS NOT NULL"
+    "  AND p.event_id IS NOT DISTINCT FROM r.event_id AND p.customer_id IS NOT DISTINCT FROM r.customer_id"
+    "  AND p.status IS NOT DISTINCT FROM r.status AND p.amount IS NOT DISTINCT FROM r.amount"
+    "  AND p.ingested_at IS NOT DISTINCT FROM r.ingested_at AND p.source_file IS NOT DISTINCT FROM r.source_file)"
+)
+
+WINDOW_VS_FULL_DIFF_SQL = (
+    _with(
+        TYPED_EVENTS_CTE,
+        "scan AS (SELECT * FROM typed WHERE " + WINDOW_FILTER.format(**SAMPLE_WINDOW) + ")",
+        DEDUP_CTE.format(source="scan").replace("dedup AS", "wdedup AS"),
+        LATEST_CTE.replace("latest AS", "wlatest AS").replace("FROM dedup", "FROM wdedup"),
+        "window_mart AS (" + MART_SELECT.format(source="wlatest") + ")",
+        DEDUP_CTE.format(source="typed"),
+        LATEST_CTE,
+        FULL_MART_CTE,
+    )
+    + " SELECT w.business_date, w.status, w.orders_count AS window_orders, w.customers_count AS window_customers,"
+    " w.total_amount AS window_total, f.orders_count AS full_orders, f.customers_count AS full_customers,"
+    " f.total_amount AS full_total FROM window_mart w LEFT JOIN full_mart f"
+    " ON w.business_date = f.business_date AND w.status = f.status"
+    " WHERE w.business_date IS NOT NULL AND w.status IS NOT NULL AND (f.business_date IS NULL"
+    "  OR w.orders_count IS DISTINCT FROM f.orders_count OR w.customers_count IS DISTINCT FROM f.customers_count"
+    "  OR w.total_amount IS DISTINCT FROM f.total_amount)"
+)
+
+CONSTRAINT_VIOLATIONS_SQL = pipeline_ctes() + ", " + FULL_MART_CTE + " " + " UNION ALL ".join(
+    [
+        f"SELECT 'null_{c}' AS rule, count(*) FILTER (WHERE {c} IS NULL) AS violations FROM full_mart"
+        for c in ("business_date", "status", "orders_count", "customers_count", "total_amount")
+    ]
+    + [
+        "SELECT 'duplicate_key', count(*) FROM (SELECT business_date, status FROM full_mart"
+        " GROUP BY ALL HAVING count(*) > 1)"
+    ]
+)
