@@ -216,3 +216,13 @@ def day_by_day_backfill_job(
     days = RunWindow(as_date(first), as_date(last)).days()
     daily_run.run_days_in_order(OrderTables(spark, data_dir).raw_events(), tables, days, lookback_days, validated=True)
     return tables.mart.read()
+
+
+def scheduled_catchup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the queued run requests in queued order, retries included; returns the mart left behind."""
+    from daybook.plans.runs import replay_queue
+
+    tables = published_run_tables(spark, data_dir, "scheduled_catchup")
+    order_tables = OrderTables(spark, data_dir)
+    replay_queue(order_tables.raw_events(), tables, order_tables.scheduled_runs())
+    return tables.mart.read()

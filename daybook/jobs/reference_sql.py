@@ -326,3 +326,218 @@ CONSTRAINT_VIOLATIONS_SQL = pipeline_ctes() + ", " + FULL_MART_CTE + " " + " UNI
         " GROUP BY ALL HAVING count(*) > 1)"
     ]
 )
+
+# -- publishing ----------------------------------------------------------
+
+VALID_CTE = r"""
+checked AS (
+  SELECT *, CASE
+    WHEN event_id IS NULL THEN 'null_event_id'
+    WHEN order_id IS NULL THEN 'null_order_id'
+    WHEN typed_business_date IS NULL THEN 'bad_business_date'
+    WHEN typed_ingested_at IS NULL THEN 'bad_ingested_at'
+    WHEN status IS NULL THEN 'null_status'
+    WHEN typed_amount IS NULL THEN 'bad_amount' END AS reason
+  FROM raw_typed
+),
+valid AS (
+  SELECT event_id, order_id, customer_id, status, typed_amount AS amount,
+    typed_business_date AS business_date, typed_ingested_at AS ingested_at, source_file
+  FROM checked WHERE reason IS NULL
+)"""
+
+RELOAD_RAW_SQL = "SELECT * FROM order_events"
+
+QUARANTINE_BAD_EVENTS_SQL = _with(TYPED_EVENTS_CTE, VALID_CTE) + (
+    "SELECT event_id, order_id, customer_id, status, amount, business_date, ingested_at, source_file, reason"
+    " FROM checked WHERE reason IS NOT NULL"
+)
+
+PARTITIONED_ROUNDTRIP_SQL = LATEST_ORDER_STATE_SQL
+
+OVERWRITE_DETAIL_SQL = LATEST_ORDER_STATE_SQL
+
+PUBLISH_DETAIL_SQL = pipeline_ctes() + ", " + DETAIL_CTE.strip() + (
+    " SELECT * FROM latest UNION ALL SELECT * FROM detail WHERE business_date NOT IN"
+    " (SELECT business_date FROM latest WHERE business_date IS NOT NULL)"
+)
+
+REPLACE_WINDOW_SQL = (
+    _with(
+        TYPED_EVENTS_CTE,
+        "scan AS (SELECT * FROM typed WHERE " + WINDOW_FILTER.format(**SAMPLE_WINDOW) + ")",
+        DEDUP_CTE.format(source="scan"),
+        LATEST_CTE,
+        "new_rows AS (" + MART_SELECT.format(source="latest") + ")",
+        "result AS (SELECT * FROM published_daily_mart WHERE business_date NOT BETWEEN DATE '2025-04-13'"
+        " AND DATE '2025-04-15' UNION ALL SELECT * FROM new_rows)",
+        "verdict AS (SELECT (SELECT count(*) FROM result WHERE business_date IS NULL OR status IS NULL"
+        " OR orders_count IS NULL OR customers_count IS NULL OR total_amount IS NULL) + (SELECT count(*) FROM"
+        " (SELECT business_date, status FROM result GROUP BY ALL HAVING count(*) > 1)) > 0 AS rejected)",
+    )
+    + " SELECT * FROM result WHERE NOT (SELECT rejected FROM verdict)"
+    " UNION ALL SELECT * FROM published_daily_mart WHERE (SELECT rejected FROM verdict)"
+)
+
+UPSERT_LATEST_STATE_SQL = (
+    _with(
+        TYPED_EVENTS_CTE,
+        DETAIL_CTE,
+        "arrived AS (SELECT * FROM typed WHERE ingested_at >= TIMESTAMP '2025-05-15 00:00:00')",
+        DEDUP_CTE.format(source="arrived"),
+        LATEST_CTE,
+        "new_rows AS (SELECT * FROM latest WHERE order_id IS NOT NULL AND business_date IS NOT NULL"
+        " AND status IS NOT NULL)",
+        "both_sides AS (SELECT *, 0 AS is_new FROM detail UNION ALL SELECT *, 1 AS is_new FROM new_rows)",
+    )
+    + " SELECT * EXCLUDE (rn, is_new) FROM (SELECT *, row_number() OVER (PARTITION BY order_id, business_date"
+    " ORDER BY ingested_at DESC NULLS LAST, event_id DESC NULLS LAST, is_new DESC) AS rn FROM both_sides)"
+    " WHERE rn = 1"
+)
+
+MERGE_MART_SQL = (
+    _with(
+        TYPED_EVENTS_CTE,
+        VALID_CTE,
+        "scan AS (SELECT * FROM valid WHERE " + WINDOW_FILTER.format(**SAMPLE_WINDOW) + ")",
+        DEDUP_CTE.format(source="scan"),
+        LATEST_CTE,
+        "new_rows AS (" + MART_SELECT.format(source="latest") + ")",
+    )
+    + " SELECT * FROM published_daily_mart s WHERE NOT EXISTS (SELECT 1 FROM new_rows n"
+    " WHERE n.business_date = s.business_date AND n.status = s.status) UNION ALL SELECT * FROM new_rows"
+)
+
+
+def _window_days(start: str, end: str) -> str:
+    return f"SELECT unnest(generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY))::DATE AS business_date"
+
+
+def _run_ctes(source: str, start: str, end: str) -> list[str]:
+    """CTEs shared by the daily-run statements over rows of `source` (typed or valid)."""
+    window = WINDOW_FILTER.format(start=start, end=end)
+    return [
+        f"scan AS (SELECT * FROM {source} WHERE {window})",
+        "affected AS (SELECT DISTINCT business_date FROM ("
+        f" SELECT t.business_date FROM {source} t WHERE EXISTS"
+        " (SELECT 1 FROM scan s WHERE s.event_id IS NOT DISTINCT FROM t.event_id)"
+        f" UNION ALL {_window_days(start, end)}) WHERE business_date IS NOT NULL)",
+        DEDUP_CTE.format(source=source),
+        LATEST_CTE,
+        "full_mart AS (" + MART_SELECT.format(source="latest") + ")",
+        "recomputed AS (SELECT * FROM full_mart WHERE business_date IN (SELECT business_date FROM affected))",
+        "new_mart AS (SELECT * FROM published_daily_mart WHERE business_date NOT IN"
+        " (SELECT business_date FROM affected) UNION ALL SELECT * FROM recomputed)",
+        "new_detail AS (SELECT * FROM detail WHERE business_date NOT IN (SELECT business_date FROM affected)"
+        " UNION ALL SELECT * FROM latest WHERE business_date IN (SELECT business_date FROM affected))",
+    ]
+
+
+def _strict_run_sql(output: str, start: str, end: str) -> str:
+    published = "published_daily_mart" if output == "new_mart" else "detail"
+    verdict = (
+        "verdict AS (SELECT (SELECT count(*) FROM scan) > 0 AND ("
+        "(SELECT count(*) FROM recomputed WHERE business_date IS NULL OR status IS NULL OR orders_count IS NULL"
+        " OR customers_count IS NULL OR total_amount IS NULL)"
+        " + (SELECT count(*) FROM (SELECT business_date, status FROM recomputed GROUP BY ALL HAVING count(*) > 1))"
+        " + (SELECT count(*) FROM dedup d WHERE d.business_date IS NULL AND EXISTS"
+        " (SELECT 1 FROM scan s WHERE s.event_id IS NOT DISTINCT FROM d.event_id))) = 0 AS publish)"
+    )
+    return _with(TYPED_EVENTS_CTE, DETAIL_CTE, *_run_ctes("typed", start, end), verdict) + (
+        f" SELECT * FROM {output} WHERE (SELECT publish FROM verdict)"
+        f" UNION ALL SELECT * FROM {published} WHERE NOT (SELECT publish FROM verdict)"
+    )
+
+
+def _validated_run_sql(start: str, end: str) -> str:
+    return _with(TYPED_EVENTS_CTE, VALID_CTE, DETAIL_CTE, *_run_ctes("valid", start, end)) + (
+        " SELECT * FROM new_mart WHERE (SELECT count(*) FROM scan) > 0"
+        " UNION ALL SELECT * FROM published_daily_mart WHERE (SELECT count(*) FROM scan) = 0"
+    )
+
+
+WINDOW_RUN_SQL = _strict_run_sql("new_mart", "2025-04-13", "2025-04-15")
+
+WINDOW_RUN_DETAIL_SQL = _strict_run_sql("new_detail", "2025-04-13", "2025-04-15")
+
+VALIDATED_WINDOW_RUN_SQL = _validated_run_sql("2025-04-13", "2025-04-15")
+
+WINDOW_RERUN_SQL = VALIDATED_WINDOW_RUN_SQL
+
+WINDOW_RUN_RESTART_SQL = VALIDATED_WINDOW_RUN_SQL
+
+EMPTY_WINDOW_RUN_SQL = _validated_run_sql("2025-12-29", "2025-12-31")
+
+BACKFILL_SQL = _validated_run_sql("2025-03-30", "2025-04-10")
+
+DAY_BY_DAY_BACKFILL_SQL = BACKFILL_SQL
+
+RUN_PLAN_SQL = (
+    "SELECT run_id, arg_max(run_date, attempt) AS run_date,"
+    " CAST(coalesce(arg_max(lookback_days, attempt), 2) AS INTEGER) AS lookback_days,"
+    " arg_max(run_date, attempt) - CAST(coalesce(arg_max(lookback_days, attempt), 2) AS INTEGER) AS window_start,"
+    " arg_max(run_date, attempt) AS window_end, count(DISTINCT attempt) AS attempts,"
+    " max(queued_at) AT TIME ZONE 'UTC' AS last_queued_at FROM scheduled_runs GROUP BY run_id"
+)
+
+_RUN_WINDOWS_CTE = r"""
+windows AS (
+  SELECT DISTINCT run_date, CAST(coalesce(lookback_days, 2) AS INTEGER) AS lookback_days,
+    run_date - CAST(coalesce(lookback_days, 2) AS INTEGER) AS window_start, run_date AS window_end
+  FROM scheduled_runs WHERE run_date IS NOT NULL
+)"""
+
+
+def _per_window_sql(source: str) -> list[str]:
+    return [
+        _RUN_WINDOWS_CTE,
+        "wscan AS (SELECT w.run_date, w.lookback_days, w.window_start, w.window_end, t.* FROM windows w"
+        f" JOIN {source} t ON (t.business_date BETWEEN w.window_start AND w.window_end)"
+        " OR (t.ingested_at >= w.window_start AND t.ingested_at < w.window_end + INTERVAL 1 DAY))",
+        "waffected AS (SELECT DISTINCT run_date, lookback_days, business_date FROM ("
+        f" SELECT i.run_date, i.lookback_days, t.business_date FROM {source} t JOIN"
+        " (SELECT DISTINCT run_date, lookback_days, event_id FROM wscan) i"
+        " ON t.event_id IS NOT DISTINCT FROM i.event_id"
+        " UNION ALL SELECT run_date, lookback_days,"
+        " unnest(generate_series(window_start, window_end, INTERVAL 1 DAY))::DATE FROM windows)"
+        " WHERE business_date IS NOT NULL)",
+    ]
+
+
+RUN_METRICS_SQL = (
+    _with(
+        TYPED_EVENTS_CTE,
+        *_per_window_sql("typed"),
+        "wkept AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY run_date, lookback_days,"
+        " event_id ORDER BY ingested_at DESC NULLS LAST, order_id DESC NULLS LAST, customer_id DESC NULLS LAST,"
+        " status COLLATE \"binary\" DESC NULLS LAST, amount DESC NULLS LAST, business_date DESC NULLS LAST,"
+        " source_file COLLATE \"binary\" DESC NULLS LAST) AS rn FROM wscan) WHERE rn = 1)",
+        "wdetail AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY run_date, lookback_days,"
+        " order_id, business_date ORDER BY ingested_at DESC NULLS LAST, event_id DESC NULLS LAST) AS rn FROM wkept)"
+        " WHERE rn = 1)",
+    )
+    + " SELECT w.run_date, w.lookback_days,"
+    " (SELECT count(*) FROM wscan s WHERE s.run_date = w.run_date AND s.lookback_days = w.lookback_days) AS rows_read,"
+    " (SELECT count(*) FROM wkept s WHERE s.run_date = w.run_date AND s.lookback_days = w.lookback_days) AS events_kept,"
+    " (SELECT count(*) FROM wdetail s WHERE s.run_date = w.run_date AND s.lookback_days = w.lookback_days) AS detail_rows,"
+    " (SELECT count(*) FROM (SELECT DISTINCT business_date, status FROM wdetail s WHERE s.run_date = w.run_date"
+    "  AND s.lookback_days = w.lookback_days)) AS mart_rows,"
+    " (SELECT count(*) FROM waffected s WHERE s.run_date = w.run_date AND s.lookback_days = w.lookback_days)"
+    " AS affected_dates FROM windows w"
+)
+
+SCHEDULED_CATCHUP_SQL = (
+    _with(
+        TYPED_EVENTS_CTE,
+        VALID_CTE,
+        DETAIL_CTE,
+        *_per_window_sql("valid"),
+        "affected AS (SELECT DISTINCT business_date FROM waffected a WHERE EXISTS (SELECT 1 FROM wscan s"
+        " WHERE s.run_date = a.run_date AND s.lookback_days = a.lookback_days))",
+        DEDUP_CTE.format(source="valid"),
+        LATEST_CTE,
+        "full_mart AS (" + MART_SELECT.format(source="latest") + ")",
+    )
+    + " SELECT * FROM published_daily_mart WHERE business_date NOT IN (SELECT business_date FROM affected)"
+    " UNION ALL SELECT * FROM full_mart WHERE business_date IN (SELECT business_date FROM affected)"
+)

@@ -85,22 +85,49 @@ def write_quarantine(checked: DataFrame, path: str) -> None:
     quarantined_events(checked).write.mode("overwrite").parquet(path)
 
 
+@dataclass
+class PreparedFeed:
+    """The feed as the runs read it: typed rows (only valid ones when validated) and the checked rows."""
+
+    typed: DataFrame
+    checked: DataFrame | None
+    validated: bool
+
+
+def prepare_feed(raw: DataFrame, validated: bool = True, staged: bool = False) -> PreparedFeed:
+    """Type (and validate) the raw feed once.
+
+    With `staged`, the typed rows are checkpointed so that several runs read
+    typed columns instead of parsing the text again.
+    """
+    if validated:
+        checked = with_quarantine_reason(raw)
+        typed = valid_events(checked)
+    else:
+        checked, typed = None, normalize_events(raw)
+    if staged:
+        typed = stage(typed)
+    return PreparedFeed(typed, checked, validated)
+
+
 def run_window(
-    raw: DataFrame,
+    feed: DataFrame | PreparedFeed,
     tables: RunTables,
     window: RunWindow,
     validated: bool = True,
     raise_on_reject: bool = False,
     on_step: StepHook | None = None,
+    write_quarantine_rows: bool = True,
 ) -> RunResult:
-    """Run the daily job for `window` over the raw feed `raw` and publish to `tables`."""
-    spark = raw.sparkSession
-    if validated:
-        checked = with_quarantine_reason(raw)
-        typed = valid_events(checked)
-    else:
-        checked = None
-        typed = normalize_events(raw)
+    """Run the daily job for `window` over the feed and publish to `tables`.
+
+    `feed` is the raw feed, or a PreparedFeed shared by several runs.
+    """
+    if not isinstance(feed, PreparedFeed):
+        feed = prepare_feed(feed, validated)
+    validated = feed.validated
+    typed, checked = feed.typed, feed.checked
+    spark = typed.sparkSession
 
     scan = scope.lookback_scan(typed, window)
     if scan.isEmpty():
@@ -122,7 +149,7 @@ def run_window(
             raise RunRejected(found)
         return RunResult(window, "rejected", dates, found)
 
-    if validated and tables.quarantine_path is not None:
+    if validated and write_quarantine_rows and tables.quarantine_path is not None:
         write_quarantine(checked, tables.quarantine_path)
         _step(on_step, "quarantine_written")
     tables.detail.ensure()
@@ -134,11 +161,11 @@ def run_window(
     return RunResult(window, "published", dates, found)
 
 
-def run_day(raw: DataFrame, tables: RunTables, run_date, lookback_days: int | None = 2, **kwargs) -> RunResult:
-    return run_window(raw, tables, RunWindow.for_run(run_date, lookback_days), **kwargs)
+def run_day(feed, tables: RunTables, run_date, lookback_days: int | None = 2, **kwargs) -> RunResult:
+    return run_window(feed, tables, RunWindow.for_run(run_date, lookback_days), **kwargs)
 
 
-def backfill(raw: DataFrame, tables: RunTables, first_run_date, last_run_date, lookback_days: int | None = 2, **kwargs) -> RunResult:
+def backfill(feed, tables: RunTables, first_run_date, last_run_date, lookback_days: int | None = 2, **kwargs) -> RunResult:
     """Backfill run dates first..last as one job.
 
     The windows of consecutive run dates cover [first - lookback, last]
@@ -146,12 +173,22 @@ def backfill(raw: DataFrame, tables: RunTables, first_run_date, last_run_date, l
     whole feed, so one run over the spanning window leaves the same tables
     as the daily runs in order, with one scan and one write per table.
     """
-    return run_window(raw, tables, RunWindow.spanning(first_run_date, last_run_date, lookback_days), **kwargs)
+    return run_window(feed, tables, RunWindow.spanning(first_run_date, last_run_date, lookback_days), **kwargs)
 
 
-def run_days_in_order(raw: DataFrame, tables: RunTables, run_dates, lookback_days: int | None = 2, **kwargs) -> list[RunResult]:
-    """Catch up missed days the way a scheduler does: one run at a time, in date order."""
+def run_days_in_order(
+    raw: DataFrame, tables: RunTables, run_dates, lookback_days: int | None = 2, validated: bool = True, **kwargs
+) -> list[RunResult]:
+    """Catch up missed days the way a scheduler does: one run at a time, in date order.
+
+    The feed is typed once and shared; the quarantine, which every run would
+    rewrite with the same rows, is written by the first run that publishes.
+    """
+    feed = prepare_feed(raw, validated, staged=True)
     results = []
+    quarantine_due = True
     for day in sorted(RunWindow.for_run(d, lookback_days).end for d in run_dates):
-        results.append(run_day(raw, tables, day, lookback_days, **kwargs))
+        result = run_day(feed, tables, day, lookback_days, write_quarantine_rows=quarantine_due, **kwargs)
+        quarantine_due = quarantine_due and result.outcome != "published"
+        results.append(result)
     return results
