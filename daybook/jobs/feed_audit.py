@@ -62,3 +62,8 @@ def status_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_file_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: rows, events, arrival span and unusable rows."""
     return feed_audit.source_file_profile(_raw(spark, data_dir))
+
+
+def approx_key_cardinality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct event, order and customer ids in the raw feed, with the row count."""
+    return feed_audit.approx_key_cardinality(_raw(spark, data_dir))

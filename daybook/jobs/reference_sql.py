@@ -541,3 +541,18 @@ SCHEDULED_CATCHUP_SQL = (
     + " SELECT * FROM published_daily_mart WHERE business_date NOT IN (SELECT business_date FROM affected)"
     " UNION ALL SELECT * FROM full_mart WHERE business_date IN (SELECT business_date FROM affected)"
 )
+
+# -- streaming -------------------------------------------------------------
+
+STREAMING_EVENT_DEDUP_SQL = DEDUP_EVENTS_SQL
+
+STREAMING_LATEST_STATE_SQL = LATEST_ORDER_STATE_SQL
+
+STREAMING_DAILY_MART_SQL = FULL_HISTORY_MART_SQL
+
+STREAMING_WINDOW_PUBLISH_SQL = (
+    _with(TYPED_EVENTS_CTE, VALID_CTE, DEDUP_CTE.format(source="valid"), LATEST_CTE)
+    + " SELECT * FROM published_daily_mart WHERE business_date NOT IN (SELECT business_date FROM valid)"
+    " UNION ALL " + MART_SELECT.format(source="latest")
+)
+

@@ -156,3 +156,17 @@ def source_file_profile(raw: DataFrame) -> DataFrame:
         F.max(ts).alias("last_ingested_at"),
         F.count_if(bad).alias("bad_rows"),
     )
+
+
+def approx_key_cardinality(raw: DataFrame, columns=("event_id", "order_id", "customer_id"), rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct non-NULL values per id column, and the exact row count, in one pass.
+
+    HyperLogLog++ sketches merge map-side, so the shuffle carries one sketch
+    per task whatever the feed size.
+    """
+    wide = raw.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.approx_count_distinct(c, rsd).alias(c) for c in columns],
+    )
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("approx_distinct"), F.col("_rows").alias("rows")) for c in columns]
+    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
