@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 BUSINESS_DATE_TEXT = r"^\s*(\d{4}-\d{2}-\d{2})\s*$"
 
 # An arrival time is yyyy-MM-dd, a space or 'T', HH:mm:ss with hour 00-23,
-# an optional fraction of 1 to 6 digits, and an optional 'Z' or +hh:mm / -hh:mm.
+# an optional fraction of 1 to 6 digits, and an optional 'Z' or +hh:mm / -hh:mm,
+# optionally padded with spaces.
 INGESTED_AT_TEXT = (
-    r"^\s*(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
-    r"(Z|[+-]\d{2}:\d{2})?\s*$"
+    r"^ *(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
+    r"(?:Z|[+-]\d{2}:\d{2})? *$"
 )
 
 MICROS_PER_DAY = 86_400_000_000
@@ -27,9 +28,13 @@ def _col(c) -> Column:
 
 
 def parse_business_date(text) -> Column:
-    """Date of a yyyy-MM-dd text naming a real calendar day, else NULL."""
+    """Date of a yyyy-MM-dd text naming a real calendar day, else NULL.
+
+    The pattern fixes the shape; the cast then rejects impossible days
+    (2025-02-30) and yields NULL for the empty text of a non-match.
+    """
     core = F.regexp_extract(_col(text), BUSINESS_DATE_TEXT, 1)
-    return F.try_to_date(core, "yyyy-MM-dd")
+    return core.try_cast("date")
 
 
 def parse_ingested_at(text) -> Column:
@@ -40,9 +45,11 @@ def parse_ingested_at(text) -> Column:
     """
     t = _col(text)
     wall = F.regexp_extract(t, INGESTED_AT_TEXT, 1)
-    zone = F.regexp_extract(t, INGESTED_AT_TEXT, 2)
-    with_zone = F.concat(wall, F.when(zone == "", F.lit("Z")).otherwise(zone))
-    return F.when(wall != "", with_zone.try_cast("timestamp"))
+    # A matching text ends with its offset, or with 'Z' or the seconds; only an
+    # offset puts a sign six characters from the end.
+    tail = F.rtrim(t)
+    zone = F.when(F.substring(tail, -6, 1).isin("+", "-"), F.substring(tail, -6, 6)).otherwise(F.lit("Z"))
+    return F.when(wall != "", F.concat(wall, zone).try_cast("timestamp"))
 
 
 def clean_amount(amount) -> Column:

@@ -10,8 +10,8 @@ TYPED_EVENTS_CTE = r"""
 typed_text AS (
   SELECT *,
     regexp_extract(business_date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1) AS bd_text,
-    regexp_extract(ingested_at, '^\s*(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?\s*$', 1) AS ts_wall,
-    regexp_extract(ingested_at, '^\s*(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?\s*$', 2) AS ts_zone
+    regexp_extract(ingested_at, '^ *(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})? *$', 1) AS ts_wall,
+    regexp_extract(ingested_at, '^ *(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})? *$', 2) AS ts_zone
   FROM order_events
 ),
 raw_typed AS (

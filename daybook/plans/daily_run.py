@@ -36,6 +36,7 @@ from daybook.operators import checks, marts, scope
 from daybook.operators.dedup import dedup_events
 from daybook.operators.typing import normalize_events, quarantined_events, valid_events, with_quarantine_reason
 from daybook.sources.tables import DateTable, lit_dates, stage
+from daybook.sources.workspace import new_workspace
 
 StepHook = Callable[[str], None]
 
@@ -94,20 +95,24 @@ class PreparedFeed:
     validated: bool
 
 
-def prepare_feed(raw: DataFrame, validated: bool = True, staged: bool = False) -> PreparedFeed:
-    """Type (and validate) the raw feed once.
+def prepare_feed(raw: DataFrame, validated: bool = True, staged: bool = True) -> PreparedFeed:
+    """Type (and validate) the raw feed once for everything a run reads.
 
-    With `staged`, the typed rows are checkpointed so that several runs read
-    typed columns instead of parsing the text again.
+    With `staged`, the typed rows, with the stored text and the failed check
+    when validating, are written once as Parquet under the checkpoint
+    directory and read back: each row is parsed once, and the run's scans,
+    lookups and the quarantine read typed columns instead of re-parsing the
+    text in every pass.
     """
-    if validated:
-        checked = with_quarantine_reason(raw)
-        typed = valid_events(checked)
-    else:
-        checked, typed = None, normalize_events(raw)
+    checked = with_quarantine_reason(raw) if validated else normalize_events(raw)
     if staged:
-        typed = stage(typed)
-    return PreparedFeed(typed, checked, validated)
+        spark = raw.sparkSession
+        path = new_workspace(spark, "typed_feed")
+        checked.write.parquet(path)
+        checked = spark.read.schema(checked.schema).parquet(path)
+    if validated:
+        return PreparedFeed(valid_events(checked), checked, True)
+    return PreparedFeed(checked, None, False)
 
 
 def run_window(
@@ -184,7 +189,7 @@ def run_days_in_order(
     The feed is typed once and shared; the quarantine, which every run would
     rewrite with the same rows, is written by the first run that publishes.
     """
-    feed = prepare_feed(raw, validated, staged=True)
+    feed = prepare_feed(raw, validated)
     results = []
     quarantine_due = True
     for day in sorted(RunWindow.for_run(d, lookback_days).end for d in run_dates):

@@ -145,7 +145,7 @@ def replay_queue(
     own dates in the detail table and then the mart table, as a scheduler
     would.
     """
-    feed = feed or prepare_feed(raw, validated=True, staged=True)
+    feed = feed or prepare_feed(raw, validated=True)
     spark = feed.typed.sparkSession
     queue = queued_requests(runs)
     windows = request_windows(runs)

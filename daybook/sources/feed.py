@@ -14,9 +14,22 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than the session has cores.
+
+    A feed stored as one large row group is read by one task, which would
+    then also parse every row alone. Large inputs have many splits already
+    and are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     """The raw feed under the declared raw schema (dates and times as text)."""
-    return spark.read.schema(schemas.RAW_EVENTS).parquet(path)
+    return spread_small_input(spark.read.schema(schemas.RAW_EVENTS).parquet(path))
 
 
 def read_detail(spark: SparkSession, path: str) -> DataFrame:
