@@ -109,3 +109,8 @@ def mart_as_of_job(spark: SparkSession, data_dir: str, cutoff=SAMPLE_AS_OF) -> D
         cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
     known = typed_events(spark, data_dir).where(F.col("ingested_at") < F.lit(cutoff))
     return marts.daily_mart(consolidate(known))
+
+
+def normalized_status_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-history daily mart with status variants folded into one trimmed, lower-case status."""
+    return marts.normalized_status_mart(consolidate(typed_events(spark, data_dir)))

@@ -556,3 +556,8 @@ STREAMING_WINDOW_PUBLISH_SQL = (
     " UNION ALL " + MART_SELECT.format(source="latest")
 )
 
+
+NORMALIZED_STATUS_MART_SQL = pipeline_ctes() + ", " + (
+    "norm AS (SELECT * REPLACE (lower(regexp_replace(status, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS status)"
+    " FROM latest) " + MART_SELECT.format(source="norm")
+)

@@ -69,3 +69,15 @@ def approx_daily_mart(detail: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("customer_id", rsd).alias("customers_count"),
         money_total("amount").alias("total_amount"),
     )
+
+
+def normalized_status_mart(detail: DataFrame) -> DataFrame:
+    """The daily mart with status spellings folded together (trimmed, lower-cased).
+
+    Case and white-space variants of one status ('PAID', ' paid') otherwise
+    split a day's orders over several mart rows. The detail keeps the
+    delivered text; only the grouping key is normalized.
+    """
+    from daybook.functions.parsing import normalized_status
+
+    return daily_mart(detail.withColumn("status", normalized_status("status")))

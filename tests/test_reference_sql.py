@@ -28,6 +28,7 @@ JOBS = {
     "affected_dates": consolidation.affected_dates_job,
     "daily_order_totals": consolidation.daily_order_totals_job,
     "mart_as_of": consolidation.mart_as_of_job,
+    "normalized_status_mart": consolidation.normalized_status_mart_job,
     "row_count": detail_profile.row_count_job,
     "rows_per_date": detail_profile.rows_per_date_job,
     "daily_amount_stats": detail_profile.daily_amount_stats_job,
