@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.jobs.consolidation import typed_events
 from daybook.plans import runs
+from daybook.plans.daily_run import prepare_feed
 from daybook.sources.feed import OrderTables
 
 
@@ -15,5 +15,10 @@ def run_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per requested window: rows read, events kept, detail rows, mart rows and affected dates."""
-    return runs.run_metrics(typed_events(spark, data_dir), OrderTables(spark, data_dir).scheduled_runs())
+    """Per requested window: rows read, events kept, detail rows, mart rows and affected dates.
+
+    The metrics read the typed feed in several branches, so it is parsed once into a staged table.
+    """
+    tables = OrderTables(spark, data_dir)
+    typed = prepare_feed(tables.raw_events(), validated=False).typed
+    return runs.run_metrics(typed, tables.scheduled_runs())

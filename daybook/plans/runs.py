@@ -94,12 +94,12 @@ def run_metrics(typed: DataFrame, runs: DataFrame) -> DataFrame:
     kept = latest_per_key(scans, key + ["event_id"], event_order())
     order = [F.col("ingested_at").desc_nulls_last(), F.col("event_id").desc_nulls_last()]
     detail = latest_per_key(kept, key + ["order_id", "business_date"], order)
+    cells = detail.groupBy(*key, "business_date", "status").agg(F.count(F.lit(1)).alias("n"))
     counts = [
         scans.groupBy(*key).agg(F.count(F.lit(1)).alias("rows_read")),
         kept.groupBy(*key).agg(F.count(F.lit(1)).alias("events_kept")),
-        detail.groupBy(*key).agg(F.count(F.lit(1)).alias("detail_rows")),
-        detail.groupBy(*key, "business_date", "status").count().groupBy(*key).agg(F.count(F.lit(1)).alias("mart_rows")),
-        affected_by_window(typed, scans, windows).groupBy(*key).agg(F.count(F.lit(1)).alias("affected_dates")),
+        cells.groupBy(*key).agg(F.sum("n").alias("detail_rows"), F.count(F.lit(1)).alias("mart_rows")),
+        affected_by_window(typed, kept, windows).groupBy(*key).agg(F.count(F.lit(1)).alias("affected_dates")),
     ]
     out = windows.select(*key)
     for c in counts:
