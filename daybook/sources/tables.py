@@ -55,7 +55,13 @@ class DateTable:
 
     # -- writing -----------------------------------------------------------
     def _writer(self, df: DataFrame):
-        return df.select(*self.columns).write.partitionBy(self.date_col)
+        """A partitioned writer; rows are first rebalanced by date.
+
+        The rebalance lets adaptive execution gather each date's rows into
+        few tasks (splitting a date that is too large, merging small ones), so
+        a date gets a few reasonably sized files instead of one per task.
+        """
+        return df.select(*self.columns).hint("rebalance", self.date_col).write.partitionBy(self.date_col)
 
     def ensure(self) -> "DateTable":
         """Create the table empty if it does not exist; existing rows are left alone."""

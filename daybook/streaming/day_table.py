@@ -47,7 +47,8 @@ class DayTable(DateTable):
         )
 
     def _writer(self, df: DataFrame):
-        return df.select(*self.visible).withColumn(DAY, day_key(self.source_date)).write.partitionBy(DAY)
+        keyed = df.select(*self.visible).withColumn(DAY, day_key(self.source_date))
+        return keyed.hint("rebalance", DAY).write.partitionBy(DAY)
 
     def replace_days(self, df: DataFrame, keys: Iterable[str]) -> None:
         """Make `df` the content of the given day keys (and of any day it carries)."""
