@@ -388,11 +388,15 @@ UPSERT_LATEST_STATE_SQL = (
         LATEST_CTE,
         "new_rows AS (SELECT * FROM latest WHERE order_id IS NOT NULL AND business_date IS NOT NULL"
         " AND status IS NOT NULL)",
-        "both_sides AS (SELECT *, 0 AS is_new FROM detail UNION ALL SELECT *, 1 AS is_new FROM new_rows)",
+        "matched AS (SELECT d.* FROM detail d WHERE EXISTS (SELECT 1 FROM new_rows n"
+        " WHERE n.order_id = d.order_id AND n.business_date = d.business_date))",
+        "both_sides AS (SELECT *, 0 AS is_new FROM matched UNION ALL SELECT *, 1 AS is_new FROM new_rows)",
     )
     + " SELECT * EXCLUDE (rn, is_new) FROM (SELECT *, row_number() OVER (PARTITION BY order_id, business_date"
     " ORDER BY ingested_at DESC NULLS LAST, event_id DESC NULLS LAST, is_new DESC) AS rn FROM both_sides)"
     " WHERE rn = 1"
+    " UNION ALL SELECT d.* FROM detail d WHERE NOT EXISTS (SELECT 1 FROM new_rows n"
+    " WHERE n.order_id = d.order_id AND n.business_date = d.business_date)"
 )
 
 MERGE_MART_SQL = (

@@ -60,10 +60,13 @@ def mart_reconciliation(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
 def detail_reconciliation(published: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Published detail against recomputed latest states per (order_id, business_date).
 
-    Keys whose two rows agree in every column are left out.
+    Keys whose two rows agree in every column are left out. Published rows
+    with a NULL in the key can match nothing, so they bypass the join as
+    'only_published' instead of all landing in one join task.
     """
-    p = published.withColumn("_side", F.lit(1)).alias("p")
-    r = recomputed.where(_not_null("order_id", "business_date")).withColumn("_side", F.lit(1)).alias("r")
+    keyed = _not_null("order_id", "business_date")
+    p = published.where(keyed).withColumn("_side", F.lit(1)).alias("p")
+    r = recomputed.where(keyed).withColumn("_side", F.lit(1)).alias("r")
     joined = p.join(
         r,
         (F.col("p.order_id") == F.col("r.order_id")) & (F.col("p.business_date") == F.col("r.business_date")),
@@ -75,13 +78,21 @@ def detail_reconciliation(published: DataFrame, recomputed: DataFrame) -> DataFr
         .otherwise("changed")
     )
     both_equal = F.col("p._side").isNotNull() & F.col("r._side").isNotNull() & _same("p", "r", EVENT_COLUMNS)
-    return joined.where(~both_equal).select(
-        F.when(F.col("p._side").isNotNull(), F.col("p.order_id")).otherwise(F.col("r.order_id")).alias("order_id"),
-        F.when(F.col("p._side").isNotNull(), F.col("p.business_date")).otherwise(F.col("r.business_date")).alias("business_date"),
+    matched = joined.where(~both_equal).select(
+        F.coalesce("p.order_id", "r.order_id").alias("order_id"),
+        F.coalesce("p.business_date", "r.business_date").alias("business_date"),
         F.col("p.event_id").alias("published_event_id"),
         F.col("r.event_id").alias("recomputed_event_id"),
         outcome.alias("outcome"),
     )
+    unkeyed = published.where(~keyed).select(
+        "order_id",
+        "business_date",
+        F.col("event_id").alias("published_event_id"),
+        F.lit(None).cast("long").alias("recomputed_event_id"),
+        F.lit("only_published").alias("outcome"),
+    )
+    return matched.unionByName(unkeyed)
 
 
 def window_vs_full_diff(window_mart: DataFrame, full_mart: DataFrame) -> DataFrame:

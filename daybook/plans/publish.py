@@ -95,19 +95,24 @@ def merge_mart(table: DateTable, new_rows: DataFrame) -> list[dt.date]:
 
 
 def upsert_latest_state(table: DateTable, new_rows: DataFrame) -> list[dt.date]:
-    """Merge latest states into the detail per (order_id, business_date).
+    """Merge latest states into the detail per (order_id, business_date), as a MERGE would.
 
-    A key in both keeps the later arrival, then the larger event_id, then
-    the new row; keys only on one side keep their row. Only the dates the
-    new rows carry are rewritten.
+    Stored rows whose key matches a new row compete with it: the later
+    arrival wins, then the larger event_id, then the new row. Every other
+    stored row is left as it is (a NULL key matches nothing). New rows must
+    have non-NULL keys and one row per key. Only the dates the new rows carry
+    are rewritten.
     """
     table.ensure()
     new_rows = stage(new_rows.select(*table.columns))
     dates = sorted(r[0] for r in new_rows.select("business_date").distinct().collect())
     dates_df = F.broadcast(new_rows.select("business_date").distinct())
     old = table.read().join(dates_df, "business_date", "left_semi")
-    both = old.withColumn("_new", F.lit(0)).unionByName(new_rows.withColumn("_new", F.lit(1)))
+    keys = new_rows.select(*DETAIL_KEY)
+    untouched = old.join(keys, list(DETAIL_KEY), "left_anti")
+    matched = old.join(keys, list(DETAIL_KEY), "left_semi")
+    both = matched.withColumn("_new", F.lit(0)).unionByName(new_rows.withColumn("_new", F.lit(1)))
     order = [F.col("ingested_at").desc_nulls_last(), F.col("event_id").desc_nulls_last(), F.col("_new").desc()]
-    merged = stage(latest_per_key(both, list(DETAIL_KEY), order).drop("_new"))
+    merged = stage(latest_per_key(both, list(DETAIL_KEY), order).drop("_new").unionByName(untouched))
     table.replace_dates(merged, dates)
     return dates

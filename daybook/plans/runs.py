@@ -80,7 +80,9 @@ def scans_by_window(typed: DataFrame, windows: DataFrame) -> DataFrame:
 def affected_by_window(typed: DataFrame, scans: DataFrame, windows: DataFrame) -> DataFrame:
     """(window, business_date) pairs: each window's days plus the dates of all copies of the events it read."""
     ids = scans.select(*WINDOW_KEY, F.col("event_id").alias("_id")).distinct()
-    copies = typed.select("event_id", "business_date").where(F.col("business_date").isNotNull())
+    # Distinct (event, date) pairs first: an event with very many copies then
+    # contributes one row per date it carries, not one per copy and window.
+    copies = typed.select("event_id", "business_date").where(F.col("business_date").isNotNull()).distinct()
     moved = copies.join(ids, copies["event_id"].eqNullSafe(ids["_id"])).select(*WINDOW_KEY, "business_date")
     own = windows.select(*WINDOW_KEY, F.explode(F.sequence("window_start", "window_end")).alias("business_date"))
     return moved.unionByName(own).distinct()
