@@ -177,6 +177,8 @@ def backfill(feed, tables: RunTables, first_run_date, last_run_date, lookback_da
     together, and each day's run republishes its affected dates from the
     whole feed, so one run over the spanning window leaves the same tables
     as the daily runs in order, with one scan and one write per table.
+    This holds for validated runs, which never reject; a strict backfill is
+    rejected as a whole when any of its days would be.
     """
     return run_window(feed, tables, RunWindow.spanning(first_run_date, last_run_date, lookback_days), **kwargs)
 
