@@ -118,6 +118,18 @@ def detail_key_violations(df: DataFrame) -> DataFrame:
     return nulls.unionByName(dup_keys).unionByName(dup_events)
 
 
+def validation_parts(df: DataFrame, key: str = "order_id") -> dict[str, DataFrame]:
+    """The six checks of a detail as named DataFrames, for callers that want them apart."""
+    return {
+        "total_rows": row_count(df),
+        "date_range": date_coverage(df),
+        "rows_per_date": rows_per_date(df),
+        "status_counts": status_distribution(df),
+        "daily_amounts": daily_financials(df),
+        "repeated_keys": repeated_keys(df, key),
+    }
+
+
 def validation_report(df: DataFrame, key: str = "order_id") -> DataFrame:
     """Six-part check of a detail as long-form rows (part, item, metric, value).
 

@@ -52,3 +52,12 @@ def test_validation_report_parts_agree_with_profiles(spark, data_root):
     assert per_date == {str(r[0]): r[1] for r in detail_profile.rows_per_date_job(spark, data).collect()}
     repeated = {r.item: int(r.value) for r in report if r.part == "repeated_keys"}
     assert repeated == {str(r[0]): r[1] for r in detail_profile.repeated_keys_job(spark, data).collect()}
+
+
+def test_validation_parts_are_named_profiles(spark, data_root):
+    from daybook.operators.profiling import validation_parts
+    from daybook.sources.feed import OrderTables
+
+    parts = validation_parts(OrderTables(spark, os.path.join(data_root, "sf0.001")).published_detail())
+    assert list(parts) == ["total_rows", "date_range", "rows_per_date", "status_counts", "daily_amounts", "repeated_keys"]
+    assert parts["date_range"].columns == ["min_date", "max_date"]
