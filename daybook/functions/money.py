@@ -26,3 +26,25 @@ def round_money(decimal_total) -> Column:
 def money_total(amount) -> Column:
     """Aggregate: exact sum of non-NULL amounts rounded to cents; NULL if none."""
     return round_money(F.sum(exact_amount(amount)))
+
+
+# Scale at which unrounded totals are summed: exact for amounts with up to ten decimals.
+UNROUNDED_DECIMAL = "decimal(38,10)"
+
+
+def exact_sum(amount) -> Column:
+    """Aggregate: unrounded sum of non-NULL amounts, computed exactly and returned as a double.
+
+    A double sum depends on the order rows are added in; this one does not,
+    so the result is the same under any partitioning. NULL when no amount is
+    present; NaN if any amount is NaN, as a double sum would give.
+    """
+    a = F.col(amount) if isinstance(amount, str) else amount
+    total = F.sum(a.try_cast(UNROUNDED_DECIMAL)).cast("double")
+    return F.when(F.count_if(F.isnan(a)) > 0, F.lit(float("nan"))).otherwise(total)
+
+
+def exact_mean(amount) -> Column:
+    """Aggregate: exact_sum divided by the number of non-NULL amounts."""
+    a = F.col(amount) if isinstance(amount, str) else amount
+    return exact_sum(a) / F.count(a)

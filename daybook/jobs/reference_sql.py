@@ -135,7 +135,9 @@ ROW_COUNT_SQL = "SELECT count(*) AS rows FROM published_order_detail"
 ROWS_PER_DATE_SQL = "SELECT business_date, count(*) AS rows FROM published_order_detail GROUP BY business_date"
 
 DAILY_AMOUNT_STATS_SQL = (
-    "SELECT business_date, count(*) AS qtd_registros, sum(amount) AS valor_total, avg(amount) AS valor_medio"
+    "SELECT business_date, count(*) AS qtd_registros,"
+    " CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS valor_total,"
+    " CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) / count(amount) AS valor_medio"
     " FROM published_order_detail GROUP BY business_date"
 )
 
@@ -162,7 +164,8 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
 DATE_COVERAGE_SQL = "SELECT min(business_date) AS min_date, max(business_date) AS max_date FROM published_order_detail"
 
 DAILY_FINANCIALS_SQL = (
-    "SELECT business_date, sum(amount) AS total_amount, avg(amount) AS avg_amount"
+    "SELECT business_date, CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS total_amount,"
+    " CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) / count(amount) AS avg_amount"
     " FROM published_order_detail GROUP BY business_date"
 )
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.money import exact_mean, exact_sum
+
 
 def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
@@ -22,18 +24,21 @@ def rows_per_date(df: DataFrame, date_col: str = "business_date") -> DataFrame:
 
 
 def daily_amount_stats(df: DataFrame) -> DataFrame:
-    """Rows per date (NULL amounts included), unrounded total and mean of non-NULL amounts."""
+    """Rows per date (NULL amounts included), unrounded total and mean of non-NULL amounts.
+
+    Totals are summed exactly, so they do not depend on partitioning.
+    """
     return df.groupBy("business_date").agg(
         F.count(F.lit(1)).alias("qtd_registros"),
-        F.sum("amount").alias("valor_total"),
-        F.avg("amount").alias("valor_medio"),
+        exact_sum("amount").alias("valor_total"),
+        exact_mean("amount").alias("valor_medio"),
     )
 
 
 def daily_financials(df: DataFrame) -> DataFrame:
     return df.groupBy("business_date").agg(
-        F.sum("amount").alias("total_amount"),
-        F.avg("amount").alias("avg_amount"),
+        exact_sum("amount").alias("total_amount"),
+        exact_mean("amount").alias("avg_amount"),
     )
 
 
@@ -140,7 +145,7 @@ def validation_report(df: DataFrame, key: str = "order_id") -> DataFrame:
     """
     cells = df.groupBy("business_date", "status").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("amount").alias("amount_sum"),
+        F.sum(F.col("amount").try_cast("decimal(38,10)")).alias("amount_sum"),
         F.count("amount").alias("amount_n"),
     )
 
@@ -165,8 +170,8 @@ def validation_report(df: DataFrame, key: str = "order_id") -> DataFrame:
         part("date_range", span, F.lit(None), "max_date", F.col("hi")),
         part("rows_per_date", per_date, F.col("business_date"), "rows", F.col("n")),
         part("status_counts", per_status, F.col("status"), "rows", F.col("n")),
-        part("daily_amounts", per_date, F.col("business_date"), "total_amount", F.col("s")),
-        part("daily_amounts", per_date, F.col("business_date"), "avg_amount", F.col("s") / F.col("c")),
+        part("daily_amounts", per_date, F.col("business_date"), "total_amount", F.col("s").cast("double")),
+        part("daily_amounts", per_date, F.col("business_date"), "avg_amount", F.col("s").cast("double") / F.col("c")),
         part("repeated_keys", repeated, F.col(key), "rows", F.col("count")),
     ]
     out = parts[0]
