@@ -23,10 +23,6 @@ def day_key(date_col: str = "business_date") -> Column:
     return F.coalesce(F.col(date_col).cast("string"), F.lit(NO_DATE))
 
 
-def day_keys(dates: Iterable) -> list[str]:
-    return sorted({NO_DATE if d is None else d.isoformat() for d in dates})
-
-
 class DayTable(DateTable):
     """A table partitioned by the text key of its date column."""
 

@@ -6,7 +6,6 @@ import os
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from daybook import schemas
 from daybook.functions.window import RunWindow
 from daybook.operators import marts
 from daybook.operators.dedup import consolidate, dedup_events, latest_order_state
