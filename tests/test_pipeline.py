@@ -141,3 +141,26 @@ def test_quarantine_reasons_in_order(spark):
     assert valid_events(checked).count() == 2
     bad = quarantined_events(checked).where("event_id = 2").first()
     assert bad.business_date == "2024-02-30"  # stored text is kept
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    rows = EDGE_ROWS + [(30, 40, 400, "paid", 3.0, "2024-03-11", "2024-03-10T23:30:00-03:00", "tz")]
+
+    def run():
+        t = typed(spark, rows)
+        window = RunWindow.for_run(RUN_DATE, 2)
+        scan = scope.lookback_scan(t, window)
+        ids = sorted(r.event_id for r in scan.select(F.unix_micros("ingested_at").alias("u"), "event_id").collect())
+        mart = sorted(tuple(r) for r in marts.daily_mart(latest_order_state(dedup_events(scan))).collect())
+        return ids, mart
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        in_tokyo = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert in_utc == in_tokyo
+    assert 30 not in in_utc[0]  # 23:30-03:00 is 02:30 UTC on 2024-03-11, after the window
