@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from contextlib import contextmanager
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,16 +93,23 @@ class DateTable:
         dates = sorted(set(dates))
         if not dates:
             return
-        name = self._catalog_name()
-        empty = ", ".join(f"CAST(NULL AS {_sql_type(f.dataType)}) AS `{f.name}`" for f in self.schema.fields if f.name != self.date_col)
-        for d in dates:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.date_col}` = DATE'{d.isoformat()}') "
-                f"SELECT {empty} WHERE false"
-            )
-
-    def _catalog_name(self) -> str:
-        """Register the folder as a session table so partition overwrites can be stated in SQL."""
+        empty = ", ".join(
+            f"CAST(NULL AS {_sql_type(f.dataType)}) AS `{f.name}`" for f in self.schema.fields if f.name != self.date_col
+        )
+        with self._as_catalog_table() as name:
+            for d in dates:
+                self.spark.sql(
+                    f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.date_col}` = DATE'{d.isoformat()}') "
+                    f"SELECT {empty} WHERE false"
+                )
+
+    @contextmanager
+    def _as_catalog_table(self):
+        """Register the folder as an external table for the duration of a partition overwrite.
+
+        Dropping an external table afterwards removes only the catalog entry, never the files,
+        so no entry is left behind in a shared metastore.
+        """
         name = "daybook_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
         cols = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in self.schema.fields if f.name != self.date_col)
         date_type = _sql_type(self.schema[self.date_col].dataType)
@@ -109,7 +117,10 @@ class DateTable:
             f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{self.date_col}` {date_type}) "
             f"USING parquet PARTITIONED BY (`{self.date_col}`) LOCATION '{self.path}'"
         )
-        return name
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def dates(self) -> list[dt.date]:
         """Dates present in the table (bounded by the calendar span)."""

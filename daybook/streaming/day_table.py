@@ -57,9 +57,9 @@ class DayTable(DateTable):
         keys = sorted(set(keys))
         if not keys:
             return
-        name = self._catalog_name()
         empty = ", ".join(
             f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema.fields if f.name != DAY
         )
-        for k in keys:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{DAY}` = '{k}') SELECT {empty} WHERE false")
+        with self._as_catalog_table() as name:
+            for k in keys:
+                self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{DAY}` = '{k}') SELECT {empty} WHERE false")
