@@ -18,9 +18,20 @@ from daybook.functions.window import RunWindow
 from daybook.operators.dedup import dedup_events, latest_order_state
 
 
-def lookback_scan(typed: DataFrame, window: RunWindow) -> DataFrame:
-    """Typed events whose business date or UTC arrival date is in the window."""
-    return typed.where(window.either_in())
+def lookback_scan(typed: DataFrame, window: RunWindow, split_axes: bool = False) -> DataFrame:
+    """Typed events whose business date or UTC arrival date is in the window.
+
+    With `split_axes`, the scan is stated as two disjoint halves: rows whose
+    business date is in the window, and rows outside it (or without one)
+    whose arrival date is. On a table partitioned by business date the first
+    half prunes partitions, and the second pushes an instant range to the
+    Parquet reader; a single OR of the two axes allows neither.
+    """
+    if not split_axes:
+        return typed.where(window.either_in())
+    by_business = typed.where(window.business_in())
+    by_arrival = typed.where(window.ingested_in() & ~F.coalesce(window.business_in(), F.lit(False)))
+    return by_business.unionByName(by_arrival)
 
 
 def window_dates(typed: DataFrame, window: RunWindow) -> DataFrame:

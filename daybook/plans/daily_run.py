@@ -93,6 +93,7 @@ class PreparedFeed:
     typed: DataFrame
     checked: DataFrame | None
     validated: bool
+    staged: bool = False
 
 
 def prepare_feed(raw: DataFrame, validated: bool = True, staged: bool = True) -> PreparedFeed:
@@ -100,19 +101,20 @@ def prepare_feed(raw: DataFrame, validated: bool = True, staged: bool = True) ->
 
     With `staged`, the typed rows, with the stored text and the failed check
     when validating, are written once as Parquet under the checkpoint
-    directory and read back: each row is parsed once, and the run's scans,
-    lookups and the quarantine read typed columns instead of re-parsing the
-    text in every pass.
+    directory, partitioned by business date, and read back: each row is
+    parsed once, and the run's scans and date lookups read typed columns and
+    prune partitions instead of re-parsing the text in every pass.
     """
     checked = with_quarantine_reason(raw) if validated else normalize_events(raw)
     if staged:
         spark = raw.sparkSession
+        date_col = "typed_business_date" if validated else "business_date"
         path = new_workspace(spark, "typed_feed")
-        checked.write.parquet(path)
-        checked = spark.read.schema(checked.schema).parquet(path)
+        checked.hint("rebalance", date_col).write.partitionBy(date_col).parquet(path)
+        checked = spark.read.schema(checked.schema).parquet(path).select(*checked.columns)
     if validated:
-        return PreparedFeed(valid_events(checked), checked, True)
-    return PreparedFeed(checked, None, False)
+        return PreparedFeed(valid_events(checked), checked, True, staged)
+    return PreparedFeed(checked, None, False, staged)
 
 
 def run_window(
@@ -134,7 +136,7 @@ def run_window(
     typed, checked = feed.typed, feed.checked
     spark = typed.sparkSession
 
-    scan = scope.lookback_scan(typed, window)
+    scan = scope.lookback_scan(typed, window, split_axes=feed.staged)
     if scan.isEmpty():
         _step(on_step, "empty")
         return RunResult(window, "empty")
@@ -142,7 +144,8 @@ def run_window(
     dates = sorted(r[0] for r in scope.affected_dates(typed, scan, window).collect())
     dates_df = lit_dates(spark, dates)
     detail = stage(scope.recompute_detail(typed, dates_df))
-    mart = stage(marts.daily_mart(detail))
+    # Built from the staged detail with exact sums, so the check and the write see the same rows.
+    mart = marts.daily_mart(detail)
     _step(on_step, "staged")
 
     found = checks.collect_violations(checks.mart_violations(mart))

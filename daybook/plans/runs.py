@@ -165,7 +165,7 @@ def replay_queue(
     if not all_dates:
         return results
     detail = stage(scope.recompute_detail(feed.typed, lit_dates(spark, all_dates)))
-    mart = stage(marts.daily_mart(detail))
+    mart = marts.daily_mart(detail)
     checks.require_clean(checks.mart_violations(mart))
     if feed.checked is not None and tables.quarantine_path is not None:
         write_quarantine(feed.checked, tables.quarantine_path)

@@ -42,3 +42,14 @@ def test_column_pruning_on_raw_scan(spark, data_root):
     p = plan(raw.groupBy("status").count())
     schema_line = [line for line in p.split("\n") if "ReadSchema" in line][0]
     assert "struct<status:string>" in schema_line
+
+
+def test_staged_run_scan_prunes_dates_and_pushes_arrival_range(spark):
+    from daybook.plans.daily_run import prepare_feed
+
+    feed = prepare_feed(raw_df(spark, EDGE_ROWS), validated=True)
+    scan = scope.lookback_scan(feed.typed, RunWindow.for_run("2024-03-10", 2), split_axes=True)
+    p = plan(scan)
+    assert "PartitionFilters: [isnotnull(typed_business_date" in p
+    assert "GreaterThanOrEqual(typed_ingested_at" in p
+    assert scan.count() == 8  # the nine rows of the window minus event 10, which has no amount
