@@ -26,6 +26,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybook import schemas
 from daybook.operators import checks, marts, scope
@@ -59,7 +60,7 @@ class IncrementalPublisher:
         return self
 
     def read_quarantine(self) -> DataFrame:
-        schema = schemas.QUARANTINE.add("batch_id", "long")
+        schema = T.StructType(schemas.QUARANTINE.fields + [T.StructField("batch_id", T.LongType())])
         if not path_exists(self.spark, self.quarantine_path):
             return self.spark.createDataFrame([], schemas.QUARANTINE)
         return self.spark.read.schema(schema).parquet(self.quarantine_path).drop("batch_id")

@@ -61,6 +61,7 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     detail = consolidate(valid_events(checked))
     assert_same_rows(handler.mart.read(), [tuple(r) for r in marts.daily_mart(detail).collect()])
     assert handler.read_quarantine().count() == checked.where("reason IS NOT NULL").count()
+    assert len(schemas.QUARANTINE.fields) == 9  # reading the quarantine leaves the shared schema alone
 
 
 def test_seeded_publish_keeps_untouched_dates(spark, scratch):
