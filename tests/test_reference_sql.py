@@ -103,3 +103,11 @@ def test_query_matches_reference_sql(spark, data_root, name, folder):
 @pytest.mark.parametrize("name", sorted(TABLE_JOBS))
 def test_table_job_matches_reference_sql(spark, data_root, name):
     check(spark, TABLE_JOBS[name], name, os.path.join(data_root, "sf0.001"))
+
+
+ODD_TABLE_JOBS = ("upsert_latest_state", "validated_window_run", "backfill", "publish_detail", "streaming_window_publish")
+
+
+@pytest.mark.parametrize("name", ODD_TABLE_JOBS)
+def test_table_job_on_odd_rows(spark, data_root, name):
+    check(spark, TABLE_JOBS[name], name, os.path.join(data_root, "odd"))
