@@ -1,3 +1,4 @@
+# Every row in these tests is made up for the test.
 import datetime as dt
 import os
 

@@ -1,3 +1,4 @@
+# Every value in these tests is made up for the test.
 import datetime as dt
 
 import pytest
