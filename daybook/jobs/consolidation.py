@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.functions.window import DEFAULT_LOOKBACK_DAYS, RunWindow, utc_midnight
 from daybook.operators import marts, scope
 from daybook.operators.dedup import consolidate, dedup_events, latest_order_state
-from daybook.operators.typing import normalize_events
+from daybook.operators.typed_feed import normalize_events
 from daybook.sources.feed import OrderTables
 
 # Run date of the sample scenario the ready-made jobs use when none is given.

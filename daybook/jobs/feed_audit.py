@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators import feed_audit
 from daybook.operators.dedup import dedup_events
-from daybook.operators.typing import normalize_events
+from daybook.operators.typed_feed import normalize_events
 from daybook.sources.feed import OrderTables
 
 

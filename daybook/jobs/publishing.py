@@ -17,7 +17,7 @@ from daybook.functions.window import DEFAULT_LOOKBACK_DAYS, RunWindow, utc_midni
 from daybook.jobs.consolidation import SAMPLE_RUN_DATE, typed_events
 from daybook.operators import marts, scope
 from daybook.operators.dedup import consolidate, dedup_events, latest_order_state
-from daybook.operators.typing import valid_events, with_quarantine_reason
+from daybook.operators.typed_feed import valid_events, with_quarantine_reason
 from daybook.plans import daily_run, publish
 from daybook.plans.runs import replay_queue
 from daybook.sources.feed import OrderTables

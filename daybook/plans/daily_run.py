@@ -34,7 +34,7 @@ from daybook import schemas
 from daybook.functions.window import RunWindow
 from daybook.operators import checks, marts, scope
 from daybook.operators.dedup import dedup_events
-from daybook.operators.typing import normalize_events, quarantined_events, valid_events, with_quarantine_reason
+from daybook.operators.typed_feed import normalize_events, quarantined_events, valid_events, with_quarantine_reason
 from daybook.sources.tables import DateTable, lit_dates, stage
 from daybook.sources.workspace import new_workspace
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.operators import checks
 from daybook.operators.dedup import latest_per_key
-from daybook.operators.typing import quarantined_events, valid_events, with_quarantine_reason
+from daybook.operators.typed_feed import quarantined_events, valid_events, with_quarantine_reason
 from daybook.sources.feed import read_raw_events
 from daybook.sources.tables import DateTable, stage
 

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from daybook import schemas
 from daybook.operators import checks, marts, scope
 from daybook.operators.dedup import dedup_events, latest_order_state
-from daybook.operators.typing import normalize_events, quarantined_events, valid_events, with_quarantine_reason
+from daybook.operators.typed_feed import normalize_events, quarantined_events, valid_events, with_quarantine_reason
 from daybook.sources.tables import path_exists, stage
 from daybook.streaming.day_table import DayTable, day_key
 

@@ -7,7 +7,7 @@ import pytest
 from daybook import schemas
 from daybook.functions.window import RunWindow
 from daybook.operators.dedup import consolidate
-from daybook.operators.typing import normalize_events
+from daybook.operators.typed_feed import normalize_events
 from daybook.plans import daily_run, publish
 from daybook.plans.runs import replay_queue
 from daybook.sources.tables import DateTable

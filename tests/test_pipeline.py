@@ -7,7 +7,7 @@ from daybook.functions.window import RunWindow
 from daybook.operators import marts, scope
 from daybook.operators.checks import mart_violations, collect_violations
 from daybook.operators.dedup import consolidate, dedup_events, latest_order_state
-from daybook.operators.typing import normalize_events, quarantined_events, valid_events, with_quarantine_reason
+from daybook.operators.typed_feed import normalize_events, quarantined_events, valid_events, with_quarantine_reason
 from tests.fixtures import AFFECTED_DATES, EDGE_ROWS, RUN_DATE, WINDOW_MART
 from tests.helpers import assert_same_rows, raw_df
 
@@ -165,3 +165,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert in_utc == in_tokyo
     assert 30 not in in_utc[0]  # 23:30-03:00 is 02:30 UTC on 2024-03-11, after the window
+
+
+def test_bind_raw_matches_columns_by_name(spark):
+    from daybook.operators.typed_feed import bind_raw
+
+    # Made-up row with columns out of order, a text id and an extra column.
+    df = spark.createDataFrame(
+        [("b", "2024-03-08 09:00:00", "2024-03-08", 1.5, "paid", 100, 10, "7", "x")],
+        "source_file string, ingested_at string, business_date string, amount double, status string, "
+        "customer_id long, order_id long, event_id string, extra string",
+    )
+    row = bind_raw(df).first()
+    assert bind_raw(df).columns == ["event_id", "order_id", "customer_id", "status", "amount", "business_date", "ingested_at", "source_file"]
+    assert row.event_id == 7 and row.source_file == "b"

@@ -6,7 +6,7 @@ from daybook import schemas
 from daybook.functions.window import RunWindow
 from daybook.operators import marts, scope
 from daybook.operators.dedup import consolidate, dedup_events
-from daybook.operators.typing import normalize_events
+from daybook.operators.typed_feed import normalize_events
 from tests.fixtures import EDGE_ROWS
 from tests.helpers import raw_df
 

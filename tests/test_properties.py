@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from daybook.functions.window import RunWindow
 from daybook.operators import marts
 from daybook.operators.dedup import consolidate, dedup_events, latest_order_state
-from daybook.operators.typing import normalize_events, valid_events, with_quarantine_reason
+from daybook.operators.typed_feed import normalize_events, valid_events, with_quarantine_reason
 from daybook.plans import daily_run
 from tests.helpers import multiset, raw_df
 

@@ -5,7 +5,7 @@ import pytest
 from daybook import schemas
 from daybook.operators import marts
 from daybook.operators.dedup import consolidate, dedup_events
-from daybook.operators.typing import normalize_events, valid_events, with_quarantine_reason
+from daybook.operators.typed_feed import normalize_events, valid_events, with_quarantine_reason
 from daybook.streaming.incremental import IncrementalPublisher, run_until_caught_up, stream_source
 from tests.fixtures import EDGE_ROWS
 from tests.helpers import assert_same_rows, multiset, raw_df
