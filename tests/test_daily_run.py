@@ -190,3 +190,15 @@ def test_merge_and_upsert_touch_only_their_keys(spark, scratch):
     ]
     publish.upsert_latest_state(detail, spark.createDataFrame(incoming, schemas.DETAIL))
     assert_same_rows(detail.read(), [incoming[0], old[1], old[2], incoming[2]])
+
+
+def test_untouched_dates_keep_their_files(spark, scratch):
+    tables = make_tables(spark, scratch)
+
+    def files(day):
+        folder = os.path.join(tables.mart.path, f"business_date={day}")
+        return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
+
+    before = {day: files(day) for day in ("2024-03-07", "2024-03-11")}
+    daily_run.run_day(raw_df(spark, EDGE_ROWS), tables, RUN_DATE, 2)
+    assert {day: files(day) for day in before} == before
