@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import decontamination, shingle_join
+from daybook.llm import byte_bpe, decontamination, secret_scan, shingle_join
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials, plain and encoded."""
+    found = secret_scan.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"), name="found")
+    plain = F.filter("found.spans", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    counts = [F.size(F.filter("found.spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *counts, F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("found.spans")).alias("spans"))
+
+
+def byte_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, and digests of its token ids and of the text decoded from them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_bpe.round_trip_digests(docs, byte_bpe.vocabulary_path(), name="found").select("doc_id", "found.*")
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return shingle_join.near_duplicate_groups(_table(spark, data_dir, "documents"))
