@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import byte_bpe, decontamination, secret_scan, shingle_join
+from daybook.llm import byte_bpe, decontamination, html_extraction, secret_scan, shingle_join, topk_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,12 +16,14 @@ def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds credentials, plain and encoded."""
     found = secret_scan.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"), name="found")
     plain = F.filter("found.spans", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
-    counts = [F.size(F.filter("found.spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found.spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return found.select("doc_id", *counts, F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("found.spans")).alias("spans"))
+    return found.select("doc_id", *map(count, secret_scan.BASE_KINDS), F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.col("found.spans")).alias("spans"))
 
 
 def byte_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +45,14 @@ def contamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), "found.contaminated", "found.items",
     )
+
+
+def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_extraction.extract_main_text(pages, name="main").select("page_id", "url", "main.text", F.length("main.text").cast("long").alias("n_chars"))
+
+
+def top_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best-scoring vectors for every fiftieth one."""
+    return topk_search.top_by_inner_product(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
