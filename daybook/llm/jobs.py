@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import byte_bpe, decontamination, html_extraction, secret_scan, shingle_join, topk_search
+from daybook.llm import byte_bpe, decontamination, html_extraction, secret_scan, shingle_join, topk_search, url_rules
+
+DOMAIN_RULES = (
+    url_rules.DomainRule("block", "net"),
+    url_rules.DomainRule("allow", "example.net", "/en/"),
+    url_rules.DomainRule("block", "example.com", "/de/"),
+    url_rules.DomainRule("allow", "org", "/fr/"),
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +63,8 @@ def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-scoring vectors for every fiftieth one."""
     return topk_search.top_by_inner_product(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page may be used, by its address."""
+    return url_rules.judge_urls(_table(spark, data_dir, "pages"), DOMAIN_RULES)
