@@ -47,18 +47,20 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def with_results(df: DataFrame, text: str | Column, fields: StructType, name: str,
-                 compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+                 compute: Callable[..., list[pa.Array]], *also: Column) -> DataFrame:
     """df plus one struct column `name`, whose fields `compute` returns for each slice of texts.
 
-    There is no shuffle: rows keep their partition and all other columns.
+    The values of the columns `also` are passed to `compute` after the texts. There is no shuffle: rows keep
+    their partition and all other columns.
     """
-    held = free_name(df, "text_in_work")
-    source = df.withColumn(held, F.col(text) if isinstance(text, str) else text)
     columns, names = df.columns, [f.name for f in fields]
+    source = df
+    for column in (F.col(text) if isinstance(text, str) else text, *also):
+        source = source.withColumn(free_name(source, "in_work"), column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, len(columns)):
-            result = pa.StructArray.from_arrays(compute(piece.column(len(columns))), names)
-            yield pa.RecordBatch.from_arrays([*piece.columns[:-1], result], [*columns, name])
+            result = pa.StructArray.from_arrays(compute(*piece.columns[len(columns) :]), names)
+            yield pa.RecordBatch.from_arrays([*piece.columns[: len(columns)], result], [*columns, name])
 
     return source.mapInArrow(run, StructType([*df.schema.fields, StructField(name, fields)]))

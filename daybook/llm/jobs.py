@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import byte_bpe, decontamination, html_extraction, secret_scan, shingle_join, topk_search, url_rules
+from daybook.llm import byte_bpe, decontamination, html_extraction, masked_lm, quality, secret_scan, shingle_join, topk_search, url_rules
 
 DOMAIN_RULES = (
     url_rules.DomainRule("block", "net"),
@@ -68,3 +68,16 @@ def top_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every page may be used, by its address."""
     return url_rules.judge_urls(_table(spark, data_dir, "pages"), DOMAIN_RULES)
+
+
+def likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every document's words can be predicted from their neighbours."""
+    scored = masked_lm.score_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), name="score")
+    mean = F.when(F.col("score.n_words") > 0, F.col("score.log_likelihood") / F.col("score.n_words"))
+    return scored.select("doc_id", "score.*", mean.alias("mean_log_likelihood"))
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document is fit for training."""
+    judged = quality.judge_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), name="judged")
+    return judged.select("doc_id", "judged.*")
