@@ -3,7 +3,7 @@
 One classifier sees only the text: telling words and the make-up of its characters. The other sees only the
 record around it: language, source and stated length. Both start from labelled documents. In each round,
 each gives its surest verdicts on unlabelled documents to the other as new examples. At the end, both are
-calibrated on labelled documents that neither was fitted on, and combined into one score.
+calibrated on scores of labelled documents that they were not fitted on, and combined into one score.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ FIT_ROWS, POOL_ROWS = 20_000, 10_000
 MOST_WORDS, LEAST_RATIO = 128, 25.0
 ROUNDS, TAUGHT_SHARE, SURE = 3, 0.1, 0.9
 BUCKETS = 32
+FOLDS = 4
 REJECT_FROM = 0.5
 
 RESULT = StructType([StructField("text_score", DoubleType()), StructField("record_score", DoubleType()), StructField("reject_score", DoubleType()), StructField("keep", BooleanType())])
@@ -52,14 +53,16 @@ def _byte_kinds() -> np.ndarray:
 
 
 KINDS = 7
+STYLE = KINDS + 3
 
 
 def text_view(texts: pa.Array, words: np.ndarray) -> np.ndarray:
-    """Features of the text: shares of digits, capitals, spaces, bars and signs, length, and telling words."""
+    """Features of the text: shares of digits, capitals, spaces, bars and signs, length of text and words, how
+    often a word follows itself, and telling words."""
     data, offsets = utf8(texts)
     sizes = np.diff(offsets)
     kinds = _byte_kinds()[data]
-    out = np.zeros((len(texts), KINDS + 2 + len(words)), np.float32)
+    out = np.zeros((len(texts), STYLE + len(words)), np.float32)
     for kind in range(1, KINDS):
         sums = np.concatenate([[0], np.cumsum(kinds == kind)])
         out[:, kind] = 10 * (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(sizes, 1)
@@ -68,11 +71,14 @@ def text_view(texts: pa.Array, words: np.ndarray) -> np.ndarray:
     out[:, 0] = 1
     out[:, KINDS] = np.log1p(counts) / 5
     out[:, KINDS + 1] = sizes / np.maximum(counts, 1) / 10
+    again = np.flatnonzero(found.hashes[1:] == found.hashes[:-1]) + 1
+    repeats = np.bincount(np.searchsorted(found.first, again, "right") - 1, minlength=len(texts))
+    out[:, KINDS + 2] = 5 * repeats / np.maximum(counts, 1)
     if len(words):
         hashes = found.hashes.view(np.int64)
         at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
         hit = np.flatnonzero(words[at] == hashes)
-        out[np.searchsorted(found.first, hit, "right") - 1, KINDS + 2 + at[hit]] = 1
+        out[np.searchsorted(found.first, hit, "right") - 1, STYLE + at[hit]] = 1
     return out
 
 
@@ -98,7 +104,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray
     """Weights of a logistic regression by Newton's method; y may hold shares between 0 and 1."""
     weights = np.zeros(x.shape[1])
     x = x.astype(np.float64)
-    for _ in range(12):
+    for _ in range(8):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (p - y) + ridge * weights
         curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + ridge * np.eye(x.shape[1])
@@ -172,16 +178,18 @@ def fit_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, pool
                 yield pa.RecordBatch.from_arrays([*(pa.array([r.tobytes() for r in v], pa.binary()) for v in views), piece.column(2), piece.column(3)], ["a", "b", "bad", "draw"])
 
         table = rows.select("text", "record", "bad", F.xxhash64("doc_id", F.lit(3)).alias("draw")).mapInArrow(run, "a binary, b binary, bad long, draw long").toArrow().sort_by("draw")
-        widths = KINDS + 2 + len(words), 2 * BUCKETS + 3
+        widths = STYLE + len(words), 2 * BUCKETS + 3
         return *(np.frombuffer(b"".join(table[c].to_pylist()), np.float32).reshape(-1, w) for c, w in zip("ab", widths, strict=True)), table["bad"].to_numpy().astype(float)
 
     *views, y = features(fit)
     other = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1_000_000)) < pooled).withColumn("bad", F.lit(0).cast("long"))
     *pool, _ = features(other)
-    held = np.arange(len(y)) % 4 == 0
-    trained = co_train([v[~held] for v in views], y[~held], pool)
-    both = np.stack([np.ones(held.sum()), *(v[held] @ w for v, w in zip(views, trained, strict=True))], axis=1)
-    return Model(words, *trained, fit_logistic(np.clip(both, -10, 10), y[held], 0.1))
+    # Each labelled row is scored by views that were fitted without it; these scores calibrate the combination.
+    both, fold = np.ones((len(y), 3)), np.arange(len(y)) % FOLDS
+    for held in (fold == k for k in range(FOLDS)):
+        trained = co_train([v[~held] for v in views], y[~held], pool)
+        both[held, 1:] = np.stack([v[held] @ w for v, w in zip(views, trained, strict=True)], axis=1)
+    return Model(words, *co_train(views, y, pool), fit_logistic(np.clip(both, -10, 10), y, 0.1))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source",
