@@ -15,6 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.sources.tables import stage
+
 VERDICT = "verdict:"
 #: Labelled addresses that rules are mined from, about, if there are more; chosen by a hash of the address.
 FIT_ROWS = 200_000
@@ -104,7 +106,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[DomainRule], page_id: str = "pa
     labelled = words.where("given IS NOT NULL").select(F.array_except("tokens", known).alias("tokens"), F.col("given.verdict").alias("verdict"), F.xxhash64("host", "path").alias("draw"))
     share = fit_rows / max(labelled.count(), fit_rows)
     labelled = labelled.where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000)
-    mined = mine_rules(labelled, support, confidence).checkpoint()
+    mined = stage(mine_rules(labelled, support, confidence))
     # An index from one token to the rules filed under it: one value, of at most MOST_RULES rules.
     filed = mined.select(F.element_at("tokens", 1).alias("token"), F.struct(
         F.col("confidence"), F.col("support"), (F.col("verdict") == DEFAULT).alias("allows"), F.col("tokens").alias("needs"), F.col("verdict")).alias("mined"))
