@@ -1,7 +1,7 @@
 """Command line: run the daily job, a backfill, or any ready-made job.
 
-    spark-submit --py-files daybook.zip daybook/__main__.py run --feed FEED --detail DETAIL --mart MART --run-date 2025-04-15
-    python -m daybook backfill --feed FEED --detail DETAIL --mart MART --first 2025-04-01 --last 2025-04-10
+    spark-submit --py-files daybook.zip daybook/__main__.py run --feed FEED --detail DETAIL --mart MART --quarantine BAD --run-date 2025-04-15
+    python -m daybook backfill --feed FEED --detail DETAIL --mart MART --quarantine BAD --first 2025-04-01 --last 2025-04-10
     python -m daybook job window_mart --data DIR --show 20
 
 The session comes from the environment (spark-submit or a local default);
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--feed", required=True, help="raw order-event Parquet file or folder")
         p.add_argument("--detail", required=True, help="date-partitioned detail table folder")
         p.add_argument("--mart", required=True, help="date-partitioned mart table folder")
-        p.add_argument("--quarantine", help="quarantine folder (validated runs)")
+        p.add_argument("--quarantine", help="folder for invalid rows; required unless --strict")
         p.add_argument("--lookback", type=int, default=2)
         p.add_argument("--strict", action="store_true", help="type without quarantine; reject on any rule break")
         if name == "run":
@@ -50,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
+    if args.command != "job" and not args.strict and not args.quarantine:
+        parser.error("--quarantine is required unless --strict is given")
+
     spark = SparkSession.builder.appName("daybook").getOrCreate()
     if args.command == "job":
         find_job(args.name)(spark, args.data).show(args.show, truncate=False)
@@ -64,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
         result = daily_run.run_day(raw, tables, args.run_date, args.lookback, validated=not args.strict)
     else:
         result = daily_run.backfill(raw, tables, args.first, args.last, args.lookback, validated=not args.strict)
-    print(json.dumps({"outcome": result.outcome, "affected_dates": [d.isoformat() for d in result.affected_dates], "violations": result.violations}))
+    print(json.dumps({"outcome": result.outcome, "affected_dates": [d.isoformat() for d in result.affected_dates], "violations": result.violations, "quarantined": result.quarantined}))
     return 0 if result.outcome != "rejected" else 2
 
 

@@ -17,7 +17,7 @@ BUSINESS_DATE_TEXT = r"^\s*(\d{4}-\d{2}-\d{2})\s*$"
 # optionally padded with spaces.
 INGESTED_AT_TEXT = (
     r"^ *(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
-    r"(?:Z|[+-]\d{2}:\d{2})? *$"
+    r"(Z|[+-]\d{2}:\d{2})? *\z"
 )
 
 MICROS_PER_DAY = 86_400_000_000
@@ -45,11 +45,8 @@ def parse_ingested_at(text) -> Column:
     """
     t = _col(text)
     wall = F.regexp_extract(t, INGESTED_AT_TEXT, 1)
-    # A matching text ends with its offset, or with 'Z' or the seconds; only an
-    # offset puts a sign six characters from the end.
-    tail = F.rtrim(t)
-    zone = F.when(F.substring(tail, -6, 1).isin("+", "-"), F.substring(tail, -6, 6)).otherwise(F.lit("Z"))
-    return F.when(wall != "", F.concat(wall, zone).try_cast("timestamp"))
+    zone = F.regexp_extract(t, INGESTED_AT_TEXT, 2)
+    return F.when(wall != "", F.concat(wall, F.when(zone == "", "Z").otherwise(zone)).try_cast("timestamp"))
 
 
 def clean_amount(amount) -> Column:
@@ -66,5 +63,5 @@ def utc_date(ts) -> Column:
 
 def normalized_status(status) -> Column:
     """Status with Unicode white space trimmed at both ends and lower-cased."""
-    trimmed = F.regexp_replace(_col(status), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    trimmed = F.regexp_replace(_col(status), r"^[\s\p{Z}\x85]+|[\s\p{Z}\x85]+\z", "")
     return F.lower(trimmed)

@@ -31,12 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
-from daybook.functions.window import RunWindow
+from daybook.functions.parsing import utc_date
+from daybook.functions.window import RunWindow, as_date
 from daybook.operators import checks, marts, scope
 from daybook.operators.dedup import dedup_events
 from daybook.operators.typed_feed import normalize_events, quarantined_events, valid_events, with_quarantine_reason
 from daybook.sources.tables import DateTable, lit_dates, stage
-from daybook.sources.workspace import new_workspace
+from daybook.sources.workspace import new_workspace, remove_workspace
 
 StepHook = Callable[[str], None]
 
@@ -64,6 +65,7 @@ class RunResult:
     outcome: str  # 'published', 'empty' or 'rejected'
     affected_dates: list[dt.date] = field(default_factory=list)
     violations: dict[str, int] = field(default_factory=dict)
+    quarantined: int | None = None  # rows in the quarantine, if this run wrote it
 
 
 class RunRejected(checks.ConstraintViolation):
@@ -81,19 +83,37 @@ def orphaned_winners(typed: DataFrame, scan: DataFrame) -> DataFrame:
     return winners.where(F.col("business_date").isNull())
 
 
-def write_quarantine(checked: DataFrame, path: str) -> None:
-    """Replace the quarantine with every invalid row of the feed, as stored, with its reason."""
+def write_quarantine(checked: DataFrame, path: str) -> int:
+    """Replace the quarantine with every invalid row of the feed, as stored, with its reason; returns their number."""
     quarantined_events(checked).write.mode("overwrite").parquet(path)
+    return checked.sparkSession.read.schema(quarantined_events(checked).schema).parquet(path).count()
 
 
 @dataclass
 class PreparedFeed:
-    """The feed as the runs read it: typed rows (only valid ones when validated) and the checked rows."""
+    """The feed as the runs read it: typed rows (only valid ones when validated) and the checked rows.
+
+    Leaving it as a context manager removes the staged copy.
+    """
 
     typed: DataFrame
     checked: DataFrame | None
     validated: bool
     staged: bool = False
+    path: str | None = None
+
+    def __enter__(self) -> "PreparedFeed":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        if self.path is not None:
+            remove_workspace(self.typed.sparkSession, self.path)
+
+
+def require_quarantine(feed: PreparedFeed, tables: RunTables) -> None:
+    """Invalid rows take no part in a validated run, so it must have a place to keep them."""
+    if feed.validated and tables.quarantine_path is None:
+        raise ValueError("a validated run needs a quarantine folder for invalid rows")
 
 
 def prepare_feed(raw: DataFrame, validated: bool = True, staged: bool = True) -> PreparedFeed:
@@ -106,6 +126,7 @@ def prepare_feed(raw: DataFrame, validated: bool = True, staged: bool = True) ->
     prune partitions instead of re-parsing the text in every pass.
     """
     checked = with_quarantine_reason(raw) if validated else normalize_events(raw)
+    path = None
     if staged:
         spark = raw.sparkSession
         date_col = "typed_business_date" if validated else "business_date"
@@ -113,8 +134,8 @@ def prepare_feed(raw: DataFrame, validated: bool = True, staged: bool = True) ->
         checked.hint("rebalance", date_col).write.partitionBy(date_col).parquet(path)
         checked = spark.read.schema(checked.schema).parquet(path).select(*checked.columns)
     if validated:
-        return PreparedFeed(valid_events(checked), checked, True, staged)
-    return PreparedFeed(checked, None, False, staged)
+        return PreparedFeed(valid_events(checked), checked, True, staged, path)
+    return PreparedFeed(checked, None, False, staged, path)
 
 
 def run_window(
@@ -125,13 +146,17 @@ def run_window(
     raise_on_reject: bool = False,
     on_step: StepHook | None = None,
     write_quarantine_rows: bool = True,
+    idle_days: frozenset[dt.date] = frozenset(),
 ) -> RunResult:
     """Run the daily job for `window` over the feed and publish to `tables`.
 
-    `feed` is the raw feed, or a PreparedFeed shared by several runs.
+    `feed` is the raw feed, or a PreparedFeed shared by several runs. Days of
+    the window in `idle_days` are left as they are.
     """
     if not isinstance(feed, PreparedFeed):
-        feed = prepare_feed(feed, validated)
+        with prepare_feed(feed, validated) as own:
+            return run_window(own, tables, window, validated, raise_on_reject, on_step, write_quarantine_rows, idle_days)
+    require_quarantine(feed, tables)
     validated = feed.validated
     typed, checked = feed.typed, feed.checked
     spark = typed.sparkSession
@@ -141,7 +166,7 @@ def run_window(
         _step(on_step, "empty")
         return RunResult(window, "empty")
 
-    dates = sorted(r[0] for r in scope.affected_dates(typed, scan, window).collect())
+    dates = sorted({r[0] for r in scope.affected_dates(typed, scan, window).collect()} - idle_days)
     dates_df = lit_dates(spark, dates)
     detail = stage(scope.recompute_detail(typed, dates_df))
     # Built from the staged detail with exact sums, so the check and the write see the same rows.
@@ -157,8 +182,9 @@ def run_window(
             raise RunRejected(found)
         return RunResult(window, "rejected", dates, found)
 
-    if validated and write_quarantine_rows and tables.quarantine_path is not None:
-        write_quarantine(checked, tables.quarantine_path)
+    quarantined = None
+    if validated and write_quarantine_rows:
+        quarantined = write_quarantine(checked, tables.quarantine_path)
         _step(on_step, "quarantine_written")
     tables.detail.ensure()
     tables.detail.replace_dates(detail, dates)
@@ -166,7 +192,7 @@ def run_window(
     tables.mart.ensure()
     tables.mart.replace_dates(mart, dates)
     _step(on_step, "mart_written")
-    return RunResult(window, "published", dates, found)
+    return RunResult(window, "published", dates, found, quarantined)
 
 
 def run_day(feed, tables: RunTables, run_date, lookback_days: int | None = 2, **kwargs) -> RunResult:
@@ -180,10 +206,19 @@ def backfill(feed, tables: RunTables, first_run_date, last_run_date, lookback_da
     together, and each day's run republishes its affected dates from the
     whole feed, so one run over the spanning window leaves the same tables
     as the daily runs in order, with one scan and one write per table.
-    This holds for validated runs, which never reject; a strict backfill is
-    rejected as a whole when any of its days would be.
+    A daily run that reads nothing writes nothing, so days that only such runs
+    cover keep their stored rows. This holds for validated runs, which never
+    reject; a strict backfill is rejected as a whole when any of its days would be.
     """
-    return run_window(feed, tables, RunWindow.spanning(first_run_date, last_run_date, lookback_days), **kwargs)
+    if not isinstance(feed, PreparedFeed):
+        with prepare_feed(feed, kwargs.get("validated", True)) as own:
+            return backfill(own, tables, first_run_date, last_run_date, lookback_days, **kwargs)
+    span = RunWindow.spanning(first_run_date, last_run_date, lookback_days)
+    axes = F.explode(F.array("business_date", utc_date("ingested_at"))).alias("day")
+    read = {r.day for r in scope.lookback_scan(feed.typed, span, split_axes=feed.staged).select(axes).distinct().collect()}
+    runs = [RunWindow.for_run(d, lookback_days).days() for d in RunWindow(as_date(first_run_date), as_date(last_run_date)).days()]
+    covered = {day for days in runs if not read.isdisjoint(days) for day in days}
+    return run_window(feed, tables, span, idle_days=frozenset(span.days()) - covered, **kwargs)
 
 
 def run_days_in_order(
@@ -194,11 +229,11 @@ def run_days_in_order(
     The feed is typed once and shared; the quarantine, which every run would
     rewrite with the same rows, is written by the first run that publishes.
     """
-    feed = prepare_feed(raw, validated)
     results = []
     quarantine_due = True
-    for day in sorted(RunWindow.for_run(d, lookback_days).end for d in run_dates):
-        result = run_day(feed, tables, day, lookback_days, write_quarantine_rows=quarantine_due, **kwargs)
-        quarantine_due = quarantine_due and result.outcome != "published"
-        results.append(result)
+    with prepare_feed(raw, validated) as feed:
+        for day in sorted(RunWindow.for_run(d, lookback_days).end for d in run_dates):
+            result = run_day(feed, tables, day, lookback_days, write_quarantine_rows=quarantine_due, **kwargs)
+            quarantine_due = quarantine_due and result.outcome != "published"
+            results.append(result)
     return results

@@ -19,15 +19,11 @@ from daybook.functions.parsing import utc_date
 from daybook.functions.window import DEFAULT_LOOKBACK_DAYS, RunWindow
 from daybook.operators import checks, marts, scope
 from daybook.operators.dedup import event_order, latest_per_key
-from daybook.plans.daily_run import PreparedFeed, RunResult, RunTables, prepare_feed, write_quarantine
+from daybook.plans.daily_run import PreparedFeed, RunResult, RunTables, prepare_feed, require_quarantine, write_quarantine
 from daybook.sources.tables import lit_dates, stage
 
 WINDOW_KEY = ("run_date", "lookback_days")
 
-# Above this many (window, day) pairs the pair table is left to the planner
-# instead of being broadcast.
-MAX_BROADCAST_WINDOW_DAYS = 200_000
-
 
 def effective_lookback(col: str = "lookback_days") -> F.Column:
     return F.coalesce(F.col(col), F.lit(DEFAULT_LOOKBACK_DAYS)).cast("int")
@@ -60,11 +56,8 @@ def request_windows(runs: DataFrame) -> DataFrame:
 
 
 def window_days(windows: DataFrame) -> DataFrame:
-    """(window, day) pairs, one per calendar day of each window; broadcast when the pair count is bounded."""
-    days = windows.select(*WINDOW_KEY, "window_start", "window_end", F.explode(F.sequence("window_start", "window_end")).alias("day"))
-    if days.count() <= MAX_BROADCAST_WINDOW_DAYS:
-        return F.broadcast(days)
-    return days
+    """(window, day) pairs, one per calendar day of each window."""
+    return windows.select(*WINDOW_KEY, "window_start", "window_end", F.explode(F.sequence("window_start", "window_end")).alias("day"))
 
 
 def scans_by_window(typed: DataFrame, windows: DataFrame) -> DataFrame:
@@ -147,7 +140,10 @@ def replay_queue(
     own dates in the detail table and then the mart table, as a scheduler
     would.
     """
-    feed = feed or prepare_feed(raw, validated=True)
+    if feed is None:
+        with prepare_feed(raw, validated=True) as own:
+            return replay_queue(raw, tables, runs, own, one_at_a_time)
+    require_quarantine(feed, tables)
     spark = feed.typed.sparkSession
     queue = queued_requests(runs)
     windows = request_windows(runs)
@@ -167,7 +163,7 @@ def replay_queue(
     detail = stage(scope.recompute_detail(feed.typed, lit_dates(spark, all_dates)))
     mart = marts.daily_mart(detail)
     checks.require_clean(checks.mart_violations(mart))
-    if feed.checked is not None and tables.quarantine_path is not None:
+    if feed.checked is not None:
         write_quarantine(feed.checked, tables.quarantine_path)
     tables.detail.ensure()
     tables.mart.ensure()

@@ -33,3 +33,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder for one job run."""
     return os.path.join(checkpoint_root(spark), "daybook", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def remove_workspace(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run got from new_workspace and no longer needs."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

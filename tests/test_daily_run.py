@@ -11,6 +11,7 @@ from daybook.operators.typed_feed import normalize_events
 from daybook.plans import daily_run, publish
 from daybook.plans.runs import replay_queue
 from daybook.sources.tables import DateTable
+from daybook.sources.workspace import checkpoint_root
 from tests.fixtures import AFFECTED_DATES, EDGE_ROWS, PUBLISHED_ON_AFFECTED, RUN_DATE, STORED_MART
 from tests.helpers import assert_same_rows, multiset, raw_df
 
@@ -111,6 +112,27 @@ def test_restart_after_stop_equals_clean_run(spark, scratch, stop_after):
     assert snapshot(tables) == snapshot(clean)
 
 
+def test_backfill_keeps_stored_days_that_no_run_with_events_covers(spark, scratch):
+    """Run dates 5 to 10 March, one event on the 10th: the runs up to the 9th read nothing and write nothing."""
+    event = (1, 10, 100, "paid", 9.0, "2024-03-10", "2024-03-10 08:00:00", "a")
+    stored = [(D(2024, 3, day), "paid", 1, 1, 5.0) for day in (3, 5, 7, 8, 9, 10, 11)]
+    expected = [r for r in stored if r[0].day in (3, 5, 7, 11)] + [(D(2024, 3, 10), "paid", 1, 1, 9.0)]
+    raw = raw_df(spark, [event])
+    one = make_tables(spark, os.path.join(scratch, "one"), stored)
+    daily_run.backfill(raw, one, D(2024, 3, 5), D(2024, 3, 10), 2)
+    days = make_tables(spark, os.path.join(scratch, "days"), stored)
+    daily_run.run_days_in_order(raw, days, RunWindow(D(2024, 3, 5), D(2024, 3, 10)).days(), 2)
+    assert_same_rows(one.mart.read(), expected)
+    assert snapshot(one) == snapshot(days)
+
+
+def test_runs_leave_no_copy_of_the_feed(spark, scratch):
+    folder = os.path.join(checkpoint_root(spark).removeprefix("file:"), "daybook")
+    before = {n for n in os.listdir(folder) if n.startswith("typed_feed")} if os.path.isdir(folder) else set()
+    daily_run.run_day(raw_df(spark, EDGE_ROWS), make_tables(spark, scratch), RUN_DATE, 2)
+    assert {n for n in os.listdir(folder) if n.startswith("typed_feed")} == before
+
+
 def test_backfill_equals_day_by_day_and_queue_replay(spark, scratch):
     raw = raw_df(spark, EDGE_ROWS)
     one = make_tables(spark, os.path.join(scratch, "one"))

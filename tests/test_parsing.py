@@ -44,6 +44,7 @@ def test_business_date(spark, text, expected):
         ("2025-13-01 25:61:00", None),
         ("2025-02-30 10:00:00", None),
         ("2025-03-01 24:00:00", None),
+        ("2025-03-01 10:00:00+03:00\n", None),
         ("2025-03-01 10:00", None),
         ("yesterday", None),
         ("null", None),
@@ -84,5 +85,5 @@ def test_money_rounds_half_away_from_zero(spark):
 
 
 def test_normalized_status(spark):
-    df = spark.createDataFrame([(" Paid ",), ("cancelled ",), ("PENDING",), (None,)], "s string")
-    assert [r[0] for r in df.select(normalized_status("s")).collect()] == ["paid", "cancelled", "pending", None]
+    df = spark.createDataFrame([(" Paid ",), ("cancelled ",), ("PENDING",), (None,), ("\x85paid\x85",)], "s string")
+    assert [r[0] for r in df.select(normalized_status("s")).collect()] == ["paid", "cancelled", "pending", None, "paid"]

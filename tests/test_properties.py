@@ -63,7 +63,7 @@ def test_daily_runs_backfill_and_full_recompute_agree(spark, tmp_path_factory, f
     raw = raw_df(spark, feed)
 
     def tables(name):
-        t = daily_run.RunTables.at(spark, os.path.join(root, name, "d"), os.path.join(root, name, "m"))
+        t = daily_run.RunTables.at(spark, os.path.join(root, name, "d"), os.path.join(root, name, "m"), os.path.join(root, name, "q"))
         t.mart.ensure()
         t.detail.ensure()
         return t
