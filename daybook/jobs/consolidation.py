@@ -114,3 +114,8 @@ def mart_as_of_job(spark: SparkSession, data_dir: str, cutoff=SAMPLE_AS_OF) -> D
 def normalized_status_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-history daily mart with status variants folded into one trimmed, lower-case status."""
     return marts.normalized_status_mart(consolidate(typed_events(spark, data_dir)))
+
+
+def status_synonyms_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full-history daily mart with all agreed spellings of a status counted as one."""
+    return marts.synonyms_mart(consolidate(typed_events(spark, data_dir)), OrderTables(spark, data_dir).status_synonyms())

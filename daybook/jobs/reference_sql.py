@@ -511,17 +511,21 @@ def _per_window_sql(source: str) -> list[str]:
     ]
 
 
+_PER_WINDOW_DETAIL = [
+    "wkept AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY run_date, lookback_days,"
+    " event_id ORDER BY ingested_at DESC NULLS LAST, order_id DESC NULLS LAST, customer_id DESC NULLS LAST,"
+    " status COLLATE \"binary\" DESC NULLS LAST, amount DESC NULLS LAST, business_date DESC NULLS LAST,"
+    " source_file COLLATE \"binary\" DESC NULLS LAST) AS rn FROM wscan) WHERE rn = 1)",
+    "wdetail AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY run_date, lookback_days,"
+    " order_id, business_date ORDER BY ingested_at DESC NULLS LAST, event_id DESC NULLS LAST) AS rn FROM wkept)"
+    " WHERE rn = 1)",
+]
+
 RUN_METRICS_SQL = (
     _with(
         TYPED_EVENTS_CTE,
         *_per_window_sql("typed"),
-        "wkept AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY run_date, lookback_days,"
-        " event_id ORDER BY ingested_at DESC NULLS LAST, order_id DESC NULLS LAST, customer_id DESC NULLS LAST,"
-        " status COLLATE \"binary\" DESC NULLS LAST, amount DESC NULLS LAST, business_date DESC NULLS LAST,"
-        " source_file COLLATE \"binary\" DESC NULLS LAST) AS rn FROM wscan) WHERE rn = 1)",
-        "wdetail AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY run_date, lookback_days,"
-        " order_id, business_date ORDER BY ingested_at DESC NULLS LAST, event_id DESC NULLS LAST) AS rn FROM wkept)"
-        " WHERE rn = 1)",
+        *_PER_WINDOW_DETAIL,
     )
     + " SELECT w.run_date, w.lookback_days,"
     " (SELECT count(*) FROM wscan s WHERE s.run_date = w.run_date AND s.lookback_days = w.lookback_days) AS rows_read,"
@@ -568,3 +572,58 @@ NORMALIZED_STATUS_MART_SQL = pipeline_ctes() + ", " + (
     "norm AS (SELECT * REPLACE (lower(regexp_replace(status, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS status)"
     " FROM latest) " + MART_SELECT.format(source="norm")
 )
+
+STATUS_SYNONYMS_MART_SQL = pipeline_ctes() + ", " + (
+    "norm AS (SELECT * REPLACE (lower(regexp_replace(status, '^[\\s\\p{Z}\\x{85}]+|[\\s\\p{Z}\\x{85}]+$', '', 'g')) AS status)"
+    " FROM latest), folded AS (SELECT n.* REPLACE (coalesce(s.status, n.status) AS status) FROM norm n LEFT JOIN"
+    " (SELECT spelling, min(status) AS status FROM status_synonyms GROUP BY spelling) s ON n.status = s.spelling) "
+    + MART_SELECT.format(source="folded")
+)
+
+ORDER_STATE_HISTORY_SQL = _with(TYPED_EVENTS_CTE, VALID_CTE, DEDUP_CTE.format(source="valid")) + (
+    ", runs AS (SELECT * FROM (SELECT *, lag(event_id) OVER w AS last_id, lag(status) OVER w AS last_status,"
+    " lag(amount) OVER w AS last_amount FROM dedup WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at, event_id))"
+    " WHERE last_id IS NULL OR status <> last_status OR amount <> last_amount)"
+    " SELECT order_id, event_id, status, amount, ingested_at AS valid_from,"
+    " lead(ingested_at) OVER (PARTITION BY order_id ORDER BY ingested_at, event_id) AS valid_to FROM runs"
+)
+
+# The mart known on every arrival day, rebuilt from scratch, and compared with the one known a day earlier.
+MART_RESTATEMENTS_SQL = _with(
+    TYPED_EVENTS_CTE,
+    "days AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM"
+    " (SELECT DISTINCT CAST(ingested_at AS DATE) AS day FROM typed WHERE ingested_at IS NOT NULL))",
+    "known AS (SELECT d.n, t.* FROM days d JOIN typed t ON t.ingested_at < d.day + INTERVAL 1 DAY)",
+    DEDUP_CTE.format(source="known").replace("PARTITION BY event_id", "PARTITION BY n, event_id"),
+    LATEST_CTE.replace("PARTITION BY order_id", "PARTITION BY n, order_id"),
+    "marts AS (" + MART_SELECT.format(source="latest").replace("SELECT business_date", "SELECT n, business_date").replace("GROUP BY", "GROUP BY n,") + ")",
+) + (
+    "SELECT business_date, status, day AS known_on, change, orders_count, customers_count, total_amount FROM ("
+    " SELECT a.*, CASE WHEN b.n IS NULL THEN 'new' WHEN a.orders_count <> b.orders_count OR a.customers_count <> b.customers_count"
+    "  OR a.total_amount IS DISTINCT FROM b.total_amount THEN 'changed' END AS change FROM marts a LEFT JOIN marts b ON a.n = b.n + 1"
+    "  AND a.business_date IS NOT DISTINCT FROM b.business_date AND a.status IS NOT DISTINCT FROM b.status"
+    " UNION ALL SELECT b.n + 1, b.business_date, b.status, NULL, NULL, NULL, 'removed' FROM marts b WHERE NOT EXISTS"
+    "  (SELECT 1 FROM marts a WHERE a.n = b.n + 1 AND a.business_date IS NOT DISTINCT FROM b.business_date"
+    "  AND a.status IS NOT DISTINCT FROM b.status)) JOIN days USING (n) WHERE change IS NOT NULL"
+)
+
+RUN_DRIFT_HISTORY_SQL = (
+    _with(
+        TYPED_EVENTS_CTE,
+        *_per_window_sql("typed"),
+        *_PER_WINDOW_DETAIL,
+        "wmart AS (" + MART_SELECT.format(source="wdetail").replace("SELECT business_date", "SELECT run_date, lookback_days, business_date")
+        .replace("GROUP BY", "GROUP BY run_date, lookback_days,") + ")",
+        DEDUP_CTE.format(source="typed"),
+        LATEST_CTE,
+        FULL_MART_CTE,
+        "stale AS (SELECT w.run_date, w.lookback_days, count(*) AS n FROM wmart w LEFT JOIN full_mart f"
+        " ON w.business_date = f.business_date AND w.status = f.status"
+        " WHERE w.business_date IS NOT NULL AND w.status IS NOT NULL AND (f.business_date IS NULL"
+        " OR w.orders_count <> f.orders_count OR w.customers_count <> f.customers_count"
+        " OR w.total_amount IS DISTINCT FROM f.total_amount) GROUP BY ALL)",
+        "plan AS (" + RUN_PLAN_SQL + ")",
+    )
+    + "SELECT run_id, p.run_date, p.lookback_days, coalesce(n, 0) AS stale_rows FROM plan p LEFT JOIN stale s"
+    " ON p.run_date = s.run_date AND p.lookback_days = s.lookback_days"
+)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.jobs.consolidation import typed_events
 from daybook.plans import runs
 from daybook.plans.daily_run import prepare_feed
 from daybook.sources.feed import OrderTables
@@ -22,3 +23,8 @@ def run_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = OrderTables(spark, data_dir)
     typed = prepare_feed(tables.raw_events(), validated=False).typed
     return runs.run_metrics(typed, tables.scheduled_runs())
+
+
+def run_drift_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run request: the mart rows that would be stale had the run published only its window."""
+    return runs.run_drift(typed_events(spark, data_dir), OrderTables(spark, data_dir).scheduled_runs())

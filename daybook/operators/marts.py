@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from daybook.functions.parsing import normalized_status
 MART_KEY = ("business_date", "status")
 
 
-def daily_mart(detail: DataFrame, unique_order_days: bool = True) -> DataFrame:
+def daily_mart(detail: DataFrame, unique_order_days: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """One row per (business_date, status): distinct orders, distinct customers, amount.
 
     Counts ignore NULL ids; the total is exact and NULL when no amount is
@@ -23,18 +25,21 @@ def daily_mart(detail: DataFrame, unique_order_days: bool = True) -> DataFrame:
     from two chained aggregations on (date, status, customer) and
     (date, status): each has a map-side partial step, so a customer holding a
     large share of rows is combined before the shuffle, and no Expand is needed.
+
+    `by` names further columns to group by, for the marts of several runs at once.
     """
+    key = (*by, *MART_KEY)
     if not unique_order_days:
-        return detail.groupBy(*MART_KEY).agg(
+        return detail.groupBy(*key).agg(
             F.count_distinct("order_id").alias("orders_count"),
             F.count_distinct("customer_id").alias("customers_count"),
             money_total("amount").alias("total_amount"),
         )
-    per_customer = detail.groupBy(*MART_KEY, "customer_id").agg(
+    per_customer = detail.groupBy(*key, "customer_id").agg(
         F.count("order_id").alias("_orders"),
         F.sum(exact_amount("amount")).alias("_amount"),
     )
-    return per_customer.groupBy(*MART_KEY).agg(
+    return per_customer.groupBy(*key).agg(
         F.sum("_orders").cast("long").alias("orders_count"),
         F.count("customer_id").alias("customers_count"),
         round_money(F.sum("_amount")).alias("total_amount"),
@@ -80,3 +85,14 @@ def normalized_status_mart(detail: DataFrame) -> DataFrame:
     delivered text; only the grouping key is normalized.
     """
     return daily_mart(detail.withColumn("status", normalized_status("status")))
+
+
+def synonyms_mart(detail: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """The daily mart with all spellings of a status counted as one.
+
+    A status is trimmed and lower-cased, then replaced by the status that `synonyms` lists for exactly that
+    spelling, once. A spelling that is listed more than once takes the smallest of its statuses.
+    """
+    listed = synonyms.groupBy(F.col("spelling").alias("_spelling")).agg(F.min("status").alias("_agreed"))
+    folded = detail.withColumn("status", normalized_status("status")).join(listed, F.col("status") == F.col("_spelling"), "left")
+    return daily_mart(folded.withColumn("status", F.coalesce("_agreed", "status")).drop("_spelling", "_agreed"))

@@ -7,6 +7,8 @@ detail comparisons shuffle both sides by (order_id, business_date).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,8 +97,11 @@ def detail_reconciliation(published: DataFrame, recomputed: DataFrame) -> DataFr
     return matched.unionByName(unkeyed)
 
 
-def window_vs_full_diff(window_mart: DataFrame, full_mart: DataFrame) -> DataFrame:
-    """Window-only mart rows that a full recompute does not confirm (partial or stale totals)."""
+def window_vs_full_diff(window_mart: DataFrame, full_mart: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Window-only mart rows that a full recompute does not confirm (partial or stale totals).
+
+    `also` names columns of the window mart to return first.
+    """
     w = window_mart.where(_not_null("business_date", "status")).alias("w")
     f = full_mart.alias("f")
     joined = w.join(
@@ -106,6 +111,7 @@ def window_vs_full_diff(window_mart: DataFrame, full_mart: DataFrame) -> DataFra
     )
     differs = F.col("f.business_date").isNull() | ~_same("w", "f", MART_VALUES)
     return joined.where(differs).select(
+        *[F.col(f"w.{c}") for c in also],
         F.col("w.business_date").alias("business_date"),
         F.col("w.status").alias("status"),
         F.col("w.orders_count").alias("window_orders"),

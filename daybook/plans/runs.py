@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from daybook.functions.parsing import utc_date
 from daybook.functions.window import DEFAULT_LOOKBACK_DAYS, RunWindow
 from daybook.operators import checks, marts, scope
-from daybook.operators.dedup import event_order, latest_per_key
+from daybook.operators.dedup import consolidate, event_order, latest_per_key
+from daybook.operators.reconcile import window_vs_full_diff
 from daybook.plans.daily_run import PreparedFeed, RunResult, RunTables, prepare_feed, require_quarantine, write_quarantine
 from daybook.sources.tables import lit_dates, stage
 
@@ -81,14 +82,29 @@ def affected_by_window(typed: DataFrame, scans: DataFrame, windows: DataFrame) -
     return moved.unionByName(own).distinct()
 
 
+def detail_by_window(scans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events each window keeps, and the detail it builds from them alone."""
+    kept = latest_per_key(scans, [*WINDOW_KEY, "event_id"], event_order())
+    order = [F.col("ingested_at").desc_nulls_last(), F.col("event_id").desc_nulls_last()]
+    return kept, latest_per_key(kept, [*WINDOW_KEY, "order_id", "business_date"], order)
+
+
+def run_drift(typed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run id: how many mart rows would be stale had the run published only what its window read."""
+    _, detail = detail_by_window(scans_by_window(typed, request_windows(runs)))
+    window_marts = marts.daily_mart(detail, by=WINDOW_KEY)
+    stale = window_vs_full_diff(window_marts, marts.daily_mart(consolidate(typed)), also=WINDOW_KEY)
+    counts = stale.groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("stale_rows"))
+    plan = run_plan(runs).select("run_id", *WINDOW_KEY)
+    return plan.join(counts, list(WINDOW_KEY), "left").select("run_id", *WINDOW_KEY, F.coalesce("stale_rows", F.lit(0)).cast("long").alias("stale_rows"))
+
+
 def run_metrics(typed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per requested window: rows read, events kept, detail rows, mart rows, affected dates."""
     windows = request_windows(runs)
     scans = scans_by_window(typed, windows)
     key = list(WINDOW_KEY)
-    kept = latest_per_key(scans, key + ["event_id"], event_order())
-    order = [F.col("ingested_at").desc_nulls_last(), F.col("event_id").desc_nulls_last()]
-    detail = latest_per_key(kept, key + ["order_id", "business_date"], order)
+    kept, detail = detail_by_window(scans)
     cells = detail.groupBy(*key, "business_date", "status").agg(F.count(F.lit(1)).alias("n"))
     counts = [
         scans.groupBy(*key).agg(F.count(F.lit(1)).alias("rows_read")),

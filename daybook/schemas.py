@@ -72,3 +72,5 @@ SCHEDULED_RUNS = T.StructType(
         T.StructField("queued_at", T.TimestampType()),
     ]
 )
+
+STATUS_SYNONYMS = T.StructType([T.StructField("spelling", T.StringType()), T.StructField("status", T.StringType())])

@@ -33,7 +33,7 @@ def read_scheduled_runs(spark: SparkSession, path: str) -> DataFrame:
 
 
 class OrderTables:
-    """The four order tables of one data folder."""
+    """The order tables of one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -51,5 +51,8 @@ class OrderTables:
     def published_mart(self) -> DataFrame:
         return read_mart(self.spark, self.path("published_daily_mart"))
 
+    def status_synonyms(self) -> DataFrame:
+        return self.spark.read.schema(schemas.STATUS_SYNONYMS).parquet(self.path("status_synonyms"))
+
     def scheduled_runs(self) -> DataFrame:
         return read_scheduled_runs(self.spark, self.path("scheduled_runs"))

@@ -10,7 +10,7 @@ import duckdb
 
 from daybook import schemas
 
-ORDER_TABLES = ("order_events", "published_order_detail", "published_daily_mart", "scheduled_runs")
+ORDER_TABLES = ("order_events", "published_order_detail", "published_daily_mart", "scheduled_runs", "status_synonyms")
 
 
 def raw_df(spark, rows):

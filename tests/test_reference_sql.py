@@ -8,6 +8,7 @@ from daybook.jobs import (
     consolidation,
     detail_profile,
     feed_audit,
+    history,
     publishing,
     reconciliation,
     reference_sql,
@@ -58,6 +59,10 @@ JOBS = {
     "detail_reconciliation": reconciliation.detail_reconciliation_job,
     "window_vs_full_diff": reconciliation.window_vs_full_diff_job,
     "constraint_violations": reconciliation.constraint_violations_job,
+    "status_synonyms_mart": consolidation.status_synonyms_mart_job,
+    "mart_restatements": history.mart_restatements_job,
+    "order_state_history": history.order_state_history_job,
+    "run_drift_history": run_requests.run_drift_history_job,
     "run_plan": run_requests.run_plan_job,
     "run_metrics": run_requests.run_metrics_job,
 }
