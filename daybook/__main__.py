@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-JOB_MODULES = ("consolidation", "detail_profile", "feed_audit", "reconciliation", "publishing", "run_requests", "streams")
+JOB_MODULES = ("consolidation", "detail_profile", "feed_audit", "reconciliation", "publishing", "run_requests", "streams", "history", "clean_events")
 
 
 def find_job(name: str):
@@ -36,7 +36,8 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--feed", required=True, help="raw order-event Parquet file or folder")
         p.add_argument("--detail", required=True, help="date-partitioned detail table folder")
         p.add_argument("--mart", required=True, help="date-partitioned mart table folder")
-        p.add_argument("--quarantine", help="folder for invalid rows; required unless --strict")
+        p.add_argument("--quarantine", help="folder for invalid rows; required unless --strict or --clean")
+        p.add_argument("--clean", help="folder of the clean events: take in new files of the feed, then read only this")
         p.add_argument("--lookback", type=int, default=2)
         p.add_argument("--strict", action="store_true", help="type without quarantine; reject on any rule break")
         if name == "run":
@@ -50,8 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
-    if args.command != "job" and not args.strict and not args.quarantine:
-        parser.error("--quarantine is required unless --strict is given")
+    if args.command != "job" and not (args.strict or args.quarantine or args.clean):
+        parser.error("--quarantine is required unless --strict or --clean is given")
+    if args.command != "job" and args.strict and args.clean:
+        parser.error("--clean holds validated events; it cannot be used with --strict")
 
     spark = SparkSession.builder.appName("daybook").getOrCreate()
     if args.command == "job":
@@ -59,10 +62,16 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from daybook.plans import daily_run
+    from daybook.plans.clean_events import CleanEvents
     from daybook.sources.feed import read_raw_events
 
     tables = daily_run.RunTables.at(spark, args.detail, args.mart, args.quarantine)
-    raw = read_raw_events(spark, args.feed)
+    if args.clean:
+        kept = CleanEvents(spark, args.clean)
+        kept.take_new_files(args.feed)
+        raw = kept.feed()
+    else:
+        raw = read_raw_events(spark, args.feed)
     if args.command == "run":
         result = daily_run.run_day(raw, tables, args.run_date, args.lookback, validated=not args.strict)
     else:

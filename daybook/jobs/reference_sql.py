@@ -627,3 +627,18 @@ RUN_DRIFT_HISTORY_SQL = (
     + "SELECT run_id, p.run_date, p.lookback_days, coalesce(n, 0) AS stale_rows FROM plan p LEFT JOIN stale s"
     " ON p.run_date = s.run_date AND p.lookback_days = s.lookback_days"
 )
+
+# The rows of the April resend files are taken out of the valid rows; every date their events carry is recomputed.
+WITHDRAW_LANDING_FILES_SQL = _with(
+    TYPED_EVENTS_CTE,
+    VALID_CTE,
+    "gone AS (SELECT * FROM valid WHERE starts_with(source_file, 'landing/retry/dt=2025-04'))",
+    "remaining AS (SELECT * FROM valid WHERE NOT coalesce(starts_with(source_file, 'landing/retry/dt=2025-04'), false))",
+    "affected AS (SELECT DISTINCT business_date FROM valid WHERE event_id IN (SELECT event_id FROM gone))",
+    DEDUP_CTE.format(source="remaining"),
+    LATEST_CTE,
+    FULL_MART_CTE,
+) + (
+    "SELECT * FROM published_daily_mart WHERE business_date NOT IN (SELECT business_date FROM affected)"
+    " UNION ALL SELECT * FROM full_mart WHERE business_date IN (SELECT business_date FROM affected)"
+)

@@ -93,6 +93,8 @@ def write_quarantine(checked: DataFrame, path: str) -> int:
 class PreparedFeed:
     """The feed as the runs read it: typed rows (only valid ones when validated) and the checked rows.
 
+    Rows of a kept clean events table come without checked rows: their quarantine is kept with that table.
+
     Leaving it as a context manager removes the staged copy.
     """
 
@@ -112,7 +114,7 @@ class PreparedFeed:
 
 def require_quarantine(feed: PreparedFeed, tables: RunTables) -> None:
     """Invalid rows take no part in a validated run, so it must have a place to keep them."""
-    if feed.validated and tables.quarantine_path is None:
+    if feed.validated and feed.checked is not None and tables.quarantine_path is None:
         raise ValueError("a validated run needs a quarantine folder for invalid rows")
 
 
@@ -183,7 +185,7 @@ def run_window(
         return RunResult(window, "rejected", dates, found)
 
     quarantined = None
-    if validated and write_quarantine_rows:
+    if validated and checked is not None and write_quarantine_rows:
         quarantined = write_quarantine(checked, tables.quarantine_path)
         _step(on_step, "quarantine_written")
     tables.detail.ensure()

@@ -1,8 +1,8 @@
 """Publishing operations on the date-partitioned tables.
 
 Each rewrites only the dates its new rows touch. Rows computed from the
-target itself are staged (checkpointed) before the target is overwritten,
-so no write reads the files it replaces.
+target itself are saved beside it before the target is overwritten, so no
+write reads the files it replaces, and a stopped job loses no stored row.
 """
 
 from __future__ import annotations
@@ -75,8 +75,7 @@ def replace_window(table: DateTable, new_rows: DataFrame, start: dt.date, end: d
     new_days = {r[0] for r in new_rows.select("business_date").distinct().collect()}
     touched = sorted(set(range_days) | {d for d in new_days if d is not None})
     touched_df = spark.createDataFrame([(d,) for d in touched], "business_date date")
-    rows = stage(result.join(F.broadcast(touched_df), "business_date", "left_semi"))
-    table.replace_dates(rows, touched)
+    table.swap_dates(result.join(F.broadcast(touched_df), "business_date", "left_semi"), touched)
     return ReplaceResult(True, found, touched)
 
 
@@ -89,8 +88,7 @@ def merge_mart(table: DateTable, new_rows: DataFrame) -> list[dt.date]:
     kept = table.read().join(dates_df, "business_date", "left_semi").join(
         new_rows.select(*MART_KEY), list(MART_KEY), "left_anti"
     )
-    merged = stage(kept.unionByName(new_rows))
-    table.replace_dates(merged, dates)
+    table.swap_dates(kept.unionByName(new_rows), dates)
     return dates
 
 
@@ -113,6 +111,5 @@ def upsert_latest_state(table: DateTable, new_rows: DataFrame) -> list[dt.date]:
     matched = old.join(keys, list(DETAIL_KEY), "left_semi")
     both = matched.withColumn("_new", F.lit(0)).unionByName(new_rows.withColumn("_new", F.lit(1)))
     order = [F.col("ingested_at").desc_nulls_last(), F.col("event_id").desc_nulls_last(), F.col("_new").desc()]
-    merged = stage(latest_per_key(both, list(DETAIL_KEY), order).drop("_new").unionByName(untouched))
-    table.replace_dates(merged, dates)
+    table.swap_dates(latest_per_key(both, list(DETAIL_KEY), order).drop("_new").unionByName(untouched), dates)
     return dates

@@ -8,8 +8,10 @@ removes those files itself. A NULL date is kept in its own partition and
 reads back as NULL.
 
 Parquet has no commit across partitions: a failure between partition
-writes can leave some dates replaced. Every writer here is idempotent, so
-rerunning the same job repairs it. One writer per table at a time.
+writes can leave some dates replaced. Rows computed from a feed can be
+computed again, so rerunning the same job repairs that. Rows that exist
+nowhere but in the table go through swap_dates, which saves them beside it
+first. One writer per table at a time.
 """
 
 from __future__ import annotations
@@ -35,16 +37,44 @@ def _sql_type(dtype: T.DataType) -> str:
     return dtype.simpleString()
 
 
+class SavedRows:
+    """Rows and partition keys of a replacement, kept until the replacement is complete."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.rows_path, self.keys_path = f"{path}/rows", f"{path}/keys"
+        self.schema = schema
+
+    def _write_keys(self, keys: Iterable[str]) -> None:
+        # One file, so that either all keys are there or none.
+        self.spark.createDataFrame([(k,) for k in keys], "key string").coalesce(1).write.mode("overwrite").parquet(self.keys_path)
+
+    def save(self, df: DataFrame, keys: Iterable[str]) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.rows_path)
+        self._write_keys(sorted(keys))
+
+    def load(self) -> tuple[DataFrame, list[str]] | None:
+        """The saved rows and keys, or None if no replacement is due."""
+        if not path_exists(self.spark, self.keys_path):
+            return None
+        keys = [r.key for r in self.spark.read.schema("key string").parquet(self.keys_path).collect()]
+        return (self.spark.read.schema(self.schema).parquet(self.rows_path), keys) if keys else None
+
+    def done(self) -> None:
+        self._write_keys([])
+
+
 class DateTable:
-    """A Parquet table partitioned by a date column."""
+    """A Parquet table partitioned by a date column, and within it by the columns `within`, the schema's last."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, date_col: str = "business_date"):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, date_col: str = "business_date", within: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.date_col = date_col
         self.columns = [f.name for f in schema.fields]
-        self.data_columns = [c for c in self.columns if c != date_col]
+        self.partitions = (date_col, *within)
+        self.saved = SavedRows(spark, f"{path.rstrip('/')}_replacement", schema)
 
     # -- reading -----------------------------------------------------------
     def exists(self) -> bool:
@@ -62,12 +92,13 @@ class DateTable:
         few tasks (splitting a date that is too large, merging small ones), so
         a date gets a few reasonably sized files instead of one per task.
         """
-        return df.select(*self.columns).hint("rebalance", self.date_col).write.partitionBy(self.date_col)
+        return df.select(*self.columns).hint("rebalance", self.date_col).write.partitionBy(*self.partitions)
 
     def ensure(self) -> "DateTable":
-        """Create the table empty if it does not exist; existing rows are left alone."""
+        """Create the table empty if it does not exist, and complete a swap of dates that was stopped."""
         if not self.exists():
             self._writer(self.spark.createDataFrame([], self.schema)).mode("errorifexists").parquet(self.path)
+        self._complete_swap()
         return self
 
     def overwrite(self, df: DataFrame) -> None:
@@ -77,6 +108,10 @@ class DateTable:
     def append(self, df: DataFrame) -> None:
         self._writer(df).mode("append").parquet(self.path)
 
+    def replace_partitions(self, df: DataFrame) -> None:
+        """Make `df` the content of every partition it carries; all others are untouched."""
+        self._writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def replace_dates(self, df: DataFrame, dates: Iterable[dt.date]) -> None:
         """Make `df` the content of every date it carries and of every date in `dates`.
 
@@ -85,9 +120,28 @@ class DateTable:
         """
         dates = set(dates)
         carried = {r[0] for r in df.select(self.date_col).distinct().collect()}
-        self._writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self.replace_partitions(df)
         self.clear_dates(d for d in dates if d not in carried and d is not None)
 
+    def swap_dates(self, df: DataFrame, dates: Iterable[dt.date]) -> None:
+        """Make `df` the content of `dates`; safe for rows that can be read from nowhere but this table.
+
+        If the job stops on the way, the next ensure() completes the swap. `df` may be computed from this table.
+        """
+        self.saved.save(df, {d.isoformat() for d in dates})
+        self._complete_swap()
+
+    def _complete_swap(self) -> None:
+        due = self.saved.load()
+        if due is None:
+            return
+        rows, keys = due
+        dates = [dt.date.fromisoformat(k) for k in keys]
+        if len(self.partitions) > 1:  # the new rows need not reach every partition within a date
+            self.clear_dates(dates)
+        self.replace_dates(rows, dates)
+        self.saved.done()
+
     def clear_dates(self, dates: Iterable[dt.date]) -> None:
         """Remove every row of the given dates (a static overwrite with no rows)."""
         dates = sorted(set(dates))
@@ -96,10 +150,11 @@ class DateTable:
         empty = ", ".join(
             f"CAST(NULL AS {_sql_type(f.dataType)}) AS `{f.name}`" for f in self.schema.fields if f.name != self.date_col
         )
+        within = "".join(f", `{c}`" for c in self.partitions[1:])
         with self._as_catalog_table() as name:
             for d in dates:
                 self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.date_col}` = DATE'{d.isoformat()}') "
+                    f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.date_col}` = DATE'{d.isoformat()}'{within}) "
                     f"SELECT {empty} WHERE false"
                 )
 
@@ -115,7 +170,7 @@ class DateTable:
         date_type = _sql_type(self.schema[self.date_col].dataType)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{self.date_col}` {date_type}) "
-            f"USING parquet PARTITIONED BY (`{self.date_col}`) LOCATION '{self.path}'"
+            f"USING parquet PARTITIONED BY ({', '.join(f'`{c}`' for c in self.partitions)}) LOCATION '{self.path}'"
         )
         try:
             yield name

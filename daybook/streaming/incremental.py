@@ -14,10 +14,14 @@ every event seen so far), the detail and the mart. For each micro-batch:
 A day's detail depends only on the winners landing on it, and a winner can
 only change on a touched day, so after any sequence of batches the tables
 equal a batch recompute over everything seen. No watermark is used, so an
-event arriving months late still updates its day. Re-running a batch after
-a failure gives the same tables (every step is a replacement), and
-Structured Streaming's checkpoint supplies each input file once; together
-that gives exactly-once results across restarts.
+event arriving months late still updates its day.
+
+The new store rows and the touched days are saved before the first table is
+written. A batch that was stopped between two tables is completed from them
+before anything else is read, so the days that an event has left are not
+forgotten. Running a completed batch again changes nothing, and Structured
+Streaming's checkpoint supplies each input file once; together that gives
+exactly-once results across restarts.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ from daybook import schemas
 from daybook.operators import checks, marts, scope
 from daybook.operators.dedup import dedup_events, latest_order_state
 from daybook.operators.typed_feed import normalize_events, quarantined_events, valid_events, with_quarantine_reason
-from daybook.sources.tables import path_exists, stage
+from daybook.sources.tables import SavedRows, path_exists, stage
 from daybook.streaming.day_table import DayTable, day_key
 
 
@@ -48,6 +52,7 @@ class IncrementalPublisher:
         self.detail = DayTable(spark, os.path.join(root, "detail"), schemas.DETAIL)
         self.mart = DayTable(spark, os.path.join(root, "mart"), schemas.MART)
         self.quarantine_path = os.path.join(root, "quarantine")
+        self.saved = SavedRows(spark, os.path.join(root, "batch"), schemas.TYPED_EVENTS)
         for t in (self.store, self.detail, self.mart):
             t.ensure()
 
@@ -70,7 +75,27 @@ class IncrementalPublisher:
         if self.on_batch is not None:
             self.on_batch(batch_id)
 
+    def complete_batch(self) -> None:
+        """Write the saved rows, if any, to all three tables."""
+        due = self.saved.load()
+        if due is None:
+            return
+        store_rows, keys = due
+        detail_rows = stage(latest_order_state(store_rows))
+        mart_rows = stage(marts.daily_mart(detail_rows))
+        if self.validated:
+            try:
+                checks.require_clean(checks.mart_violations(mart_rows))
+            except checks.ConstraintViolation:
+                self.saved.done()
+                raise
+        self.store.replace_days(store_rows, keys)
+        self.detail.replace_days(detail_rows, keys)
+        self.mart.replace_days(mart_rows, keys)
+        self.saved.done()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.complete_batch()
         if self.validated:
             checked = stage(with_quarantine_reason(batch))
             (
@@ -92,14 +117,8 @@ class IncrementalPublisher:
         ids = incoming.select(F.col("event_id").alias("_id"))
         kept = self.store.read_days(keys)
         kept = kept.join(ids, kept["event_id"].eqNullSafe(ids["_id"]), "left_anti")
-        store_rows = stage(kept.unionByName(winners))
-        detail_rows = stage(latest_order_state(store_rows))
-        mart_rows = stage(marts.daily_mart(detail_rows))
-        if self.validated:
-            checks.require_clean(checks.mart_violations(mart_rows))
-        self.store.replace_days(store_rows, keys)
-        self.detail.replace_days(detail_rows, keys)
-        self.mart.replace_days(mart_rows, keys)
+        self.saved.save(kept.unionByName(winners), keys)
+        self.complete_batch()
 
 
 def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from daybook.jobs import (
+    clean_events,
     consolidation,
     detail_profile,
     feed_audit,
@@ -84,6 +85,7 @@ TABLE_JOBS = {
     "empty_window_run": publishing.empty_window_run_job,
     "backfill": publishing.backfill_job,
     "day_by_day_backfill": publishing.day_by_day_backfill_job,
+    "withdraw_landing_files": clean_events.withdraw_landing_files_job,
     "scheduled_catchup": publishing.scheduled_catchup_job,
     "streaming_event_dedup": streams.streaming_event_dedup_job,
     "streaming_latest_state": streams.streaming_latest_state_job,

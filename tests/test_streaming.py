@@ -77,3 +77,25 @@ def test_seeded_publish_keeps_untouched_dates(spark, scratch):
     got = multiset(tuple(r) for r in handler.mart.read().collect())
     assert ("2024-01-01", "paid", 1, 1, 1.0) in got
     assert ("2024-03-08", "paid", 9, 9, 9.0) not in got
+
+
+@pytest.mark.parametrize("table", ["store", "detail", "mart"])
+def test_batch_stopped_between_tables_is_completed(spark, scratch, table):
+    typed = EDGE_ROWS + LATER_ROWS
+    handler = IncrementalPublisher(spark, os.path.join(scratch, "tables"))
+    handler.process(raw_df(spark, EDGE_ROWS), 0)
+    target = getattr(handler, table)
+    write = target.replace_days
+
+    def write_and_stop(df, keys):
+        write(df, keys)
+        raise RuntimeError("stopped on purpose")
+
+    target.replace_days = write_and_stop
+    with pytest.raises(RuntimeError):
+        handler.process(raw_df(spark, LATER_ROWS), 1)  # moves event 9 to another day
+    again = IncrementalPublisher(spark, os.path.join(scratch, "tables"))
+    again.process(raw_df(spark, LATER_ROWS), 1)
+    detail = consolidate(normalize_events(raw_df(spark, typed)))
+    assert_same_rows(again.detail.read(), [tuple(r) for r in detail.collect()])
+    assert_same_rows(again.mart.read(), [tuple(r) for r in marts.daily_mart(detail).collect()])
