@@ -27,6 +27,7 @@ FIT_ROWS, POOL_ROWS = 20_000, 10_000
 MOST_WORDS, LEAST_RATIO = 128, 25.0
 ROUNDS, TAUGHT_SHARE, SURE = 3, 0.1, 0.9
 BUCKETS = 32
+FAULTS = ("poor", "toxic")
 FOLDS = 4
 REJECT_FROM = 0.5
 
@@ -134,27 +135,33 @@ def co_train(views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]) ->
 
 
 def _telling_words(fit: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words that occur in rejected documents most beyond chance.
+    """Sorted hashes of the words that occur in documents with one of the FAULTS most beyond chance.
 
-    fit has text and bad (0 or 1). A word counts once per document.
+    fit has text and a column for each fault (0 or 1). Faults are weighed apart, as the words of one would look
+    common among documents with the other. A word counts once per document.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, 0):
             data, offsets = utf8(piece.column(0))
             found = hash_words(data, offsets, byte_values(SEPARATORS))
             each = [np.unique(h) for h in np.split(found.hashes.view(np.int64), found.first[1:-1])]
-            bad = np.repeat(piece.column(1).to_numpy(), [len(e) for e in each])
             words, own = np.unique(np.concatenate(each), return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bincount(own, bad, len(words)).astype(np.int64)), pa.array(np.bincount(own, minlength=len(words)))], ["word", "bad", "n"])
-
-    total = fit.agg(F.count("*"), F.sum("bad")).first()
-    if not total[0] or not total[1] or total[1] == total[0]:
-        return np.empty(0, np.int64)
-    share = total[1] / total[0]
-    counts = fit.select("text", "bad").mapInArrow(run, "word long, bad long, n long").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-    good = F.col("n") - F.col("bad")
-    ratio = 2 * (F.col("bad") * F.log(F.col("bad") / (F.col("n") * share)) + F.when(good > 0, good * F.log(F.greatest(good, F.lit(1)) / (F.col("n") * (1 - share)))).otherwise(0.0))
-    telling = counts.where((F.col("bad") > F.col("n") * share)).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
+            sums = [np.bincount(own, np.repeat(piece.column(k).to_numpy(), [len(e) for e in each]), len(words)).astype(np.int64) for k in range(1, 1 + len(FAULTS))]
+            yield pa.RecordBatch.from_arrays([pa.array(words), *map(pa.array, sums), pa.array(np.bincount(own, minlength=len(words)))], ["word", *FAULTS, "n"])
+
+    total = fit.agg(F.count("*").alias("n"), *[F.sum(f).alias(f) for f in FAULTS]).first()
+
+    def ratio(fault: str) -> Column:
+        if not total[fault] or total[fault] == total.n:
+            return F.lit(0.0)
+        share, bad = total[fault] / total.n, F.col(fault)
+        good = F.col("n") - bad
+        found = 2 * (bad * F.log(bad / (F.col("n") * share)) + F.when(good > 0, good * F.log(F.greatest(good, F.lit(1)) / (F.col("n") * (1 - share)))).otherwise(0.0))
+        return F.when(bad > F.col("n") * share, found).otherwise(0.0)
+
+    kinds = ", ".join(f"{f} long" for f in FAULTS)
+    counts = fit.select("text", *FAULTS).mapInArrow(run, f"word long, {kinds}, n long").groupBy("word").agg(*[F.sum(c).alias(c) for c in (*FAULTS, "n")])
+    telling = counts.withColumn("ratio", F.greatest(*map(ratio, FAULTS))).where(F.col("ratio") >= LEAST_RATIO)
     return np.sort(np.array([r.word for r in telling.orderBy(F.desc("ratio"), "word").limit(MOST_WORDS).collect()], np.int64))
 
 
@@ -164,7 +171,8 @@ def fit_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, pool
     docs has doc_id, text and record; labels has doc_id, quality and toxic, each 0 or 1.
     """
     known = labels.where("doc_id IS NOT NULL AND (quality IS NOT NULL OR toxic IS NOT NULL)").groupBy("doc_id").agg(
-        F.max(F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).otherwise(0)).cast("long").alias("bad"))
+        *[F.max(F.when(fault, 1).otherwise(0)).cast("long").alias(name) for name, fault in zip(FAULTS, (F.col("quality") == 0, F.col("toxic") == 1), strict=True)])
+    known = known.withColumn("bad", F.greatest(*FAULTS))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     drawn = fit_rows / max(known.count(), fit_rows) * 1_000_000
     pooled = pool_rows / max(docs.count(), pool_rows) * 1_000_000
