@@ -1,10 +1,16 @@
 """Score documents by masked pseudo-likelihood under a network trained on the same corpus.
 
-Every word is predicted from the words on both sides of it. Words are mapped to CLASSES classes: the
-corpus's most frequent words, and the others by length. The whole corpus is counted into the table of all
-(left, word, right) triples, whose size is fixed. The network, with a hidden layer over the two neighbours'
-embeddings, is trained in numpy on those counts, so each epoch covers every word of the corpus. A
-document's score is the sum of the conditional log-probabilities of its words.
+Every word is predicted from the words on both sides of it, in two steps: first its class, then the word
+within the class. The corpus's most frequent words are classes of their own, and the others are classed by
+length.
+
+- The network predicts the class from the classes of both neighbours. The whole corpus is counted into the
+  table of all (left, word, right) triples of classes. A hidden layer over the two neighbours' embeddings is
+  trained in numpy on those counts, so each epoch covers every word of the corpus.
+- The word's share of its class comes from the vocabulary, a Spark table of all words of the corpus. It
+  grows with the corpus, and is joined with the words of the texts.
+
+A document's score is the sum of the conditional log-probabilities of its words.
 """
 
 from __future__ import annotations
@@ -13,44 +19,97 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from daybook.llm.arrow_text import slices, utf8, with_results
-from daybook.llm.word_hashes import byte_values, hash_words
+from daybook.llm.arrow_text import free_name, slices, utf8, with_results
+from daybook.llm.staging import staged
+from daybook.llm.word_hashes import Words, byte_values, hash_words
 
 SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Class 0 is the edge of a text; then come the frequent words, and last the other words by length.
 CLASSES, LENGTH_CLASSES = 128, 16
 FREQUENT = CLASSES - LENGTH_CLASSES - 1
 HIDDEN, EPOCHS, RATE, SEED = 48, 300, 0.03, 11
+#: Shares of a class are kept as multiples of 1 / STEPS in log space: sums of them are exact in any order.
+STEPS = 1 << 20
+
+CLASS_SCORE = StructType([StructField("n_words", LongType()), StructField("n_classed", LongType()), StructField("log_likelihood", DoubleType())])
+
+
+def _length_classes(words: Words) -> np.ndarray:
+    return CLASSES - LENGTH_CLASSES + np.minimum(words.ends - words.starts, LENGTH_CLASSES) - 1
+
 
-SCORE = StructType([StructField("n_words", LongType()), StructField("log_likelihood", DoubleType())])
+def _is_frequent(hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word is one of the frequent ones, and its place among them."""
+    if not len(frequent):
+        return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
+    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+    return frequent[at] == hashes, at
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in slices(batches, 0):
-        data, offsets = utf8(piece.column(0))
-        found, counts = np.unique(hash_words(data, offsets, byte_values(SEPARATORS)).hashes.view(np.int64), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["word", "n"])
+        words = hash_words(*utf8(piece.column(0)), byte_values(SEPARATORS))
+        found, first, counts = np.unique(words.hashes.view(np.int64), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(_length_classes(words)[first]), pa.array(counts)], ["word", "class", "n"])
 
 
-def frequent_words(docs: DataFrame, text: str = "text") -> np.ndarray:
+def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """One row (word, class, n) for each distinct word of the corpus: its hash, class by length, and count."""
+    counts = docs.select(text).mapInArrow(_count_words, "word long, class long, n long")
+    return staged(counts.groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")), "word-counts")
+
+
+def frequent_words(counts: DataFrame) -> np.ndarray:
     """Sorted hashes of the corpus's most frequent words."""
-    counts = docs.select(text).mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return np.sort(np.array([r.word for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()], np.int64))
 
 
+def vocabulary(counts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """One row (word, log_share) for each word that is not frequent: the log of its share of its class."""
+    classed = counts.where(~F.col("word").isin(frequent.tolist()))
+    totals = classed.groupBy("class").agg(F.sum("n").alias("total"))  # LENGTH_CLASSES rows at most
+    share = F.log(F.col("n") / F.col("total"))
+    return classed.join(F.broadcast(totals), "class").select("word", (F.round(share * STEPS) / STEPS).alias("log_share"))
+
+
+def word_shares(docs: DataFrame, frequent: np.ndarray, words: DataFrame, text: str = "text") -> DataFrame:
+    """One row (text_a, text_b, mean_share) for each distinct text with words that are not frequent.
+
+    text_a and text_b are hashes of the text, and mean_share is the mean log_share of those words. Copies of
+    a text do not change its mean.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, 2):
+            found = hash_words(*utf8(piece.column(2)), byte_values(SEPARATORS))
+            hashes = found.hashes.view(np.int64)
+            rest = np.flatnonzero(~_is_frequent(hashes, frequent)[0])
+            own = np.searchsorted(found.first, rest, "right") - 1
+            order = np.lexsort((hashes[rest], own))
+            own, hashes = own[order], hashes[rest][order]
+            new = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (hashes[1:] != hashes[:-1])])[: len(own)])
+            counts = np.diff(np.append(new, len(own)))
+            keys = [piece.column(k).take(pa.array(own[new])) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(hashes[new]), pa.array(counts.astype(np.int32))], ["text_a", "text_b", "word", "n"])
+
+    source = docs.select(*_text_keys(text), F.col(text).alias("text"))
+    used = source.mapInArrow(run, "text_a long, text_b long, word long, n int")
+    mean = F.sum(F.col("n") * F.col("log_share")) / F.sum("n")
+    return used.join(words, "word").groupBy("text_a", "text_b").agg(mean.alias("mean_share"))
+
+
+def _text_keys(text: str) -> list[Column]:
+    return [F.xxhash64(text).alias("text_a"), F.xxhash64(F.lit(1), text).alias("text_b")]
+
+
 def triples(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the (left, word, right) triple for each word, and each text's number of words."""
-    data, offsets = utf8(texts)
-    words = hash_words(data, offsets, byte_values(SEPARATORS))
-    classes = CLASSES - LENGTH_CLASSES + np.minimum(words.ends - words.starts, LENGTH_CLASSES) - 1
-    if len(frequent):
-        hashes = words.hashes.view(np.int64)
-        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-        classes = np.where(frequent[at] == hashes, at + 1, classes)
+    """The number of the (left, word, right) triple of classes for each word, and each text's number of words."""
+    words = hash_words(*utf8(texts), byte_values(SEPARATORS))
+    often, at = _is_frequent(words.hashes.view(np.int64), frequent)
+    classes = np.where(often, at + 1, _length_classes(words))
     left, right = np.zeros_like(classes), np.zeros_like(classes)
     left[1:], right[:-1] = classes[:-1], classes[1:]
     sizes = np.diff(words.first)
@@ -112,19 +171,30 @@ def train(counts: np.ndarray) -> np.ndarray:
 def score_documents(docs: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
     """docs plus a struct column `name`: n_words and log_likelihood, the sum over the text's words.
 
-    The network is trained on all texts of docs, and whole texts are scored. A NULL, empty or blank text has
-    no words and a sum of 0. Repeated rows count in training and get equal scores. An empty table stays
-    empty. `name` must be free in docs; all other columns pass through.
+    The network and the vocabulary are made from all texts of docs, and whole texts are scored. A NULL, empty
+    or blank text has no words and a sum of 0. Repeated rows count in training and get equal scores. An
+    empty table stays empty. `name` must be free in docs; all other columns pass through.
     """
-    frequent = frequent_words(docs, text)
+    counts = count_words(docs, text)
+    frequent = frequent_words(counts)
     table = np.ascontiguousarray(train(count_triples(docs, frequent, text)).transpose(0, 2, 1)).ravel()
     told = docs.sparkSession.sparkContext.broadcast((frequent, table))  # of fixed size
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         frequent, table = told.value
         numbers, sizes = triples(texts, frequent)
-        sums = np.concatenate([[0], np.cumsum(table[numbers], dtype=np.float64)])
         ends = np.cumsum(sizes)
-        return [pa.array(sizes), pa.array(sums[ends] - sums[ends - sizes])]
-
-    return with_results(docs, text, SCORE, name, compute)
+        sums = np.concatenate([[0], np.cumsum(table[numbers], dtype=np.float64)])
+        classed = np.concatenate([[0], np.cumsum(numbers // CLASSES % CLASSES >= CLASSES - LENGTH_CLASSES)])
+        return [pa.array(sizes), pa.array(classed[ends] - classed[ends - sizes]), pa.array(sums[ends] - sums[ends - sizes])]
+
+    scored = with_results(docs, text, CLASS_SCORE, name, compute)
+    keys = []
+    for key in _text_keys(text):
+        keys.append(free_name(scored, "text_key"))
+        scored = scored.withColumn(keys[-1], key)
+    mean = free_name(scored, "mean_share")
+    shares = word_shares(docs, frequent, vocabulary(counts, frequent), text).toDF(*keys, mean)
+    within = F.coalesce(F.col(mean) * F.col(name)["n_classed"], F.lit(0.0))
+    score = F.struct(F.col(name)["n_words"].alias("n_words"), (F.col(name)["log_likelihood"] + within).alias("log_likelihood"))
+    return scored.join(shares, keys, "left").select(*docs.columns, score.alias(name))
