@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from daybook.llm.arrow_text import with_results
 
 PIECE = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
-LABEL = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+LABEL = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 #: Elements whose content is not markup.
 RAW = ("script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp")
@@ -33,12 +33,19 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that stay inside their block of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold article text.
-ASIDE = frozenset("nav footer aside form button select option menu dialog svg canvas object audio video head figcaption".split())
-#: Words in class, id and role that mark such parts.
+ASIDE = frozenset("nav footer aside form button select option menu dialog svg canvas object audio video head".split())
+#: Names in class, id and role that mark such parts. Only whole names count: `with-sidebar` is no sidebar.
 ASIDE_LABELS = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
     disqus footer header menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies reply
-    respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+    respond share sharing sidebar social sponsor sponsored subscribe toolbar widget
+    cookie-banner cookie-notice main-menu main-nav page-footer site-footer site-header""".split())
+#: Such parts often hold articles of their own, and never the page's. Names that end so count as well, as in `user-comments`.
+REMARKS = frozenset("comment comments disqus related replies reply respond".split())
+#: Beginnings of names that tell of a part elsewhere.
+STATES = frozenset("has hide is no non show with without".split())
 SECTIONING = frozenset("article main".split())
+#: Labels of these say nothing about their content.
+UNLABELLED = SECTIONING | {"html", "body"}
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 #: Score that a path needs, as a share of the leading path's.
@@ -60,23 +67,47 @@ class _Open(NamedTuple):
     path: str
     aside: bool
     article: bool
+    #: Positions of the elements around, and this one, that are left out for their labels; None if they cannot hold the article.
+    marked: tuple[int, ...] | None
 
 
-def _labels(attributes: str) -> list[str]:
-    """Words of an element's class, id and role."""
+def _labels(attributes: str) -> list[list[str]]:
+    """The names in an element's class, id and role, each as a list of its words."""
     if "=" not in attributes:
         return []
-    labels = " ".join(a or b or c for a, b, c in LABEL.findall(attributes))
-    return re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", labels).lower())
+    names = []
+    for kind, a, b, c in LABEL.findall(attributes):
+        value = re.sub(r"([a-z])([A-Z])", r"\1-\2", a or b or c).lower()
+        names += [value] if kind.lower() == "aria-label" else value.split()
+    return [words for n in names if (words := re.findall(r"[a-z]+", n))]
 
 
-def _is_aside(name: str, labels: list[str], inside_article: bool) -> bool:
-    return name in ASIDE or name == "header" and not inside_article or not ASIDE_LABELS.isdisjoint(labels)
+def _is_remark(label: list[str]) -> bool:
+    return label[-1] in REMARKS and label[0] not in STATES
 
 
-def text_blocks(page: str) -> Iterator[Block]:
-    """Blocks of text outside of menus and the like, in page order. Unclosed tags are tolerated."""
-    stack = [_Open("", "", False, False)]
+def _is_marked(name: str, labels: list[list[str]], inside_article: bool) -> bool:
+    """Whether an element's labels say that it holds no article text."""
+    if name in UNLABELLED:
+        return False
+    return any(_is_remark(n) or "-".join(n) in ASIDE_LABELS and not (inside_article and n == ["header"]) for n in labels)
+
+
+def _is_aside(name: str, inside_article: bool) -> bool:
+    return name in ASIDE or name == "header" and not inside_article
+
+
+def _marks_inline(name: str, attributes: str, inside_article: bool) -> bool:
+    return _is_aside(name, inside_article) or _is_marked(name, _labels(attributes), inside_article)
+
+
+def text_blocks(page: str, around: set[int], trusted: Set[int] = frozenset()) -> Iterator[Block]:
+    """Blocks of text outside of menus and the like, in page order. Unclosed tags are tolerated.
+
+    Positions of elements that are left out for their labels, but have an article inside, are added to
+    `around`. The labels of elements at the positions `trusted` are ignored.
+    """
+    stack = [_Open("", "", False, False, ())]
     parts: list[str] = []
     at = 0
 
@@ -104,7 +135,7 @@ def text_blocks(page: str) -> Iterator[Block]:
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
-            elif not piece[1] and name not in VOID and _is_aside(name, _labels(piece[3]), stack[-1].article):
+            elif not piece[1] and name not in VOID and _marks_inline(name, piece[3], stack[-1].article):
                 # An inline notice is cut out up to its own end.
                 end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
                 at = end.end() if end else at
@@ -121,10 +152,32 @@ def text_blocks(page: str) -> Iterator[Block]:
             top = stack[-1]
             article = top.article or name in SECTIONING
             labels = _labels(piece[3])
-            stack.append(_Open(name, "/".join([top.path, ".".join([name, *labels])]), top.aside or _is_aside(name, labels, top.article), article))
+            aside, marked = _is_aside(name, top.article), top.marked
+            if marked is not None:
+                if aside:
+                    marked = None
+                elif piece.start() not in trusted and _is_marked(name, labels, top.article):
+                    aside = True
+                    marked = None if top.article or any(map(_is_remark, labels)) else (*marked, piece.start())
+                elif name in SECTIONING:
+                    around.update(marked)
+            path = "/".join([top.path, ".".join([name, *(w for n in labels for w in n)])])
+            stack.append(_Open(name, path, top.aside or aside, article, marked))
     yield from block()
 
 
+def page_blocks(page: str) -> list[Block]:
+    """The page's text blocks; an element around the article is kept whatever its labels are."""
+    around: set[int] = set()
+    blocks = list(text_blocks(page, around))
+    if around and not any(b.in_article for b in blocks):
+        whole = list(text_blocks(page, set(), around))
+        # Short teasers beside a longer text are not the article.
+        if sum(len(b.text) for b in whole if b.in_article) > sum(len(b.text) for b in blocks):
+            return whole
+    return blocks
+
+
 def content_paths(blocks: list[Block]) -> set[str]:
     """Paths of the blocks that hold the main text."""
     paths = sorted({b.path for b in blocks})
@@ -146,7 +199,7 @@ def content_paths(blocks: list[Block]) -> set[str]:
 
 def main_text(page: str | None) -> str:
     """The blocks of content, joined by line ends; empty if there are none."""
-    blocks = list(text_blocks(page or ""))
+    blocks = page_blocks(page or "")
     paths = content_paths(blocks) if blocks else set()
     return "\n".join(b.text for b in blocks if b.path in paths)
 

@@ -20,6 +20,9 @@ MORE = "A second crew came from the next town, with pumps, sand and a boat. They
     (f"<article><p>A &amp; B &eacute;  \n x {LONG}</p><script>var t='</p>';</script><aside><p>{MORE}</p></aside>"
      f"<form><p>{MORE}</p></form><!-- {MORE} --></article>", f"A & B é x {LONG}"),
     (f"<article><p>{LONG}</p></article><p>{MORE}</p>", LONG),
+    (f"<body class='no-sidebar menu'><div class='with-sidebar'><p>{LONG}</p></div><div class=sidebar><p>{MORE}</p></div>", LONG),
+    (f"<div class=widget><article><p>{LONG}</p><div class=ad><p>{MORE}</p></div></article></div><p>Bye.</p>", LONG),
+    (f"<div><p>{LONG}</p></div><div class=comments><article><p>{MORE} {MORE}</p></article></div>", LONG),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
