@@ -6,7 +6,8 @@ label hold no article text, such as menus, notices, forms or reader comments, ar
 the amounts of text and of punctuation per block are taken: long sentences mark content, short labels mark
 menus. Both ratios are smoothed over neighbouring blocks and multiplied. The path with the most weight is
 the article's; paths whose score comes near to it are content as well, and so is what stands in the same
-section, such as headings and short paragraphs.
+section, such as headings and short paragraphs. An element declared to be the article is kept whole. Without
+one, headings and lists between content, or directly before it, are kept too.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ STATES = frozenset("has hide is no non show with without".split())
 SECTIONING = frozenset("article main".split())
 #: Labels of these say nothing about their content.
 UNLABELLED = SECTIONING | {"html", "body"}
+#: Paths of headings, and of headings and lists.
+HEADING = re.compile(r"/h[1-6](?:\.[^/]*)?\Z")
+PART = re.compile(HEADING.pattern + r"|/(?:ul|ol|dl)(?:\.[^/]*)?(?:/|\Z)")
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 #: Score that a path needs, as a share of the leading path's.
@@ -59,14 +63,15 @@ TEXT = StructType([StructField("text", StringType())])
 class Block(NamedTuple):
     path: str
     text: str
-    in_article: bool
+    #: Number of the declared article around the block, or else of the main element, below 0; 0 if there is none.
+    article: int
 
 
 class _Open(NamedTuple):
     name: str
     path: str
     aside: bool
-    article: bool
+    article: int
     #: Positions of the elements around, and this one, that are left out for their labels; None if they cannot hold the article.
     marked: tuple[int, ...] | None
 
@@ -107,7 +112,7 @@ def text_blocks(page: str, around: set[int], trusted: Set[int] = frozenset()) ->
     Positions of elements that are left out for their labels, but have an article inside, are added to
     `around`. The labels of elements at the positions `trusted` are ignored.
     """
-    stack = [_Open("", "", False, False, ())]
+    stack = [_Open("", "", False, 0, ())]
     parts: list[str] = []
     at = 0
 
@@ -135,7 +140,7 @@ def text_blocks(page: str, around: set[int], trusted: Set[int] = frozenset()) ->
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
-            elif not piece[1] and name not in VOID and _marks_inline(name, piece[3], stack[-1].article):
+            elif not piece[1] and name not in VOID and _marks_inline(name, piece[3], stack[-1].article != 0):
                 # An inline notice is cut out up to its own end.
                 end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
                 at = end.end() if end else at
@@ -150,13 +155,17 @@ def text_blocks(page: str, around: set[int], trusted: Set[int] = frozenset()) ->
             if name in ("p", "li", "dt", "dd", "tr", "td", "th") and stack[-1].name == name or stack[-1].name == "p":
                 stack.pop()
             top = stack[-1]
-            article = top.article or name in SECTIONING
+            article = top.article
+            if name == "article" and article <= 0:
+                article = at
+            elif name == "main" and not article:
+                article = -at
             labels = _labels(piece[3])
-            aside, marked = _is_aside(name, top.article), top.marked
+            aside, marked = _is_aside(name, top.article != 0), top.marked
             if marked is not None:
                 if aside:
                     marked = None
-                elif piece.start() not in trusted and _is_marked(name, labels, top.article):
+                elif piece.start() not in trusted and _is_marked(name, labels, top.article != 0):
                     aside = True
                     marked = None if top.article or any(map(_is_remark, labels)) else (*marked, piece.start())
                 elif name in SECTIONING:
@@ -170,21 +179,21 @@ def page_blocks(page: str) -> list[Block]:
     """The page's text blocks; an element around the article is kept whatever its labels are."""
     around: set[int] = set()
     blocks = list(text_blocks(page, around))
-    if around and not any(b.in_article for b in blocks):
+    if around and not any(b.article for b in blocks):
         whole = list(text_blocks(page, set(), around))
         # Short teasers beside a longer text are not the article.
-        if sum(len(b.text) for b in whole if b.in_article) > sum(len(b.text) for b in blocks):
+        if sum(len(b.text) for b in whole if b.article) > sum(len(b.text) for b in blocks):
             return whole
     return blocks
 
 
-def content_paths(blocks: list[Block]) -> set[str]:
-    """Paths of the blocks that hold the main text."""
+def content_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks that hold the main text."""
     paths = sorted({b.path for b in blocks})
     number = {p: k for k, p in enumerate(paths)}
     own = np.array([number[b.path] for b in blocks])
     count = np.bincount(own)
-    fused = np.where([b.in_article for b in blocks], DECLARED_WEIGHT, 1).astype(float)
+    fused = np.where([b.article != 0 for b in blocks], DECLARED_WEIGHT, 1).astype(float)
     for amounts in ([len(b.text) for b in blocks], [len(PUNCTUATION.findall(b.text)) for b in blocks]):
         ratio = 1 + (np.bincount(own, amounts) / count)[own]
         # A path needs text of its own, not only next to it.
@@ -194,14 +203,26 @@ def content_paths(blocks: list[Block]) -> set[str]:
     score = weight / count
     section = paths[lead].rpartition("/")[0]
     whole_page = section.rpartition("/")[2].partition(".")[0] in ("", "html", "body")
-    return {p for p in paths if score[number[p]] >= LEAST_SHARE * score[lead] or not whole_page and p.startswith(section + "/")}
+    content = {p for p in paths if score[number[p]] >= LEAST_SHARE * score[lead] or not whole_page and p.startswith(section + "/")}
+    declared = {b.article for b in blocks if b.path == paths[lead]} - {0}
+    kept = [b.path in content or b.article in declared for b in blocks]
+    # Runs of headings and lists before content; a list that nothing of the text precedes may be a menu.
+    start = 0
+    for end in np.flatnonzero(kept).tolist():
+        run = range(start, end)
+        parts = [PART.search(blocks[k].path) if blocks[k].article or not declared else None for k in run]
+        first = max((k + 1 for k, part in zip(run, parts, strict=True) if not part), default=start)
+        if first > start or not start:
+            first = next((k for k in range(first, end) if HEADING.search(blocks[k].path)), end)
+        kept[first:end] = [True] * (end - first)
+        start = end + 1
+    return [b for b, keep in zip(blocks, kept, strict=True) if keep]
 
 
 def main_text(page: str | None) -> str:
     """The blocks of content, joined by line ends; empty if there are none."""
     blocks = page_blocks(page or "")
-    paths = content_paths(blocks) if blocks else set()
-    return "\n".join(b.text for b in blocks if b.path in paths)
+    return "\n".join(b.text for b in content_blocks(blocks)) if blocks else ""
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", name: str = "main") -> DataFrame:

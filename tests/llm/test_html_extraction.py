@@ -23,6 +23,13 @@ MORE = "A second crew came from the next town, with pumps, sand and a boat. They
     (f"<body class='no-sidebar menu'><div class='with-sidebar'><p>{LONG}</p></div><div class=sidebar><p>{MORE}</p></div>", LONG),
     (f"<div class=widget><article><p>{LONG}</p><div class=ad><p>{MORE}</p></div></article></div><p>Bye.</p>", LONG),
     (f"<div><p>{LONG}</p></div><div class=comments><article><p>{MORE} {MORE}</p></article></div>", LONG),
+    (f"<article><header class='entry-header'><h1>Flood</h1><p>{LONG}</p></header><figure><figcaption>{MORE}</figcaption></figure></article>",
+     f"Flood\n{LONG}\n{MORE}"),
+    (f"<article><h1>Flood</h1><div class=text><p>{LONG}</p></div><ul><li>Boats</ul></article><ul><li>Home</ul>", f"Flood\n{LONG}\nBoats"),
+    (f"<body><article><h1>Flood</h1><p>{LONG}</p><ul><li>Boats<li>Sand</ul></article>", f"Flood\n{LONG}\nBoats\nSand"),
+    (f"<body><ul><li>Home</ul><h1>Flood</h1><p>{LONG}</p><h2>Help</h2><ul><li>Boats</ul><p>{MORE}</p><ul><li>Contact</ul>",
+     f"Flood\n{LONG}\nHelp\nBoats\n{MORE}"),
+    (f"<main><h1>Flood</h1><article><p>{LONG}</p></article></main>", f"Flood\n{LONG}"),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
