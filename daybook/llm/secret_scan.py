@@ -5,7 +5,7 @@ hexadecimal run. Encoded candidates are reported only if they decode to somethin
 secret:
 
 - `token`: a signed token, whose first part decodes to a JSON header that names its algorithm;
-- `key`: Base64, also over several lines, of a DER structure whose nested lengths fill it exactly and that
+- `key`: Base64 or hexadecimal text of either case, also over several lines, of a DER structure whose nested lengths fill it exactly and that
   begins like a private key, or of an OpenSSH private key or a length-prefixed SSH key blob;
 - `encoded`: Base64 or hexadecimal text that decodes to a plain credential.
 """
@@ -16,6 +16,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,7 +29,18 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-BLOCK = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{16,}(?:\r?\n(?=[A-Za-z0-9+/]))?)+={0,2}")
+
+
+def _wrapped(sign: str, padding: str = "", alone: str = "(?!)") -> re.Pattern[str]:
+    """Lines of at least 16 signs; then maybe a shorter last one, which has no other words behind it.
+
+    A last line may also be padding `alone`.
+    """
+    line = sign + "{16,}"
+    return re.compile(rf"(?<!{sign})({line}(?:\r?\n{line})*{padding})((?<!=)\r?\n(?:{sign}{{1,15}}{padding}|{alone})(?!{sign}|[\x20\t]+\S))?")
+
+
+BASE64_BLOCK, HEX_BLOCK = _wrapped("[A-Za-z0-9+/]", "={0,2}", "={1,2}"), _wrapped("[0-9A-Fa-f]")
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "token", "key", "encoded")
 LEAST_ASSIGNED = 12
@@ -110,23 +122,39 @@ def _is_credential(data: bytes) -> bool:
     return text.isprintable() and bool(plain_spans(text))
 
 
+def _from_base64(candidate: str) -> bytes:
+    body = candidate.rstrip("=")
+    try:
+        return base64.b64decode(body + "=" * (-len(body) % 4))
+    except (ValueError, binascii.Error):
+        return b""
+
+
+def _from_hex(candidate: str) -> bytes:
+    return bytes.fromhex(candidate) if len(candidate) % 2 == 0 else b""
+
+
+def _block_spans(text: str, m: re.Match[str], decode: Callable[[str], bytes]) -> list[Span]:
+    """What a block of lines encodes as a whole, with or without its short last line, or else line by line."""
+    def kind(start: int, end: int) -> str | None:
+        data = decode(text[start:end].translate({10: None, 13: None}))
+        return "key" if is_private_key(data) else "encoded" if _is_credential(data) else None
+
+    for end in dict.fromkeys((m.end(), m.end(1))):
+        if whole := kind(m.start(), end):
+            return [Span(whole, m.start(), end)]
+    if "\n" not in m[1]:
+        return []
+    lines = [(m.start() + k.start(), m.start() + k.end()) for k in re.finditer(r"[^\r\n]+", m[1])]
+    return [Span(found, *line) for line in lines if (found := kind(*line))]
+
+
 def structured_spans(text: str) -> list[Span]:
     """Encoded credentials, confirmed by what they decode to."""
     found = [Span("token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
-    for m in BLOCK.finditer(text):
-        candidate = m[0].translate({10: None, 13: None})
-        body = candidate.rstrip("=")
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except (ValueError, binascii.Error):
-            data = b""
-        if is_private_key(data):
-            found.append(Span("key", *m.span()))
-        elif _is_credential(data):
-            found.append(Span("encoded", *m.span()))
-    for m in HEX.finditer(text):
-        if len(m[0]) % 2 == 0 and _is_credential(bytes.fromhex(m[0])):
-            found.append(Span("encoded", *m.span()))
+    for pattern, decode in ((BASE64_BLOCK, _from_base64), (HEX_BLOCK, _from_hex)):
+        for m in pattern.finditer(text):
+            found += _block_spans(text, m, decode)
     return found
 
 
