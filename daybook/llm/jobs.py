@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import byte_bpe, decontamination, html_extraction, masked_lm, quality, secret_scan, shingle_join, topk_search, url_rules
+from daybook.llm import byte_bpe, decontamination, html_extraction, masked_lm, quality, secret_scan, shingle_join, token_alignment, topk_search, url_rules
 
 DOMAIN_RULES = (
     url_rules.DomainRule("block", "net"),
@@ -81,3 +81,11 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every document is fit for training."""
     judged = quality.judge_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), name="judged")
     return judged.select("doc_id", "judged.*")
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fall into common groups in every document, and how usual their links are."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_texts(docs, *token_alignment.tokenizer_paths(), name="found")
+    groups = F.when(F.col("found.groups") == "", "").otherwise(F.sha2("found.groups", 256)).alias("groups_sha256")
+    return token_alignment.rate_links(aligned.select("doc_id", "found.n_a", "found.n_b", "found.n_groups", "found.n_links", groups, "found.links"))
