@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import byte_bpe, decontamination, html_extraction, masked_lm, quality, secret_scan, shingle_join, token_alignment, topk_search, url_rules
+from daybook.llm import byte_bpe, decontamination, html_extraction, lexical_search, masked_lm, quality, quality_rules, secret_scan, shingle_join, token_alignment, topk_search, url_rules
 
 DOMAIN_RULES = (
     url_rules.DomainRule("block", "net"),
@@ -89,3 +89,16 @@ def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = token_alignment.align_texts(docs, *token_alignment.tokenizer_paths(), name="found")
     groups = F.when(F.col("found.groups") == "", "").otherwise(F.sha2("found.groups", 256)).alias("groups_sha256")
     return token_alignment.rate_links(aligned.select("doc_id", "found.n_a", "found.n_b", "found.n_groups", "found.n_links", groups, "found.links"))
+
+
+def lexical_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.top_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, and the statistics behind the verdicts."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    judged = quality_rules.judge_by_rules(docs, _table(spark, data_dir, "labels"), name="found")
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return judged.select("doc_id", *(f"found.{n}" for n in names))
