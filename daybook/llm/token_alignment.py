@@ -8,6 +8,7 @@ Links are then counted over the whole corpus, so that each token's usual counter
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 from typing import NamedTuple
@@ -16,11 +17,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from daybook.llm import byte_bpe
 from daybook.llm.arrow_text import free_name, with_results
 from daybook.llm.staging import staged
 
@@ -28,6 +31,8 @@ from daybook.llm.staging import staged
 FREQUENT_LINKS = 1 << 18
 #: A group with more links than this is linked by distinct ids first.
 LARGE_GROUP = 4096
+#: Ids of the first side are below this.
+SPAN = 1 << 20
 
 LINK = StructType([StructField("a", IntegerType()), StructField("b", IntegerType()), StructField("times", LongType())])
 ALIGNED = StructType([
@@ -69,21 +74,33 @@ def _side(encode, tokens: list[bytes]) -> Side:
 
 @lru_cache(maxsize=1)
 def byte_level_side(definition: bytes) -> Side:
-    """A byte-level tokenizer whose entries spell each byte as one printable character."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    tokenizer = tokenizers.Tokenizer.from_buffer(definition)
-    tokenizer.encode_special_tokens = True
+    """A byte-level tokenizer whose entries spell each byte as one printable character.
+
+    Its merges must be in the order of the ids they give, so that ids serve as merge ranks.
+    """
+    model = json.loads(definition)["model"]
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     spelled = {chr(b): b for b in printable}
     spelled |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in set(printable))}
-    entries = [""] * tokenizer.get_vocab_size()
-    for entry, number in tokenizer.get_vocab().items():
-        entries[number] = entry
-
-    def encode(text: str) -> list[int]:
-        return tokenizer.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
-
-    return _side(encode, [bytes(map(spelled.__getitem__, e)) for e in entries])
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the merges of a byte-level tokenizer must be in the order of their ids")
+    ranks = {bytes(map(spelled.__getitem__, entry)): number for entry, number in model["vocab"].items() if set(entry) <= spelled.keys()}
+    special = {ranks.pop(t["content"].encode(), None) for t in json.loads(definition)["added_tokens"]}
+    tokenizer = tiktoken.Encoding("byte-level", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokens = [b""] * (max(*ranks.values(), *(k for k in special if k is not None)) + 1)
+    for token, number in ranks.items():
+        tokens[number] = token
+
+    def encode(text: str) -> np.ndarray | list[int]:
+        try:
+            return tokenizer.encode_to_numpy(" " + text, disallowed_special=())
+        except ValueError:  # a run of about a million spaces is too long for its pattern
+            slower = tokenizers.Tokenizer.from_buffer(definition)
+            slower.encode_special_tokens = True
+            return slower.encode(" " + text, add_special_tokens=False).ids
+
+    return _side(encode, tokens)
 
 
 @lru_cache(maxsize=1)
@@ -102,7 +119,7 @@ def _joined(side: Side, ids: np.ndarray) -> np.ndarray:
 
 def tokenize(texts: list[str | None], sides: tuple[Side, Side]) -> tuple[Tokens, Tokens]:
     """Tokens of both sides. A text has none on either side unless both spell out exactly a space and the text."""
-    ids = [[np.fromiter(side.encode(t), np.int32) if t else np.empty(0, np.int32) for t in texts] for side in sides]
+    ids = [[np.array(side.encode(t), np.int32) if t else np.empty(0, np.int32) for t in texts] for side in sides]
     for k, text in enumerate(texts):
         if text:
             wanted = np.frombuffer(b" " + text.encode(), np.uint8)
@@ -128,8 +145,10 @@ def overlaps(a: Tokens, b: Tokens) -> pd.DataFrame:
 def group_ends(a: Tokens, b: Tokens) -> np.ndarray:
     """Byte positions at which overlapping tokens of both sides end together."""
     pairs = overlaps(a, b)
-    ends = a.ends[pairs["a"].to_numpy()]
-    return np.unique(ends[ends == b.ends[pairs["b"].to_numpy()]])
+    token = pairs["a"].to_numpy()
+    together = np.zeros(len(a.ids), bool)
+    together[token[a.ends[token] == b.ends[pairs["b"].to_numpy()]]] = True
+    return a.ends[together]
 
 
 def _links(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,6 +170,12 @@ def _links(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, bas
     return np.concatenate(pairs), np.concatenate(groups), np.concatenate(times)
 
 
+@lru_cache(maxsize=4)
+def _spelled_ids(size: int) -> pa.Array:
+    """The first ids in decimal, each followed by a comma, by a bar and by a semicolon."""
+    return pa.array([f"{k // 3}{',|;'[k % 3]}" for k in range(size)], pa.large_string())
+
+
 def _spelled_groups(a: Tokens, b: Tokens, group_a: np.ndarray, group_b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> pa.Array:
     """Each text's groups in order: a1,a2|b1;a3|b2,b3."""
     place_a = np.arange(len(a.ids)) + (np.cumsum(in_b) - in_b)[group_a]
@@ -159,8 +184,7 @@ def _spelled_groups(a: Tokens, b: Tokens, group_a: np.ndarray, group_b: np.ndarr
     for place, tokens, group, last in ((place_a, a, group_a, 1), (place_b, b, group_b, 2)):
         closes = np.append(group[1:] != group[:-1], True)[: len(group)]
         order[place] = tokens.ids.astype(np.int64) * 3 + np.where(closes, last, 0)
-    used, at = np.unique(order, return_inverse=True)
-    spelled = pa.array([f"{u // 3}{',|;'[u % 3]}" for u in used.tolist()], pa.large_string()).take(pa.array(at))
+    spelled = _spelled_ids(1 << int(order.max(initial=0)).bit_length()).take(pa.array(order))
     offsets = np.frombuffer(spelled.buffers()[1], np.int64)[(a.first + b.first)] if len(order) else np.zeros(len(a.first), np.int64)
     data = spelled.buffers()[2].to_pybytes() if len(order) else b""
     return pa.array([data[s : max(s, e - 1)].decode() for s, e in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)])
@@ -174,13 +198,14 @@ def align(a: Tokens, b: Tokens, base: int) -> list[pa.Array]:
     first_group = np.searchsorted(cuts, np.concatenate([[0], a.ends])[a.first], "right")
     links, group, times = _links(a.ids, b.ids, in_a, in_b, base)
     text = np.searchsorted(first_group, group, "right") - 1
-    order = np.lexsort((links, text))
-    links, text, times = links[order], text[order], times[order]
-    fresh = np.flatnonzero(np.append(True, (links[1:] != links[:-1]) | (text[1:] != text[:-1]))[: len(links)])
-    sums = np.add.reduceat(times, fresh) if len(fresh) else times
-    struct = pa.StructArray.from_arrays([pa.array((links[fresh] // base).astype(np.int32)), pa.array((links[fresh] % base).astype(np.int32)), pa.array(sums)],
-                                        LINK.fieldNames())
-    per_text = np.searchsorted(text[fresh], np.arange(len(a.first)))
+    own = text * (SPAN * base) + links
+    order = np.argsort(own)
+    own = own[order]
+    fresh = np.flatnonzero(np.append(True, own[1:] != own[:-1])[: len(own)])
+    sums = np.add.reduceat(times[order], fresh) if len(fresh) else times
+    links = own[fresh] % (SPAN * base)
+    struct = pa.StructArray.from_arrays([pa.array((links // base).astype(np.int32)), pa.array((links % base).astype(np.int32)), pa.array(sums)], LINK.fieldNames())
+    per_text = np.searchsorted(own[fresh], np.arange(len(a.first)) * (SPAN * base))
     all_links = np.concatenate([[0], np.cumsum(in_a * in_b)])
     return [
         pa.array(np.diff(a.first)),
