@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from daybook.llm import byte_bpe
-from daybook.llm.arrow_text import free_name, with_results
+from daybook.llm.arrow_text import free_name, slices, with_results
 from daybook.llm.staging import staged
 
 #: Links held by more than one document in so many (of all links) are broadcast, so there are fewer than that.
 FREQUENT_LINKS = 1 << 18
 #: A group with more links than this is linked by distinct ids first.
 LARGE_GROUP = 4096
+#: Text that is aligned at once; a longer text stands alone. Tokens take many times the memory of their text.
+ALIGNED_BYTES = 1 << 19
 #: Ids of the first side are below this.
 SPAN = 1 << 20
 
@@ -238,7 +240,9 @@ def align_texts(docs: DataFrame, a_path: str, b_path: str, text: str = "text", n
     def compute(texts: pa.Array) -> list[pa.Array]:
         a_file, b_file = shared.value
         sides = byte_level_side(a_file), piece_side(b_file)
-        return align(*tokenize(texts.to_pylist(), sides), len(sides[1].sizes))
+        parts = [align(*tokenize(piece.column(0).to_pylist(), sides), len(sides[1].sizes))
+                 for piece in slices([pa.RecordBatch.from_arrays([texts], ["text"])], 0, ALIGNED_BYTES)]
+        return [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
 
     return with_results(docs, text, ALIGNED, name, compute)
 
