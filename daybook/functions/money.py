@@ -23,9 +23,20 @@ def round_money(decimal_total) -> Column:
     return F.round(decimal_total, 2).cast("double")
 
 
+def infinite_amount(amount) -> Column:
+    """The amount if it is infinite, which no exact value can be; else NULL."""
+    a = F.col(amount) if isinstance(amount, str) else amount
+    return F.when(F.abs(a) == float("inf"), a)
+
+
+def whole_total(decimal_total, infinite_total) -> Column:
+    """The rounded total of exact amounts, or the infinity that infinite ones add up to; NULL if these have both signs."""
+    return F.when(infinite_total.isNull(), round_money(decimal_total)).when(~F.isnan(infinite_total), infinite_total)
+
+
 def money_total(amount) -> Column:
     """Aggregate: exact sum of non-NULL amounts rounded to cents; NULL if none."""
-    return round_money(F.sum(exact_amount(amount)))
+    return whole_total(F.sum(exact_amount(amount)), F.sum(infinite_amount(amount)))
 
 
 # Scale at which unrounded totals are summed: exact for amounts with up to ten decimals.

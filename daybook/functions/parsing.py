@@ -9,15 +9,17 @@ and dates of instants are taken from epoch microseconds.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A business date is exactly yyyy-MM-dd, optionally padded with white space.
-BUSINESS_DATE_TEXT = r"^\s*(\d{4}-\d{2}-\d{2})\s*$"
+# ASCII spaces and control characters around a date or time do not count. Anything else does, such as a no-break space.
+PADDING = r"[\x00-\x20\x7F]*"
+
+# A business date is exactly yyyy-MM-dd.
+BUSINESS_DATE_TEXT = rf"^{PADDING}(\d{{4}}-\d{{2}}-\d{{2}}){PADDING}\z"
 
 # An arrival time is yyyy-MM-dd, a space or 'T', HH:mm:ss with hour 00-23,
-# an optional fraction of 1 to 6 digits, and an optional 'Z' or +hh:mm / -hh:mm,
-# optionally padded with spaces.
+# an optional fraction of 1 to 6 digits, and an optional 'Z' or +hh:mm / -hh:mm.
 INGESTED_AT_TEXT = (
-    r"^ *(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
-    r"(Z|[+-]\d{2}:\d{2})? *\z"
+    rf"^{PADDING}" r"(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
+    r"(Z|[+-]\d{2}:\d{2})?" rf"{PADDING}\z"
 )
 
 MICROS_PER_DAY = 86_400_000_000

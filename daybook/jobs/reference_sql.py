@@ -9,9 +9,9 @@ job. Timestamps are returned as UTC wall times without a zone.
 TYPED_EVENTS_CTE = r"""
 typed_text AS (
   SELECT *,
-    regexp_extract(business_date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1) AS bd_text,
-    regexp_extract(ingested_at, '^ *(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})? *$', 1) AS ts_wall,
-    regexp_extract(ingested_at, '^ *(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})? *$', 2) AS ts_zone
+    regexp_extract(business_date, '^[\x00-\x20\x7F]*(\d{4}-\d{2}-\d{2})[\x00-\x20\x7F]*$', 1) AS bd_text,
+    regexp_extract(ingested_at, '^[\x00-\x20\x7F]*(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?[\x00-\x20\x7F]*$', 1) AS ts_wall,
+    regexp_extract(ingested_at, '^[\x00-\x20\x7F]*(\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?[\x00-\x20\x7F]*$', 2) AS ts_zone
   FROM order_events
 ),
 raw_typed AS (
@@ -642,3 +642,73 @@ WITHDRAW_LANDING_FILES_SQL = _with(
     "SELECT * FROM published_daily_mart WHERE business_date NOT IN (SELECT business_date FROM affected)"
     " UNION ALL SELECT * FROM full_mart WHERE business_date IN (SELECT business_date FROM affected)"
 )
+
+VALID_EVENTS = _with(TYPED_EVENTS_CTE, VALID_CTE, DEDUP_CTE.format(source="valid"))
+
+FIRST_EVENTS_CTE = (
+    ", placed AS (SELECT order_id, customer_id, amount, ingested_at AS placed_at, event_id FROM dedup"
+    " QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at, event_id) = 1)"
+)
+
+PREVIOUS_ORDERS_SQL = VALID_EVENTS + FIRST_EVENTS_CTE + (
+    ", linked AS (SELECT order_id, customer_id, placed_at,"
+    " CASE WHEN customer_id IS NOT NULL THEN lag(order_id) OVER w END AS previous_order_id,"
+    " CASE WHEN customer_id IS NOT NULL THEN lag(placed_at) OVER w END AS previous_placed_at"
+    " FROM placed WINDOW w AS (PARTITION BY customer_id ORDER BY placed_at, event_id))"
+    " SELECT l.*, e.status AS previous_status, e.amount AS previous_amount FROM linked l"
+    " LEFT JOIN dedup e ON e.order_id = l.previous_order_id AND e.ingested_at <= l.placed_at"
+    " QUALIFY row_number() OVER (PARTITION BY l.order_id ORDER BY e.ingested_at DESC, e.event_id DESC) = 1"
+)
+
+DOUBLE_SUBMISSIONS_SQL = VALID_EVENTS + FIRST_EVENTS_CTE + (
+    ", gaps AS (SELECT *, coalesce(placed_at - lag(placed_at) OVER w > INTERVAL 60 MINUTE, true) AS opens FROM placed"
+    " WHERE customer_id IS NOT NULL WINDOW w AS (PARTITION BY customer_id, amount ORDER BY placed_at, event_id)),"
+    " numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY customer_id, amount ORDER BY placed_at, event_id) AS nth FROM gaps)"
+    " SELECT order_id, customer_id, amount, placed_at AS submitted_at,"
+    " first_value(order_id) OVER (PARTITION BY customer_id, amount, nth ORDER BY placed_at, event_id) AS first_order_id,"
+    " count(*) OVER (PARTITION BY customer_id, amount, nth) AS group_orders FROM numbered QUALIFY group_orders > 1"
+)
+
+# Every choice of states of every course, each path once per order.
+COMMON_STATUS_PATHS_SQL = VALID_EVENTS + (
+    ", named AS (SELECT order_id, ingested_at, event_id,"
+    " lower(regexp_replace(status, '^[\\s\\p{Z}\\x{85}]+|[\\s\\p{Z}\\x{85}]+$', '', 'g')) AS status FROM dedup),"
+    " turns AS (SELECT * FROM named QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY order_id ORDER BY ingested_at, event_id)),"
+    " courses AS (SELECT order_id, list(status ORDER BY ingested_at, event_id) AS course FROM turns GROUP BY order_id),"
+    " paths AS (SELECT DISTINCT order_id, list_filter(course, lambda s, i: (choice >> (i - 1)::INT) & 1 = 1) AS path"
+    " FROM courses, unnest(generate_series(1, (1 << len(course)) - 1)) AS c(choice))"
+    " SELECT path, count(*) AS orders FROM paths GROUP BY path HAVING count(*) >= 0.01 * (SELECT count(*) FROM courses)"
+)
+
+SUSPECT_AMOUNTS_SQL = VALID_EVENTS + "," + LATEST_CTE + (
+    ", usual AS (SELECT business_date, median(amount) AS usual_amount FROM latest GROUP BY business_date)"
+    " SELECT order_id, business_date, event_id, status, amount, usual_amount FROM latest JOIN usual USING (business_date)"
+    " WHERE amount > 100 * usual_amount"
+)
+
+ORDER_LEVEL_CHANGES_SQL = "WITH totals AS (" + DAILY_ORDER_TOTALS_SQL + ")" + (
+    ", days AS (SELECT unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY))::DATE AS day FROM totals),"
+    " filled AS (SELECT day, coalesce(orders, 0)::DOUBLE AS orders, coalesce(customers, 0)::DOUBLE AS customers,"
+    " coalesce(total_amount, 0) AS total_amount FROM days LEFT JOIN totals ON day = business_date),"
+    " long AS (UNPIVOT filled ON orders, customers, total_amount INTO NAME metric VALUE value),"
+    " judged AS (SELECT a.metric, a.day, a.value, median(b.value) AS usual, count(b.value) AS weeks FROM long a"
+    " LEFT JOIN long b ON b.metric = a.metric AND b.day IN (a.day - 7, a.day - 14, a.day - 21, a.day - 28) GROUP BY ALL),"
+    " level AS (SELECT *, CASE WHEN weeks < 4 THEN 'none' WHEN value > 1.25 * usual THEN 'up' WHEN value < 0.75 * usual THEN 'down' ELSE 'none' END AS direction FROM judged)"
+    " SELECT l.metric, l.day AS business_date, l.direction, l.value, l.usual FROM level l"
+    " JOIN level n1 ON n1.metric = l.metric AND n1.day = l.day + 1 AND n1.direction = l.direction"
+    " JOIN level n2 ON n2.metric = l.metric AND n2.day = l.day + 2 AND n2.direction = l.direction"
+    " LEFT JOIN level b ON b.metric = l.metric AND b.day = l.day - 1"
+    " WHERE l.direction <> 'none' AND b.direction IS DISTINCT FROM l.direction"
+)
+
+# The exact answers, and the range of amounts that is close enough: 2% of their number, or one place, to either side.
+ROLLING_KPIS_SQL = VALID_EVENTS + "," + LATEST_CTE + (
+    ", spans AS (SELECT unnest([1, 7, 28]) AS days), dates AS (SELECT DISTINCT business_date FROM latest),"
+    " either AS (SELECT business_date, status, customer_id, amount FROM latest UNION ALL SELECT business_date, NULL, customer_id, amount FROM latest),"
+    " ranges AS (SELECT d.business_date, s.days, e.status, count(DISTINCT customer_id) AS customers, list(amount ORDER BY amount) AS amounts"
+    " FROM dates d, spans s, either e WHERE e.business_date BETWEEN d.business_date - (s.days - 1)::INT AND d.business_date GROUP BY ALL),"
+    " slack AS (SELECT *, len(amounts) AS n, greatest(1, 0.02 * len(amounts)) AS off FROM ranges)"
+    " SELECT business_date, days, status, customers,"
+    " amounts[greatest(1, floor(0.5 * n - off))::INT] AS median_from, amounts[least(n, ceil(0.5 * n + off) + 1)::INT] AS median_to,"
+    " amounts[greatest(1, floor(0.95 * n - off))::INT] AS p95_from, amounts[least(n, ceil(0.95 * n + off) + 1)::INT] AS p95_to FROM slack"
+)

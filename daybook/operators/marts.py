@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.money import exact_amount, money_total, round_money
+from daybook.functions.money import exact_amount, infinite_amount, money_total, whole_total
 from daybook.functions.parsing import normalized_status
 
 MART_KEY = ("business_date", "status")
@@ -38,11 +38,12 @@ def daily_mart(detail: DataFrame, unique_order_days: bool = True, by: Sequence[s
     per_customer = detail.groupBy(*key, "customer_id").agg(
         F.count("order_id").alias("_orders"),
         F.sum(exact_amount("amount")).alias("_amount"),
+        F.sum(infinite_amount("amount")).alias("_infinite"),
     )
     return per_customer.groupBy(*key).agg(
         F.sum("_orders").cast("long").alias("orders_count"),
         F.count("customer_id").alias("customers_count"),
-        round_money(F.sum("_amount")).alias("total_amount"),
+        whole_total(F.sum("_amount"), F.sum("_infinite")).alias("total_amount"),
     )
 
 
@@ -55,11 +56,12 @@ def daily_totals(detail: DataFrame) -> DataFrame:
     per_customer = detail.groupBy("business_date", "customer_id").agg(
         F.count("order_id").alias("_orders"),
         F.sum(exact_amount("amount")).alias("_amount"),
+        F.sum(infinite_amount("amount")).alias("_infinite"),
     )
     return per_customer.groupBy("business_date").agg(
         F.sum("_orders").cast("long").alias("orders"),
         F.count("customer_id").alias("customers"),
-        round_money(F.sum("_amount")).alias("total_amount"),
+        whole_total(F.sum("_amount"), F.sum("_infinite")).alias("total_amount"),
     )
 
 

@@ -62,12 +62,10 @@ def on_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def recompute_detail(typed: DataFrame, dates: DataFrame) -> DataFrame:
-    """The full-history detail restricted to `dates`, computed from the copies that matter.
+    """The full-history detail restricted to `dates`.
 
-    Every event with a copy on one of the dates is deduplicated over all of
-    its copies; the winners that land on the dates are reduced to the latest
-    state per order and day.
+    Every event is deduplicated over all of its copies, as a newer copy may have moved it to or from one of the
+    dates; the winners that land on the dates are reduced to the latest state per order and day. The events are shuffled once, by
+    event id, and each task sends at most one copy per event.
     """
-    events_on_dates = on_dates(typed, dates)
-    winners = dedup_events(copies_of(typed, events_on_dates))
-    return latest_order_state(on_dates(winners, dates))
+    return latest_order_state(on_dates(dedup_events(typed), dates))

@@ -39,12 +39,13 @@ class CleanEvents:
         run_until_caught_up(stream_source(self.spark, landing, files_per_batch), self._take, self.progress)
 
     def _take(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.ensure()  # a stopped withdrawal would otherwise delete what this batch adds
         checked, batch = with_quarantine_reason(rows), F.lit(batch_id).cast("long")
         self.table.replace_partitions(valid_events(checked).withColumn("batch", batch))
         quarantined_events(checked).withColumn("batch", batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.quarantine_path)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*schemas.EVENT_COLUMNS)
+        return self.table.ensure().read().select(*schemas.EVENT_COLUMNS)
 
     def read_quarantine(self) -> DataFrame:
         """Every invalid row taken so far, as delivered, with the reason."""
@@ -63,7 +64,7 @@ class CleanEvents:
         The published tables come first and the clean events last, so a stopped withdrawal can be run again.
         Returns the republished dates; none if no row matches.
         """
-        events = self.table.read()
+        events = self.table.ensure().read()
         matches = F.coalesce(F.col("source_file").startswith(prefix), F.lit(False))
         gone = events.where(matches)
         own_dates = [r[0] for r in gone.select("business_date").distinct().collect()]

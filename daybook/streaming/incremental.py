@@ -39,6 +39,8 @@ from daybook.operators.typed_feed import normalize_events, quarantined_events, v
 from daybook.sources.tables import SavedRows, path_exists, stage
 from daybook.streaming.day_table import DayTable, day_key
 
+OLDEST_FILE = "36500d"
+
 
 class IncrementalPublisher:
     """foreachBatch handler keeping the store, detail and mart current."""
@@ -122,11 +124,15 @@ class IncrementalPublisher:
 
 
 def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw feed as a stream: a folder of Parquet files, or one file, read in file order."""
+    """The raw feed as a stream: a folder of Parquet files, or one file, read in file order.
+
+    Every file is taken once, however old its file time is. By default Spark would skip files that are a week older
+    than the newest one.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schemas.RAW_EVENTS)
+    reader = spark.readStream.schema(schemas.RAW_EVENTS).option("maxFileAge", OLDEST_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.isFile(p):

@@ -1,5 +1,6 @@
 # Every row in these tests is made up for the test.
 import os
+import time
 
 import pytest
 
@@ -46,6 +47,35 @@ def test_each_landing_file_is_taken_once(spark, scratch):
     assert_split(spark, events, ROWS + ROWS[:2])
 
 
+def test_files_with_old_file_times_are_taken(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    events = CleanEvents(spark, os.path.join(scratch, "events"))
+    land(spark, landing, ROWS[:6])
+    events.take_new_files(landing)
+    before = set(os.listdir(landing))
+    land(spark, landing, ROWS[6:9])
+    for name in set(os.listdir(landing)) - before:
+        os.utime(os.path.join(landing, name), (time.time() - 40 * 86400,) * 2)
+    land(spark, landing, ROWS[9:])
+    events.take_new_files(landing)
+    assert_split(spark, events, ROWS)
+
+
+def test_files_landing_after_a_stopped_withdrawal_stay(spark, scratch, monkeypatch):
+    landing = os.path.join(scratch, "landing")
+    land(spark, landing, EDGE_ROWS)
+    events = CleanEvents(spark, os.path.join(scratch, "events"))
+    events.take_new_files(landing)
+    tables = make_tables(spark, os.path.join(scratch, "published"))
+    with monkeypatch.context() as m:
+        m.setattr(DateTable, "swap_dates", lambda self, df, dates: self.saved.save(df, {d.isoformat() for d in dates}))
+        events.withdraw_files("b", tables)
+    land(spark, landing, [(99, 99, 1, "paid", 1.0, "2024-03-08", "2024-03-20 08:00:00", "new")])
+    events.take_new_files(landing)
+    events = CleanEvents(spark, os.path.join(scratch, "events"))
+    assert_same_rows(events.read().select("event_id"), [(r[0],) for r in EDGE_ROWS if r[7] != "b" and r[4]] + [(99,)])
+
+
 def test_stopped_intake_neither_loses_nor_repeats(spark, scratch):
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "events")
     land(spark, landing, ROWS)

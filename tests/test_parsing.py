@@ -44,7 +44,8 @@ def test_business_date(spark, text, expected):
         ("2025-13-01 25:61:00", None),
         ("2025-02-30 10:00:00", None),
         ("2025-03-01 24:00:00", None),
-        ("2025-03-01 10:00:00+03:00\n", None),
+        ("\t2025-03-01 10:00:00+03:00\x7f\n", dt.datetime(2025, 3, 1, 7, 0, tzinfo=UTC)),
+        ("2025-03-01 10:00:00\u00a0", None),
         ("2025-03-01 10:00", None),
         ("yesterday", None),
         ("null", None),
@@ -84,6 +85,13 @@ def test_money_rounds_half_away_from_zero(spark):
     assert df.where("a is null").agg(money_total("a")).first()[0] is None
 
 
+def test_infinite_amounts_give_infinite_totals(spark):
+    inf = float("inf")
+    df = spark.createDataFrame([("up", inf), ("up", 1.0), ("down", -inf), ("both", inf), ("both", -inf), ("none", None)], "k string, a double")
+    totals = {r.k: r.t for r in df.groupBy("k").agg(money_total("a").alias("t")).collect()}
+    assert totals == {"up": inf, "down": -inf, "both": None, "none": None}
+
+
 def test_normalized_status(spark):
     df = spark.createDataFrame([(" Paid ",), ("cancelled ",), ("PENDING",), (None,), ("\x85paid\x85",)], "s string")
     assert [r[0] for r in df.select(normalized_status("s")).collect()] == ["paid", "cancelled", "pending", None, "paid"]

@@ -24,6 +24,15 @@ def test_pipeline_has_no_python_and_limits_each_dedup(spark):
     assert p.count("Exchange hashpartitioning") == 4
 
 
+def test_recompute_shuffles_the_events_once(spark, scratch):
+    path = os.path.join(scratch, "typed")
+    normalize_events(raw_df(spark, EDGE_ROWS)).write.parquet(path)
+    typed = spark.read.schema(schemas.TYPED_EVENTS).parquet(path)
+    p = plan(scope.recompute_detail(typed, typed.select("business_date").distinct().limit(3)))
+    assert p.count("Exchange hashpartitioning(event_id") == 1
+    assert "SortMergeJoin" not in p and p.count("WindowGroupLimit") == 4
+
+
 def test_window_predicates_reach_the_parquet_scan(spark, scratch):
     path = os.path.join(scratch, "typed")
     normalize_events(raw_df(spark, EDGE_ROWS)).write.parquet(path)

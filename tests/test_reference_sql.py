@@ -10,6 +10,7 @@ from daybook.jobs import (
     detail_profile,
     feed_audit,
     history,
+    order_insights,
     publishing,
     reconciliation,
     reference_sql,
@@ -64,6 +65,11 @@ JOBS = {
     "mart_restatements": history.mart_restatements_job,
     "order_state_history": history.order_state_history_job,
     "run_drift_history": run_requests.run_drift_history_job,
+    "suspect_amounts": order_insights.suspect_amounts_job,
+    "previous_orders": order_insights.previous_orders_job,
+    "double_submissions": order_insights.double_submissions_job,
+    "common_status_paths": order_insights.common_status_paths_job,
+    "order_level_changes": order_insights.order_level_changes_job,
     "run_plan": run_requests.run_plan_job,
     "run_metrics": run_requests.run_metrics_job,
 }
