@@ -19,6 +19,7 @@ from daybook.operators import marts, scope
 from daybook.operators.dedup import consolidate, dedup_events, latest_order_state
 from daybook.operators.typed_feed import valid_events, with_quarantine_reason
 from daybook.plans import daily_run, publish
+from daybook.plans.repair import repair_published
 from daybook.plans.runs import replay_queue
 from daybook.sources.feed import OrderTables
 from daybook.sources.tables import DateTable, copy_table, stage
@@ -225,3 +226,12 @@ def scheduled_catchup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     order_tables = OrderTables(spark, data_dir)
     replay_queue(order_tables.raw_events(), tables, order_tables.scheduled_runs())
     return tables.mart.read()
+
+
+def repair_published_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair copies of the published tables after a backfill; returns the dates that differed, with their row counts."""
+    tables = published_run_tables(spark, data_dir, "repair_published")
+    raw = OrderTables(spark, data_dir).raw_events()
+    with daily_run.prepare_feed(raw, validated=True) as feed:
+        daily_run.backfill(feed, tables, *SAMPLE_BACKFILL, DEFAULT_LOOKBACK_DAYS)
+        return repair_published(feed.typed, tables)
