@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator, Set
 from typing import NamedTuple
 
@@ -24,8 +25,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from daybook.llm.arrow_text import with_results
 
-PIECE = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
-LABEL = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: A comment, a declaration or a tag. As in browsers, a quote opens a value only right after `=`, and a tag that never ends is dropped.
+PIECE = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|
+    <(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)""", re.DOTALL | re.VERBOSE)
+LABEL = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 #: Elements whose content is not markup.
 RAW = ("script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp")
@@ -40,6 +43,10 @@ ASIDE_LABELS = frozenset("""ad ads advert advertisement advertising banner bread
     disqus footer header menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies reply
     respond share sharing sidebar social sponsor sponsored subscribe toolbar widget
     cookie-banner cookie-notice main-menu main-nav page-footer site-footer site-header""".split())
+#: Words that mark such a part anywhere in a name, as in `sidebar-right`, unless one of NEUTRAL or STATES is in it as well.
+ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies disqus
+    navbar navigation newsletter pagination popup promo sidebar sponsor sponsored""".split())
+NEUTRAL = frozenset("body content free layout main open page text".split())
 #: Such parts often hold articles of their own, and never the page's. Names that end so count as well, as in `user-comments`.
 REMARKS = frozenset("comment comments disqus related replies reply respond".split())
 #: Beginnings of names that tell of a part elsewhere.
@@ -47,9 +54,7 @@ STATES = frozenset("has hide is no non show with without".split())
 SECTIONING = frozenset("article main".split())
 #: Labels of these say nothing about their content.
 UNLABELLED = SECTIONING | {"html", "body"}
-#: Paths of headings, and of headings and lists.
-HEADING = re.compile(r"/h[1-6](?:\.[^/]*)?\Z")
-PART = re.compile(HEADING.pattern + r"|/(?:ul|ol|dl)(?:\.[^/]*)?(?:/|\Z)")
+HEADINGS, LISTS = frozenset("h1 h2 h3 h4 h5 h6".split()), frozenset("ul ol dl".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 #: Score that a path needs, as a share of the leading path's.
@@ -60,8 +65,32 @@ DECLARED_WEIGHT = 4
 TEXT = StructType([StructField("text", StringType())])
 
 
+class Paths:
+    """The tag paths of a page, as numbers. Each is its parent's path and one more element, so deep pages take little memory."""
+
+    def __init__(self) -> None:
+        self.names, self.parents, self.in_list = [""], [0], [False]
+        self._known: dict[tuple[int, str], int] = {}
+
+    def below(self, parent: int, name: str, labels: list[list[str]]) -> int:
+        key = parent, ".".join([name, *(w for n in labels for w in n)])
+        if key not in self._known:
+            self._known[key] = len(self.names)
+            self.names.append(name)
+            self.parents.append(parent)
+            self.in_list.append(self.in_list[parent] or name in LISTS)
+        return self._known[key]
+
+    def inside(self, section: int) -> list[bool]:
+        """For each path, whether it lies below `section`."""
+        found = [False] * len(self.names)
+        for path in range(1, len(found)):  # parents come first
+            found[path] = self.parents[path] == section or found[self.parents[path]]
+        return found
+
+
 class Block(NamedTuple):
-    path: str
+    path: int
     text: str
     #: Number of the declared article around the block, or else of the main element, below 0; 0 if there is none.
     article: int
@@ -69,11 +98,12 @@ class Block(NamedTuple):
 
 class _Open(NamedTuple):
     name: str
-    path: str
+    path: int
     aside: bool
     article: int
-    #: Positions of the elements around, and this one, that are left out for their labels; None if they cannot hold the article.
-    marked: tuple[int, ...] | None
+    #: Elements around, and this one, that are left out for their labels, as (position, the same for those further out); None if they
+    #: cannot hold the article.
+    marked: tuple | None
 
 
 def _labels(attributes: str) -> list[list[str]]:
@@ -95,7 +125,8 @@ def _is_marked(name: str, labels: list[list[str]], inside_article: bool) -> bool
     """Whether an element's labels say that it holds no article text."""
     if name in UNLABELLED:
         return False
-    return any(_is_remark(n) or "-".join(n) in ASIDE_LABELS and not (inside_article and n == ["header"]) for n in labels)
+    return any(_is_remark(n) or "-".join(n) in ASIDE_LABELS and not (inside_article and n == ["header"])
+               or not ASIDE_WORDS.isdisjoint(n) and STATES.isdisjoint(n) and NEUTRAL.isdisjoint(n) for n in labels)
 
 
 def _is_aside(name: str, inside_article: bool) -> bool:
@@ -106,13 +137,15 @@ def _marks_inline(name: str, attributes: str, inside_article: bool) -> bool:
     return _is_aside(name, inside_article) or _is_marked(name, _labels(attributes), inside_article)
 
 
-def text_blocks(page: str, around: set[int], trusted: Set[int] = frozenset()) -> Iterator[Block]:
+def text_blocks(page: str, paths: Paths, around: set[int], trusted: Set[int] = frozenset()) -> Iterator[Block]:
     """Blocks of text outside of menus and the like, in page order. Unclosed tags are tolerated.
 
     Positions of elements that are left out for their labels, but have an article inside, are added to
     `around`. The labels of elements at the positions `trusted` are ignored.
     """
-    stack = [_Open("", "", False, 0, ())]
+    stack = [_Open("", 0, False, 0, ())]
+    opened: Counter[str] = Counter()
+    endless: set[str] = set()  # inline elements that are not closed again
     parts: list[str] = []
     at = 0
 
@@ -140,20 +173,23 @@ def text_blocks(page: str, around: set[int], trusted: Set[int] = frozenset()) ->
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
-            elif not piece[1] and name not in VOID and _marks_inline(name, piece[3], stack[-1].article != 0):
+            elif not piece[1] and name not in VOID and name not in endless and _marks_inline(name, piece[3], stack[-1].article != 0):
                 # An inline notice is cut out up to its own end.
                 end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else at
+                if end:
+                    at = end.end()
+                else:
+                    endless.add(name)
             continue
         yield from block()
         if piece[1]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k].name == name:
-                    del stack[k:]
-                    break
+            closed = not opened[name]
+            while not closed:
+                closed = stack[-1].name == name
+                opened[stack.pop().name] -= 1
         elif name not in VOID:
             if name in ("p", "li", "dt", "dd", "tr", "td", "th") and stack[-1].name == name or stack[-1].name == "p":
-                stack.pop()
+                opened[stack.pop().name] -= 1
             top = stack[-1]
             article = top.article
             if name == "article" and article <= 0:
@@ -167,31 +203,32 @@ def text_blocks(page: str, around: set[int], trusted: Set[int] = frozenset()) ->
                     marked = None
                 elif piece.start() not in trusted and _is_marked(name, labels, top.article != 0):
                     aside = True
-                    marked = None if top.article or any(map(_is_remark, labels)) else (*marked, piece.start())
+                    marked = None if top.article or any(map(_is_remark, labels)) else (piece.start(), marked)
                 elif name in SECTIONING:
-                    around.update(marked)
-            path = "/".join([top.path, ".".join([name, *(w for n in labels for w in n)])])
-            stack.append(_Open(name, path, top.aside or aside, article, marked))
+                    outer = marked
+                    while outer and outer[0] not in around:
+                        around.add(outer[0])
+                        outer = outer[1]
+            opened[name] += 1
+            stack.append(_Open(name, paths.below(top.path, name, labels), top.aside or aside, article, marked))
     yield from block()
 
 
-def page_blocks(page: str) -> list[Block]:
+def page_blocks(page: str, paths: Paths) -> list[Block]:
     """The page's text blocks; an element around the article is kept whatever its labels are."""
     around: set[int] = set()
-    blocks = list(text_blocks(page, around))
+    blocks = list(text_blocks(page, paths, around))
     if around and not any(b.article for b in blocks):
-        whole = list(text_blocks(page, set(), around))
+        whole = list(text_blocks(page, paths, set(), around))
         # Short teasers beside a longer text are not the article.
         if sum(len(b.text) for b in whole if b.article) > sum(len(b.text) for b in blocks):
             return whole
     return blocks
 
 
-def content_blocks(blocks: list[Block]) -> list[Block]:
+def content_blocks(blocks: list[Block], paths: Paths) -> list[Block]:
     """The blocks that hold the main text."""
-    paths = sorted({b.path for b in blocks})
-    number = {p: k for k, p in enumerate(paths)}
-    own = np.array([number[b.path] for b in blocks])
+    used, own = np.unique([b.path for b in blocks], return_inverse=True)
     count = np.bincount(own)
     fused = np.where([b.article != 0 for b in blocks], DECLARED_WEIGHT, 1).astype(float)
     for amounts in ([len(b.text) for b in blocks], [len(PUNCTUATION.findall(b.text)) for b in blocks]):
@@ -201,19 +238,22 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
     weight = np.bincount(own, fused)
     lead = int(weight.argmax())
     score = weight / count
-    section = paths[lead].rpartition("/")[0]
-    whole_page = section.rpartition("/")[2].partition(".")[0] in ("", "html", "body")
-    content = {p for p in paths if score[number[p]] >= LEAST_SHARE * score[lead] or not whole_page and p.startswith(section + "/")}
-    declared = {b.article for b in blocks if b.path == paths[lead]} - {0}
-    kept = [b.path in content or b.article in declared for b in blocks]
+    section = paths.parents[used[lead]]
+    near = paths.inside(section) if paths.names[section] not in ("", "html", "body") else [False] * len(paths.names)
+    declared = {b.article for b in blocks if b.path == used[lead]} - {0}
+    kept = [score[k] >= LEAST_SHARE * score[lead] or near[b.path] or b.article in declared for k, b in zip(own, blocks, strict=True)]
+
+    def is_heading(block: Block) -> bool:
+        return paths.names[block.path] in HEADINGS
+
     # Runs of headings and lists before content; a list that nothing of the text precedes may be a menu.
     start = 0
     for end in np.flatnonzero(kept).tolist():
         run = range(start, end)
-        parts = [PART.search(blocks[k].path) if blocks[k].article or not declared else None for k in run]
+        parts = [(is_heading(blocks[k]) or paths.in_list[blocks[k].path]) and (blocks[k].article or not declared) for k in run]
         first = max((k + 1 for k, part in zip(run, parts, strict=True) if not part), default=start)
         if first > start or not start:
-            first = next((k for k in range(first, end) if HEADING.search(blocks[k].path)), end)
+            first = next((k for k in range(first, end) if is_heading(blocks[k])), end)
         kept[first:end] = [True] * (end - first)
         start = end + 1
     return [b for b, keep in zip(blocks, kept, strict=True) if keep]
@@ -221,8 +261,9 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
 
 def main_text(page: str | None) -> str:
     """The blocks of content, joined by line ends; empty if there are none."""
-    blocks = page_blocks(page or "")
-    return "\n".join(b.text for b in content_blocks(blocks)) if blocks else ""
+    paths = Paths()
+    blocks = page_blocks(page or "", paths)
+    return "\n".join(b.text for b in content_blocks(blocks, paths)) if blocks else ""
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", name: str = "main") -> DataFrame:

@@ -1,5 +1,7 @@
 """Main text of web pages; all pages are made up for the test."""
 
+import tracemalloc
+
 import pytest
 
 from daybook.llm.html_extraction import extract_main_text, main_text
@@ -29,6 +31,11 @@ MORE = "A second crew came from the next town, with pumps, sand and a boat. They
     (f"<body><article><h1>Flood</h1><p>{LONG}</p><ul><li>Boats<li>Sand</ul></article>", f"Flood\n{LONG}\nBoats\nSand"),
     (f"<body><ul><li>Home</ul><h1>Flood</h1><p>{LONG}</p><h2>Help</h2><ul><li>Boats</ul><p>{MORE}</p><ul><li>Contact</ul>",
      f"Flood\n{LONG}\nHelp\nBoats\n{MORE}"),
+    (f"<article><p title=it's>{LONG}</p><p>It's</p><p class=\"a\"\">{MORE}</p></article>", f"{LONG}\nIt's\n{MORE}"),
+    (f"<article><p data-id='ad' title='a > b'>{LONG}</p><p class=ad-free>{MORE}</p></article><p title='", f"{LONG}\n{MORE}"),
+    *((f"<article><p>{LONG}</p><div class='{label}'><p>{MORE}</p></div></article>", LONG)
+      for label in ("ad-slot", "comment-list", "comments-area", "sidebar-right", "site-navigation", "cookie-consent")),
+    (f"<body class='page-with-sidebar'><div class='sidebar-right'><article><p>{LONG}</p></article></div>", LONG),
     (f"<main><h1>Flood</h1><article><p>{LONG}</p></article></main>", f"Flood\n{LONG}"),
 ])
 def test_main_text(page, text):
@@ -46,3 +53,14 @@ def test_rows_and_other_columns_stay(spark):
     got = extract_main_text(pages, name="main").select("page_id", "text", "main.text").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(1, "x", ""), (1, "x", ""), (None, "y", LONG)], key=str)
     assert extract_main_text(pages.limit(0), name="main").count() == 0
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<div class=ad>", "<span class=ad>", "<a <b", "</p><section>", "<p title=\""])
+def test_untidy_long_pages_take_little_memory(tag):
+    tracemalloc.start()
+    try:
+        found = main_text(f"<article><p>{LONG}</p>" + tag * (1_000_000 // len(tag)))
+        assert found == LONG
+        assert tracemalloc.get_traced_memory()[1] < 500e6
+    finally:
+        tracemalloc.stop()
