@@ -6,7 +6,7 @@ secret:
 
 - `token`: a signed token, whose first part decodes to a JSON header that names its algorithm;
 - `key`: Base64 or hexadecimal text of either case, also over several lines, of a DER structure whose nested lengths fill it exactly and that
-  begins like a private key, or of an OpenSSH private key or a length-prefixed SSH key blob;
+  begins like a private key, or of an OpenSSH private key. Public keys are no secrets;
 - `encoded`: Base64 or hexadecimal text that decodes to a plain credential.
 """
 
@@ -28,7 +28,13 @@ from daybook.llm.arrow_text import slices, with_results
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: The header is a JSON object, maybe after white space: that is how its first letter comes about.
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[eICD][A-Za-z0-9_-]{7,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+
+#: Between two lines of a key: a line end, also one written as \n, with any indent and trailing spaces.
+LINE_END = r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
+#: Fields of a public SSH key by type. A private one holds more.
+PUBLIC_FIELDS = {b"ssh-rsa": 3, b"ssh-dss": 5, b"ssh-ed25519": 2}
 
 
 def _wrapped(sign: str, padding: str = "", alone: str = "(?!)") -> re.Pattern[str]:
@@ -37,10 +43,12 @@ def _wrapped(sign: str, padding: str = "", alone: str = "(?!)") -> re.Pattern[st
     A last line may also be padding `alone`.
     """
     line = sign + "{16,}"
-    return re.compile(rf"(?<!{sign})({line}(?:\r?\n{line})*{padding})((?<!=)\r?\n(?:{sign}{{1,15}}{padding}|{alone})(?!{sign}|[\x20\t]+\S))?")
+    return re.compile(rf"(?:(?<=\\n)|(?<!{sign})(?!(?<=\\)n))({line}(?:{LINE_END}{line})*{padding})((?<!=){LINE_END}(?:{sign}{{1,15}}{padding}|{alone})(?!{sign}|[\x20\t]+\S))?")
 
 
 BASE64_BLOCK, HEX_BLOCK = _wrapped("[A-Za-z0-9+/]", "={0,2}", "={1,2}"), _wrapped("[0-9A-Fa-f]")
+#: The URL-safe alphabet; only what has one of its own two signs is looked at.
+URL_SAFE_BLOCK = _wrapped("[A-Za-z0-9_-]", "={0,2}", "={1,2}")
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "token", "key", "encoded")
 LEAST_ASSIGNED = 12
@@ -99,10 +107,11 @@ def is_private_key(data: bytes) -> bool:
     if data.startswith(b"openssh-key-v1\0"):
         return True
     if data[:3] == b"\0\0\0" and data[4:8] in (b"ssh-", b"ecds"):
-        at = 0
+        at = fields = 0
         while at + 4 <= len(data):
             at += 4 + int.from_bytes(data[at : at + 4], "big")
-        return at == len(data)
+            fields += 1
+        return at == len(data) and fields > PUBLIC_FIELDS.get(data[4 : 4 + data[3]], 3)
     if data[:1] != b"\x30":
         return False
     outer = der_values(data)
@@ -119,7 +128,7 @@ def _is_credential(data: bytes) -> bool:
         text = data.decode("ascii")
     except UnicodeDecodeError:
         return False
-    return text.isprintable() and bool(plain_spans(text))
+    return text.translate({9: None, 10: None, 13: None}).isprintable() and bool(plain_spans(text))
 
 
 def _from_base64(candidate: str) -> bytes:
@@ -130,6 +139,10 @@ def _from_base64(candidate: str) -> bytes:
         return b""
 
 
+def _from_url_safe(candidate: str) -> bytes:
+    return _from_base64(candidate.translate({45: 43, 95: 47})) if "-" in candidate or "_" in candidate else b""
+
+
 def _from_hex(candidate: str) -> bytes:
     return bytes.fromhex(candidate) if len(candidate) % 2 == 0 else b""
 
@@ -137,22 +150,21 @@ def _from_hex(candidate: str) -> bytes:
 def _block_spans(text: str, m: re.Match[str], decode: Callable[[str], bytes]) -> list[Span]:
     """What a block of lines encodes as a whole, with or without its short last line, or else line by line."""
     def kind(start: int, end: int) -> str | None:
-        data = decode(text[start:end].translate({10: None, 13: None}))
+        data = decode(re.sub(LINE_END, "", text[start:end]))
         return "key" if is_private_key(data) else "encoded" if _is_credential(data) else None
 
     for end in dict.fromkeys((m.end(), m.end(1))):
         if whole := kind(m.start(), end):
             return [Span(whole, m.start(), end)]
-    if "\n" not in m[1]:
-        return []
-    lines = [(m.start() + k.start(), m.start() + k.end()) for k in re.finditer(r"[^\r\n]+", m[1])]
+    cuts = [(0, 0), *(k.span() for k in re.finditer(LINE_END, m[1])), (len(m[1]),) * 2]
+    lines = [(m.start() + a[1], m.start() + b[0]) for a, b in zip(cuts, cuts[1:], strict=False)] if len(cuts) > 2 else []
     return [Span(found, *line) for line in lines if (found := kind(*line))]
 
 
 def structured_spans(text: str) -> list[Span]:
     """Encoded credentials, confirmed by what they decode to."""
     found = [Span("token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
-    for pattern, decode in ((BASE64_BLOCK, _from_base64), (HEX_BLOCK, _from_hex)):
+    for pattern, decode in ((BASE64_BLOCK, _from_base64), (HEX_BLOCK, _from_hex), (URL_SAFE_BLOCK, _from_url_safe)):
         for m in pattern.finditer(text):
             found += _block_spans(text, m, decode)
     return found
