@@ -2,7 +2,7 @@
 
 One classifier sees only the text: telling words and the make-up of its characters. The other sees only the
 record around it: language, source and stated length. Both start from labelled documents. In each round,
-each gives its surest verdicts on unlabelled documents to the other as new examples. At the end, both are
+each judges all unlabelled documents and gives its surest verdicts to the other as new examples. At the end, both are
 calibrated on scores of labelled documents that they were not fitted on, and combined into one score.
 """
 
@@ -13,19 +13,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from daybook.llm.arrow_text import slices, utf8, with_results
 from daybook.llm.decontamination import SEPARATORS
+from daybook.llm.staging import staged
 from daybook.llm.word_hashes import byte_values, hash_words
 
-#: About so many labelled and unlabelled documents are used for fitting, if there are more.
-FIT_ROWS, POOL_ROWS = 20_000, 10_000
-#: Telling words, and the least log-likelihood ratio that makes a word telling.
-MOST_WORDS, LEAST_RATIO = 128, 25.0
-ROUNDS, TAUGHT_SHARE, SURE = 3, 0.1, 0.9
+#: About so many labelled documents are used for fitting, if there are more.
+FIT_ROWS = 20_000
+#: The least log-likelihood ratio that makes a word telling. The most telling words have a weight each, the others count together.
+LEAST_RATIO, SINGLE_WORDS = 25.0, 128
+#: Rounds of teaching, the surest verdicts that each view takes over in a round, and how sure they must be.
+ROUNDS, TAUGHT_ROWS, SURE = 3, 1_000, 0.9
 BUCKETS = 32
 FAULTS = ("poor", "toxic")
 FOLDS = 4
@@ -34,10 +37,18 @@ REJECT_FROM = 0.5
 RESULT = StructType([StructField("text_score", DoubleType()), StructField("record_score", DoubleType()), StructField("reject_score", DoubleType()), StructField("keep", BooleanType())])
 
 
+class Words(NamedTuple):
+    """Sorted hashes of the telling words, with the feature that each adds to and by how much."""
+
+    hashes: np.ndarray
+    feature: np.ndarray
+    amount: np.ndarray
+
+
 class Model(NamedTuple):
     """Telling words, the weights of both views, and the weights that combine them."""
 
-    words: np.ndarray
+    words: Words
     text: np.ndarray
     record: np.ndarray
     both: np.ndarray
@@ -55,15 +66,16 @@ def _byte_kinds() -> np.ndarray:
 
 KINDS = 7
 STYLE = KINDS + 3
+TEXT_FEATURES, RECORD_FEATURES = STYLE + SINGLE_WORDS + len(FAULTS), 2 * BUCKETS + 3
 
 
-def text_view(texts: pa.Array, words: np.ndarray) -> np.ndarray:
+def text_view(texts: pa.Array, words: Words) -> np.ndarray:
     """Features of the text: shares of digits, capitals, spaces, bars and signs, length of text and words, how
     often a word follows itself, and telling words."""
     data, offsets = utf8(texts)
     sizes = np.diff(offsets)
     kinds = _byte_kinds()[data]
-    out = np.zeros((len(texts), STYLE + len(words)), np.float32)
+    out = np.zeros((len(texts), TEXT_FEATURES), np.float32)
     for kind in range(1, KINDS):
         sums = np.concatenate([[0], np.cumsum(kinds == kind)])
         out[:, kind] = 10 * (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(sizes, 1)
@@ -75,18 +87,20 @@ def text_view(texts: pa.Array, words: np.ndarray) -> np.ndarray:
     again = np.flatnonzero(found.hashes[1:] == found.hashes[:-1]) + 1
     repeats = np.bincount(np.searchsorted(found.first, again, "right") - 1, minlength=len(texts))
     out[:, KINDS + 2] = 5 * repeats / np.maximum(counts, 1)
-    if len(words):
+    if len(words.hashes):
         hashes = found.hashes.view(np.int64)
-        at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-        hit = np.flatnonzero(words[at] == hashes)
-        out[np.searchsorted(found.first, hit, "right") - 1, STYLE + at[hit]] = 1
+        at = np.minimum(np.searchsorted(words.hashes, hashes), len(words.hashes) - 1)
+        hit = np.flatnonzero(words.hashes[at] == hashes)
+        once = np.unique((np.searchsorted(found.first, hit, "right") - 1) * len(words.hashes) + at[hit])
+        row, word = once // len(words.hashes), once % len(words.hashes)
+        np.add.at(out, (row, STYLE + words.feature[word]), words.amount[word])
     return out
 
 
 def record_view(record: pa.Array) -> np.ndarray:
     """Features of the record: one column per bucket of language and source, and the stated length."""
     lang, source, size = (c.to_numpy(zero_copy_only=False) for c in record.flatten())
-    out = np.zeros((len(lang), 2 * BUCKETS + 3), np.float32)
+    out = np.zeros((len(lang), RECORD_FEATURES), np.float32)
     out[np.arange(len(lang)), lang] = 1
     out[np.arange(len(lang)), BUCKETS + source] = 1
     size = np.log1p(np.maximum(size, 0)) / 10
@@ -117,25 +131,47 @@ def probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
 
 
-def co_train(views: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray]) -> list[np.ndarray]:
-    """Weights of both views after ROUNDS of teaching each other on the unlabelled pool."""
-    weights = [fit_logistic(v, y) for v in views]
-    share = y.mean() if len(y) else 0
-    taught = [(v[:0], y[:0]) for v in views]
-    for _ in range(ROUNDS if len(pool[0]) else 0):
-        for k in (0, 1):
-            p = probability(pool[k], weights[k])
-            most = int(TAUGHT_SHARE * len(p))
-            # The surest verdicts of either kind, in the proportion of the labels.
-            bad = [i for i in np.argsort(-p)[: int(most * share)] if p[i] >= SURE]
-            good = [i for i in np.argsort(p)[: int(most * (1 - share))] if p[i] <= 1 - SURE]
-            taught[1 - k] = (pool[1 - k][bad + good], np.array([1.0] * len(bad) + [0.0] * len(good)))
-        weights = [fit_logistic(np.concatenate([v, t[0]]), np.concatenate([y, t[1]])) for v, t in zip(views, taught, strict=True)]
-    return weights
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, width)
 
 
-def _telling_words(fit: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words that occur in documents with one of the FAULTS most beyond chance.
+def surest_verdicts(pool: DataFrame, weights: list[np.ndarray], bad_rows: int, good_rows: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each view, features and labels of the documents that the other view is surest about.
+
+    pool has the features of both views, `a` and `b`. All of it is judged; documents with equal features count once.
+    """
+    limits, widths = {1: bad_rows, 0: good_rows}, (TEXT_FEATURES, RECORD_FEATURES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[int, int], list[tuple[float, bytes]]] = {(k, bad): [] for k in (0, 1) for bad in limits}
+        for batch in batches:
+            views = [_matrix(batch.column(k), widths[k]) for k in (0, 1)]
+            for (k, bad), held in best.items():
+                p = probability(views[k], weights[k])
+                sure = p if bad else 1 - p
+                least = -held[-1][0] if len(held) == limits[bad] and held else SURE
+                near = np.flatnonzero(sure >= max(least, SURE))
+                taught = batch.column(1 - k)
+                new = {(-float(sure[i]), taught[i].as_py()) for i in near.tolist()}
+                best[k, bad] = sorted(new.union(held))[: limits[bad]]
+        rows = [(1 - k, bad, score, features) for (k, bad), held in best.items() for score, features in held]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.float64(), pa.binary()), strict=True)],
+                                             ["view", "bad", "score", "features"])
+
+    found = pool.select("a", "b").mapInArrow(run, "view int, bad int, score double, features binary").distinct()
+    nth = F.row_number().over(Window.partitionBy("view", "bad").orderBy("score", "features"))
+    table = found.withColumn("nth", nth).where(F.col("nth") <= F.when(F.col("bad") == 1, bad_rows).otherwise(good_rows)).toArrow().sort_by([(c, "ascending") for c in ("view", "bad", "nth")])
+    own = [table.filter(pc.equal(table["view"], k)) for k in (0, 1)]
+    return [(_matrix(t["features"], w), t["bad"].to_numpy().astype(float)) for t, w in zip(own, widths, strict=True)]
+
+
+def _refit(views: list[np.ndarray], y: np.ndarray, taught: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    return [fit_logistic(np.concatenate([v, t[0]]), np.concatenate([y, t[1]])) for v, t in zip(views, taught, strict=True)]
+
+
+def _telling_words(fit: DataFrame) -> Words:
+    """All words that occur in documents with one of the FAULTS most beyond chance.
 
     fit has text and a column for each fault (0 or 1). Faults are weighed apart, as the words of one would look
     common among documents with the other. A word counts once per document.
@@ -161,47 +197,58 @@ def _telling_words(fit: DataFrame) -> np.ndarray:
 
     kinds = ", ".join(f"{f} long" for f in FAULTS)
     counts = fit.select("text", *FAULTS).mapInArrow(run, f"word long, {kinds}, n long").groupBy("word").agg(*[F.sum(c).alias(c) for c in (*FAULTS, "n")])
-    telling = counts.withColumn("ratio", F.greatest(*map(ratio, FAULTS))).where(F.col("ratio") >= LEAST_RATIO)
-    return np.sort(np.array([r.word for r in telling.orderBy(F.desc("ratio"), "word").limit(MOST_WORDS).collect()], np.int64))
-
-
-def fit_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, pool_rows: int = POOL_ROWS) -> Model:
-    """Fit on about `fit_rows` labelled and `pool_rows` other documents, chosen by a hash of their id.
+    odds = [F.log((F.col(f) + 0.5) / (F.col("n") - F.col(f) + 0.5)) - F.lit(np.log((total[f] + 0.5) / (total.n - total[f] + 0.5)) if total.n else 0.0) for f in FAULTS]
+    ratios = [ratio(f).alias(f"ratio_{f}") for f in FAULTS]
+    # Their number is bounded by the words of the labelled documents in fit.
+    table = counts.select("word", *ratios, *(o.alias(f"odds_{f}") for o, f in zip(odds, FAULTS, strict=True))).where(F.greatest(*(f"ratio_{f}" for f in FAULTS)) >= LEAST_RATIO).toArrow()
+    each, hashes = np.stack([table[f"ratio_{f}"].to_numpy() for f in FAULTS]), table["word"].to_numpy()
+    order = np.lexsort((hashes, -each.max(axis=0)))
+    fault = each.argmax(axis=0)
+    feature, amount = SINGLE_WORDS + fault, np.choose(fault, [table[f"odds_{f}"].to_numpy() for f in FAULTS]) / 5
+    feature[order[:SINGLE_WORDS]], amount[order[:SINGLE_WORDS]] = np.arange(min(len(order), SINGLE_WORDS)), 1
+    by_hash = np.argsort(hashes)
+    return Words(hashes[by_hash], feature[by_hash], amount[by_hash].astype(np.float32))
+
+
+def fit_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, taught_rows: int = TAUGHT_ROWS) -> Model:
+    """Fit on about `fit_rows` labelled documents, chosen by a hash of their id, and on the surest verdicts on all others.
 
     docs has doc_id, text and record; labels has doc_id, quality and toxic, each 0 or 1.
     """
     known = labels.where("doc_id IS NOT NULL AND (quality IS NOT NULL OR toxic IS NOT NULL)").groupBy("doc_id").agg(
         *[F.max(F.when(fault, 1).otherwise(0)).cast("long").alias(name) for name, fault in zip(FAULTS, (F.col("quality") == 0, F.col("toxic") == 1), strict=True)])
     known = known.withColumn("bad", F.greatest(*FAULTS))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     drawn = fit_rows / max(known.count(), fit_rows) * 1_000_000
-    pooled = pool_rows / max(docs.count(), pool_rows) * 1_000_000
-    fit = docs.join(F.broadcast(known.where(draw < drawn)), "doc_id")  # about fit_rows small rows
+    fit = docs.join(F.broadcast(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < drawn)), "doc_id")  # about fit_rows small rows
     words = _telling_words(fit)
 
-    def features(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece in slices(batches, 0):
-                views = text_view(piece.column(0), words), record_view(piece.column(1))
-                yield pa.RecordBatch.from_arrays([*(pa.array([r.tobytes() for r in v], pa.binary()) for v in views), piece.column(2), piece.column(3)], ["a", "b", "bad", "draw"])
-
-        table = rows.select("text", "record", "bad", F.xxhash64("doc_id", F.lit(3)).alias("draw")).mapInArrow(run, "a binary, b binary, bad long, draw long").toArrow().sort_by("draw")
-        widths = STYLE + len(words), 2 * BUCKETS + 3
-        return *(np.frombuffer(b"".join(table[c].to_pylist()), np.float32).reshape(-1, w) for c, w in zip("ab", widths, strict=True)), table["bad"].to_numpy().astype(float)
-
-    *views, y = features(fit)
-    other = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1_000_000)) < pooled).withColumn("bad", F.lit(0).cast("long"))
-    *pool, _ = features(other)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches, 0):
+            views = text_view(piece.column(0), words), record_view(piece.column(1))
+            yield pa.RecordBatch.from_arrays([*(pa.array([r.tobytes() for r in v], pa.binary()) for v in views), piece.column(2), piece.column(3)], ["a", "b", "doc_id", "bad"])
+
+    def features(rows: DataFrame, bad: Column) -> DataFrame:
+        return rows.select("text", "record", F.col("doc_id").cast("long"), bad.cast("long")).mapInArrow(run, "a binary, b binary, doc_id long, bad long")
+
+    table = features(fit, F.col("bad")).withColumn("draw", F.xxhash64("doc_id", F.lit(3))).toArrow().sort_by([("draw", "ascending"), ("a", "ascending"), ("b", "ascending")])
+    views, y = [_matrix(table["a"], TEXT_FEATURES), _matrix(table["b"], RECORD_FEATURES)], table["bad"].to_numpy().astype(float)
+    weights, taught = [fit_logistic(v, y) for v in views], [(v[:0], y[:0]) for v in views]
+    if 0 < y.sum() < len(y):
+        others = staged(features(docs, F.lit(0)).join(known.select("doc_id"), "doc_id", "left_anti").select("a", "b"), "unlabelled-features")
+        bad_rows = int(taught_rows * y.mean())
+        for _ in range(ROUNDS):
+            taught = surest_verdicts(others, weights, bad_rows, taught_rows - bad_rows)
+            weights = _refit(views, y, taught)
     # Each labelled row is scored by views that were fitted without it; these scores calibrate the combination.
     both, fold = np.ones((len(y), 3)), np.arange(len(y)) % FOLDS
     for held in (fold == k for k in range(FOLDS)):
-        trained = co_train([v[~held] for v in views], y[~held], pool)
+        trained = _refit([v[~held] for v in views], y[~held], taught)
         both[held, 1:] = np.stack([v[held] @ w for v, w in zip(views, trained, strict=True)], axis=1)
-    return Model(words, *co_train(views, y, pool), fit_logistic(np.clip(both, -10, 10), y, 0.1))
+    return Model(words, *weights, fit_logistic(np.clip(both, -10, 10), y, 0.1))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source",
-                    size: str = "n_chars", name: str = "quality", fit_rows: int = FIT_ROWS, pool_rows: int = POOL_ROWS) -> DataFrame:
+                    size: str = "n_chars", name: str = "quality", fit_rows: int = FIT_ROWS, taught_rows: int = TAUGHT_ROWS) -> DataFrame:
     """docs plus a struct column `name`: text_score, record_score, reject_score, keep.
 
     Scores are probabilities that a document is of low quality or toxic; keep is false from REJECT_FROM on.
@@ -211,12 +258,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     kept. An empty table stays empty. `name` must be free in docs; all other columns pass through.
     """
     record = _record(lang, source, size)
-    model = fit_model(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), record.alias("record")), labels, fit_rows, pool_rows)
+    model = fit_model(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), record.alias("record")), labels, fit_rows, taught_rows)
 
     def compute(texts: pa.Array, record: pa.Array) -> list[pa.Array]:
         a, b = text_view(texts, model.words) @ model.text, record_view(record) @ model.record
         both = probability(np.clip(np.stack([np.ones(len(a)), a, b], axis=1), -10, 10), model.both)
         views = [1 / (1 + np.exp(-np.clip(v, -30, 30))) for v in (a, b)]
-        return [*map(pa.array, views), pa.array(both), pa.array((both < REJECT_FROM) | (not len(model.words) and not model.text.any()))]
+        return [*map(pa.array, views), pa.array(both), pa.array((both < REJECT_FROM) | (not len(model.words.hashes) and not model.text.any()))]
 
     return with_results(docs, text, RESULT, name, compute, record)

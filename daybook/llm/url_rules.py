@@ -21,8 +21,6 @@ VERDICT = "verdict:"
 #: Labelled addresses that rules are mined from, about, if there are more; chosen by a hash of the address.
 FIT_ROWS = 200_000
 LEAST_SUPPORT, LEAST_CONFIDENCE = 0.01, 0.8
-#: Tokens of a mined combination, and rules kept, by falling confidence and support.
-MOST_TOKENS, MOST_RULES = 3, 10_000
 DEFAULT = "allow"
 
 
@@ -70,15 +68,16 @@ def tokens(host: Column, path: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
-    """Rows (tokens, verdict, confidence, support) of at most MOST_RULES mined rules.
+    """Rows (tokens, verdict, confidence, support) of all mined rules.
 
-    labelled has `tokens` and `verdict`. A rule goes if a part of it implies the same verdict as surely.
+    labelled has `tokens` and `verdict`. A rule goes if a part of it implies the same verdict as surely. The least support
+    bounds how many rules there can be, whatever the number of addresses.
     """
     baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    mined = (model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit(VERDICT)) & (F.size("antecedent") <= MOST_TOKENS))
+    mined = (model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit(VERDICT)))
              .select(F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(VERDICT) + 1, 20).alias("verdict"), "confidence", "support"))
-    best = mined.orderBy(F.desc("confidence"), F.desc("support"), F.size("tokens"), "tokens", "verdict").limit(MOST_RULES)
+    best = stage(mined)
     parts = best.select(F.col("tokens").alias("part"), F.col("verdict").alias("same"), F.col("confidence").alias("sure"), F.explode("tokens").alias("token"))
     longer = best.select("tokens", "verdict", "confidence", F.explode("tokens").alias("token"))
     implied = (longer.join(parts, "token").where((F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0)
@@ -107,7 +106,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[DomainRule], page_id: str = "pa
     share = fit_rows / max(labelled.count(), fit_rows)
     labelled = labelled.where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000)
     mined = stage(mine_rules(labelled, support, confidence))
-    # An index from one token to the rules filed under it: one value, of at most MOST_RULES rules.
+    # An index from one token to the rules filed under it: one value, as the number of rules is bounded.
     filed = mined.select(F.element_at("tokens", 1).alias("token"), F.struct(
         F.col("confidence"), F.col("support"), (F.col("verdict") == DEFAULT).alias("allows"), F.col("tokens").alias("needs"), F.col("verdict")).alias("mined"))
     filed = filed.groupBy("token").agg(F.collect_list("mined").alias("filed"))

@@ -1,13 +1,16 @@
 """Vector search, chat formatting and URL verdicts. All rows are made up for the test."""
 
+import hashlib
 import math
+import random
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from daybook.llm.chat_format import conversation_digests, format_conversations, read_turns
 from daybook.llm.topk_search import top_by_inner_product
-from daybook.llm.url_rules import DomainRule, judge_urls
+from daybook.llm.url_rules import DomainRule, judge_urls, mine_rules
 
 
 def test_top_vectors_equal_full_comparison(spark):
@@ -42,6 +45,18 @@ def test_turns_survive_formatting(spark):
     assert conversation_digests(turns.limit(0)).count() == 0
 
 
+def test_digests_are_those_of_the_turns(spark):
+    rng = random.Random(9)  # made-up turns that look like markup
+    signs = ["</turn>", "<turn user>", "&lt;", "<", "&", "\\", "\n", "### Assistant:", "é", "ok ", "<image/>"]
+    said = [(k, t, rng.choice(["user", "assistant", "system"]), rng.choice([None, "".join(rng.choices(signs, k=6))])) for k in range(40) for t in range(rng.randrange(1, 6))]
+    turns = spark.createDataFrame(rng.sample(said, len(said)), "conv_id long, turn long, role string, text string")
+    for row in conversation_digests(turns).collect():
+        own = [(role, text or "") for k, _, role, text in said if k == row.conv_id]
+        learned = "".join(text for role, text in own if role == "assistant")
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in ("".join(f"{role}\n{text}\n" for role, text in own), learned)]
+        assert (row.n_turns, row.turns_sha256, row.loss_chars, row.loss_sha256) == (len(own), digests[0], len(learned), digests[1])
+
+
 def test_parts_become_placeholders_in_order(spark):
     parts = [("text", "see <", None, None), ("image", None, "a.png", 2), ("document", None, "b.pdf", None), ("text", " and", None, None), ("audio", None, None, 3)]
     turns = spark.createDataFrame([(1, 0, "assistant", parts), (1, 1, "user", None)],
@@ -65,3 +80,25 @@ def test_url_rules_and_mined_verdicts(spark):
     assert got[3] == got[4] == got[5] == ("", "", None, "allow")
     assert got[300][2:] == (None, "block") and got[301][2:] == (None, "allow")
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
+
+
+def test_mined_rules_equal_counting_all_combinations(spark):
+    rng = random.Random(10)
+    words = ["casino", "news", "win", "de", "en"]
+    baskets = [(sorted(rng.sample(words, rng.randrange(1, 6))), rng.choice(["allow", "block", "block"])) for _ in range(300)]
+    got = {(tuple(r.tokens), r.verdict) for r in mine_rules(spark.createDataFrame(baskets, "tokens array<string>, verdict string"), 0.02, 0.6).collect()}
+    sure = {}
+    for size in range(1, 6):
+        for part in combinations(words, size):
+            held = [v for t, v in baskets if set(part) <= set(t)]
+            for verdict in ("allow", "block"):
+                if held.count(verdict) >= 0.02 * len(baskets) and held.count(verdict) >= 0.6 * len(held):
+                    sure[tuple(sorted(part)), verdict] = held.count(verdict) / len(held)
+    implied = {(t, v) for (t, v), c in sure.items() for (p, w), d in sure.items() if w == v and len(p) < len(t) and set(p) < set(t) and d >= c}
+    assert got == sure.keys() - implied
+
+
+def test_ties_between_mined_rules_allow(spark):
+    rules = [DomainRule("block", "net"), DomainRule("allow", "org")]
+    rows = [(k, f"http://a.{'net/casino' if k % 2 else 'org/news'}") for k in range(100)] + [(200, "http://b.com/casino/news")]
+    assert judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("page_id = 200").first().verdict == "allow"
