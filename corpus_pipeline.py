@@ -6,7 +6,7 @@ before the next step reads it; run() applies them all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import byte_bpe, decontamination, quality, secret_scan, shingle_join
@@ -24,17 +24,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Documents without an id stay, as they cannot be told apart; of rows that repeat an id, one stays.
+    If an id is missing or occurs twice, ids cannot tell the documents apart. Each row then gets a number of its own, and the
+    row with the smallest number stays.
     """
-    groups = shingle_join.near_duplicate_groups(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    number = free_name(docs, "number")
-    once = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi")
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    if not repeated.isEmpty():
-        order = Window.partitionBy("doc_id").orderBy("text", *(c for c in docs.columns if c not in ("doc_id", "text")))
-        once = once.withColumn(number, F.row_number().over(order)).where(F.col(number) == 1).drop(number)
-    return once.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    own = "doc_id"
+    if not docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        own = free_name(docs, "number")
+        docs = staged(docs.withColumn(own, F.monotonically_increasing_id()), "numbered-documents")
+    groups = shingle_join.near_duplicate_groups(docs.select(F.col(own).alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(own))
+    return docs.join(kept, own, "left_semi").select([c for c in docs.columns if c != own or own == "doc_id"])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
