@@ -59,8 +59,11 @@ def with_results(df: DataFrame, text: str | Column, fields: StructType, name: st
         source = source.withColumn(free_name(source, "in_work"), column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = result = None
         for piece in slices(batches, len(columns)):
             result = pa.StructArray.from_arrays(compute(*piece.columns[len(columns) :]), names)
             yield pa.RecordBatch.from_arrays([*piece.columns[: len(columns)], result], [*columns, name])
+        del piece, result
+        pa.default_memory_pool().release_unused()  # workers are used again, and would keep it
 
     return source.mapInArrow(run, StructType([*df.schema.fields, StructField(name, fields)]))
