@@ -712,3 +712,12 @@ ROLLING_KPIS_SQL = VALID_EVENTS + "," + LATEST_CTE + (
     " amounts[greatest(1, floor(0.5 * n - off))::INT] AS median_from, amounts[least(n, ceil(0.5 * n + off) + 1)::INT] AS median_to,"
     " amounts[greatest(1, floor(0.95 * n - off))::INT] AS p95_from, amounts[least(n, ceil(0.95 * n + off) + 1)::INT] AS p95_to FROM slack"
 )
+
+STUCK_ORDERS_SQL = VALID_EVENTS + (
+    ", named AS (SELECT order_id, event_id, ingested_at, coalesce("
+    "lower(regexp_replace(status, '^[\\s\\p{Z}\\x{85}]+|[\\s\\p{Z}\\x{85}]+$', '', 'g')) = 'pending', false) AS waits FROM dedup),"
+    " turns AS (SELECT * FROM named QUALIFY waits IS DISTINCT FROM lag(waits) OVER (PARTITION BY order_id ORDER BY ingested_at, event_id)),"
+    " runs AS (SELECT *, lead(ingested_at) OVER (PARTITION BY order_id ORDER BY ingested_at, event_id) AS resolved_at FROM turns)"
+    " SELECT order_id, event_id, ingested_at AS pending_since, resolved_at FROM runs WHERE waits"
+    " AND coalesce(resolved_at, (SELECT max(ingested_at) FROM valid)) - ingested_at > INTERVAL 7 DAY"
+)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources.feed import OrderTables
 from daybook.sources.workspace import new_workspace
+from daybook.streaming import stuck_orders
 from daybook.streaming.incremental import IncrementalPublisher, run_until_caught_up, stream_source
 
 
@@ -39,3 +40,10 @@ def streaming_daily_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_window_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated publish per micro-batch over the published tables; returns the final mart."""
     return _publisher(spark, data_dir, "streaming_window_publish", validated=True, seed=True).mart.read()
+
+
+def stuck_orders_job(spark: SparkSession, data_dir: str, status: str = stuck_orders.STATUS, days: int = stuck_orders.DAYS) -> DataFrame:
+    """Stream the feed and report the orders that stayed in one state for more than `days` days."""
+    watched = stuck_orders.StuckOrders(spark, new_workspace(spark, "stuck_orders"), status)
+    watched.take_new_files(OrderTables(spark, data_dir).path("order_events"))
+    return watched.report(days)

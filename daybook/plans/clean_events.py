@@ -36,9 +36,10 @@ class CleanEvents:
 
     def take_new_files(self, landing: str, files_per_batch: int | None = None) -> None:
         """Type and check the rows of files in `landing` that no earlier call took; without any, nothing is written."""
-        run_until_caught_up(stream_source(self.spark, landing, files_per_batch), self._take, self.progress)
+        run_until_caught_up(stream_source(self.spark, landing, files_per_batch), self.take_batch, self.progress)
 
-    def _take(self, rows: DataFrame, batch_id: int) -> None:
+    def take_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch of raw rows; taking the same batch again replaces it."""
         self.table.ensure()  # a stopped withdrawal would otherwise delete what this batch adds
         checked, batch = with_quarantine_reason(rows), F.lit(batch_id).cast("long")
         self.table.replace_partitions(valid_events(checked).withColumn("batch", batch))

@@ -80,13 +80,13 @@ def test_stopped_intake_neither_loses_nor_repeats(spark, scratch):
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "events")
     land(spark, landing, ROWS)
     events = CleanEvents(spark, root)
-    take = events._take
+    take = events.take_batch
 
     def stop_after_taking(rows, batch_id):
         take(rows, batch_id)
         raise RuntimeError("stopped on purpose")
 
-    events._take = stop_after_taking
+    events.take_batch = stop_after_taking
     with pytest.raises(Exception):
         events.take_new_files(landing)
     again = CleanEvents(spark, root)

@@ -97,6 +97,7 @@ TABLE_JOBS = {
     "streaming_latest_state": streams.streaming_latest_state_job,
     "streaming_daily_mart": streams.streaming_daily_mart_job,
     "streaming_window_publish": streams.streaming_window_publish_job,
+    "stuck_orders": streams.stuck_orders_job,
 }
 
 
