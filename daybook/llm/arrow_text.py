@@ -51,8 +51,10 @@ def with_results(df: DataFrame, text: str | Column, fields: StructType, name: st
     """df plus one struct column `name`, whose fields `compute` returns for each slice of texts.
 
     The values of the columns `also` are passed to `compute` after the texts. There is no shuffle: rows keep
-    their partition and all other columns.
+    their partition and all other columns. A `name` that df already has is an error.
     """
+    if free_name(df, name) != name:
+        raise ValueError(f"the table already has a column {name}")
     columns, names = df.columns, [f.name for f in fields]
     source = df
     for column in (F.col(text) if isinstance(text, str) else text, *also):

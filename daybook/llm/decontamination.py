@@ -24,8 +24,9 @@ from daybook.llm.word_hashes import MULTIPLIER, Words, byte_values, hash_runs, h
 WINDOW_WORDS = 13
 #: Everything in ASCII but digits and letters separates words.
 SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
-#: Benchmark text that one pattern table may hold. A larger benchmark is searched in several tables.
-TABLE_BYTES = 32 << 20
+#: Benchmark text that one table may hold. A larger benchmark is searched in several tables. A table takes
+#: about six times its text in memory, and twice that while it is built.
+TABLE_BYTES = 16 << 20
 STRIDE = 256
 SHIFT_BITS = 20
 
@@ -38,52 +39,74 @@ RESULT = StructType([
 
 
 class Patterns(NamedTuple):
-    """Patterns of one length: the shift table, sorted window hashes, and items by the window's words."""
+    """The distinct windows of one length in words, sorted by hash."""
 
     length: int
     shift: np.ndarray
     hashes: np.ndarray
-    items: dict[bytes, list[str]]
+    #: First word of one occurrence of each window in the items.
+    starts: np.ndarray
+    #: Window k stands in the items numbered holders[bounds[k] : bounds[k + 1]].
+    bounds: np.ndarray
+    holders: np.ndarray
+
+
+class Table(NamedTuple):
+    """Benchmark items: their ids, all their text with the bounds of its words, and the windows to find."""
+
+    ids: list[str | None]
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    patterns: list[Patterns]
 
 
 def _fold(data: np.ndarray) -> bytes:
     return data.tobytes().lower()  # of bytes: A-Z only
 
 
+def _spell(source: Table | Words, data: np.ndarray, start: int, length: int) -> list[bytes]:
+    """The folded words of a window."""
+    own = slice(start, start + length)
+    return [_fold(data[a:b]) for a, b in zip(source.starts[own].tolist(), source.ends[own].tolist(), strict=True)]
+
+
 def _block(hashes: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
     """Entry of the shift table for the `size` words that end with word number `last`."""
     key = hashes[last] if size == 1 else hashes[last - 1] * MULTIPLIER + hashes[last]
     return (mix(key) >> np.uint64(64 - SHIFT_BITS)).astype(np.int64)
 
 
-def build_patterns(items: list[tuple[object, str | None]], window: int = WINDOW_WORDS) -> list[Patterns]:
-    """Patterns of (id, text) items, grouped by length in words."""
-    data, offsets = utf8(pa.array([t for _, t in items], pa.string()))
+def build_table(ids: list[str | None], texts: pa.Array, window: int = WINDOW_WORDS) -> Table:
+    """The windows of all items, grouped by length in words."""
+    data, offsets = utf8(texts)
     words = hash_words(data, offsets, byte_values(SEPARATORS))
-    text = _fold(data)
-    by_length: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-    first_word: dict[bytes, int] = {}
-    for (item, _), start, stop in zip(items, words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
-        length = min(window, stop - start)
-        spelled = [text[a:b] for a, b in zip(words.starts[start:stop].tolist(), words.ends[start:stop].tolist(), strict=True)]
-        for k in range(stop - start - length + 1 if length else 0):
-            key = b" ".join(spelled[k : k + length])
-            by_length[length][key].update([] if item is None else [str(item)])
-            first_word[key] = start + k
-    tables = []
-    for length, windows in sorted(by_length.items()):
-        block = min(2, length)
-        starts = np.array([first_word[k] for k in windows])
-        shift = np.full(1 << SHIFT_BITS, length - block + 1, np.int64)
-        for last in range(block - 1, length):  # later blocks allow smaller shifts, and overwrite
-            at = _block(words.hashes, starts + last, block)
-            shift[at] = np.minimum(shift[at], length - 1 - last)
-        tables.append(Patterns(length, shift, np.unique(hash_runs(words.hashes, starts, length)), {k: sorted(v) for k, v in windows.items()}))
-    return tables
-
-
-def candidate_ends(words: Words, patterns: Patterns) -> np.ndarray:
-    """Last words of the windows whose final block and whole hash fit a pattern.
+    sizes = np.minimum(np.diff(words.first), window)
+    patterns = [_patterns(words, np.where(sizes == length, np.diff(words.first), 0), int(length)) for length in np.unique(sizes[sizes > 0])]
+    return Table(ids, data, words.starts.astype(np.int32), words.ends.astype(np.int32), patterns)
+
+
+def _patterns(words: Words, sizes: np.ndarray, length: int) -> Patterns:
+    """All windows of `length` words in the texts whose number of words is given, and not 0."""
+    counts = np.maximum(sizes - length + 1, 0)
+    owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    starts = (np.arange(len(owners)) + np.repeat(words.first[:-1] - np.cumsum(counts) + counts, counts)).astype(np.int32)
+    hashes = hash_runs(words.hashes, starts, length)
+    order = np.lexsort((owners, hashes))
+    hashes, owners, starts = hashes[order], owners[order], starts[order]
+    new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+    held = new | np.concatenate([[True], owners[1:] != owners[:-1]])  # an item that repeats a window holds it once
+    new, hashes, owners, starts = new[held], hashes[held], owners[held], starts[held]
+    at = np.flatnonzero(new)
+    block = min(2, length)
+    shift = np.full(1 << SHIFT_BITS, length - block + 1, np.int8 if length < 128 else np.int64)
+    for last in range(block - 1, length):  # later blocks allow smaller shifts, and overwrite
+        shift[_block(words.hashes, starts[at] + last, block)] = length - 1 - last
+    return Patterns(length, shift, hashes[at], starts[at], np.append(at, len(new)).astype(np.int32), owners)
+
+
+def candidates(words: Words, patterns: Patterns) -> tuple[np.ndarray, np.ndarray]:
+    """First words of the windows whose final block and whole hash fit a pattern, and the patterns' numbers.
 
     All texts are searched in step: each stretch of up to STRIDE window ends has its own cursor.
     """
@@ -100,32 +123,34 @@ def candidate_ends(words: Words, patterns: Patterns) -> np.ndarray:
         cursor = cursor + np.maximum(shift, 1)
         going = cursor < limit
         cursor, limit = cursor[going], limit[going]
-    ends = np.sort(np.concatenate(found)) if found else np.empty(0, np.int64)
-    return ends[np.isin(hash_runs(words.hashes, ends - patterns.length + 1, patterns.length), patterns.hashes)]
+    starts = np.sort(np.concatenate(found)) - patterns.length + 1 if found else np.empty(0, np.int64)
+    hashes = hash_runs(words.hashes, starts, patterns.length)
+    at = np.minimum(np.searchsorted(patterns.hashes, hashes), len(patterns.hashes) - 1)
+    fits = patterns.hashes[at] == hashes
+    return starts[fits], at[fits]
 
 
-def search(texts: pa.Array, tables: list[Patterns], values: np.ndarray) -> list[pa.Array]:
+def search(texts: pa.Array, table: Table, values: np.ndarray) -> list[pa.Array]:
     """Fields of RESULT for each text."""
     data, offsets = utf8(texts)
     words = hash_words(data, offsets, values)
     spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    items: dict[int, set[str]] = defaultdict(set)
-    for patterns in tables:
-        ends = candidate_ends(words, patterns)
-        owners = np.searchsorted(words.first, ends, "right") - 1
-        for end, owner in zip(ends.tolist(), owners.tolist(), strict=True):
-            start = end - patterns.length + 1
-            where = slice(start, end + 1)
-            said = b" ".join(_fold(data[a:b]) for a, b in zip(words.starts[where].tolist(), words.ends[where].tolist(), strict=True))
-            if said in patterns.items:
-                items[owner].update(patterns.items[said])
-                spans[owner].append((start - int(words.first[owner]), end + 1 - int(words.first[owner])))
+    items: dict[int, set[int]] = defaultdict(set)
+    for patterns in table.patterns:
+        starts, numbers = candidates(words, patterns)
+        owners = np.searchsorted(words.first, starts, "right") - 1
+        for start, number, owner in zip(starts.tolist(), numbers.tolist(), owners.tolist(), strict=True):
+            if _spell(words, data, start, patterns.length) == _spell(table, table.data, patterns.starts[number], patterns.length):
+                items[owner].update(patterns.holders[patterns.bounds[number] : patterns.bounds[number + 1]].tolist())
+                start -= int(words.first[owner])
+                spans[owner].append((start, start + patterns.length))
+    named = [sorted({table.ids[k] for k in items.get(i, ())} - {None}) for i in range(len(texts))]
     merged = [_merge(spans.get(i, ())) for i in range(len(texts))]
     return [
         pa.array(np.diff(words.first)),
         pa.array([[a for a, _ in m] for m in merged], pa.list_(pa.int64())),
         pa.array([[b for _, b in m] for m in merged], pa.list_(pa.int64())),
-        pa.array([sorted(items.get(i, ())) for i in range(len(texts))], pa.list_(pa.string())),
+        pa.array(named, pa.list_(pa.string())),
     ]
 
 
@@ -154,14 +179,17 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text
     The benchmark's size is measured first. Tables of up to `table_bytes` of item text are broadcast; a
     larger benchmark takes several tables, which search the documents one after the other.
     """
-    size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
-    blocks = int(size // table_bytes) + 1
+    if name.lower() in (c.lower() for c in docs.columns):
+        raise ValueError(f"docs already has a column {name}")
+    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("text IS NOT NULL").distinct()
+    blocks = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // table_bytes) + 1
     values, out, parts = byte_values(SEPARATORS), docs, []
     for block in range(blocks):
-        own = benchmark if blocks == 1 else benchmark.where(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == block)
-        tables = docs.sparkSession.sparkContext.broadcast(build_patterns([tuple(r) for r in own.select(item_id, item_text).collect()], window))
+        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
+        texts = pa.concat_arrays([pa.array([], own["text"].type), *own["text"].chunks])
+        table = docs.sparkSession.sparkContext.broadcast(build_table(own["id"].to_pylist(), texts, window))
         parts.append(free_name(out, f"search_{block}"))
-        out = with_results(out, text, RESULT, parts[-1], lambda texts, tables=tables: search(texts, tables.value, values))
+        out = with_results(out, text, RESULT, parts[-1], lambda texts, table=table: search(texts, table.value, values))
     hit = F.size(F.array_distinct(F.flatten(F.array(*(_hit_words(p) for p in parts))))) if blocks > 1 else _span_length(parts[0])
     items = F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(p)["items"] for p in parts)))))
     words, hit = F.col(parts[0])["n_words"], hit.cast("long")

@@ -1,12 +1,13 @@
 """Score documents by masked pseudo-likelihood under a network trained on the same corpus.
 
 Every word is predicted from the words on both sides of it, in two steps: first its class, then the word
-within the class. The corpus's most frequent words are classes of their own, and the others are classed by
-length.
+within the class. The corpus's most frequent words are classes of their own. The others are classed by
+length and by a part of their hash, so that words of one length are told apart by their neighbours.
 
-- The network predicts the class from the classes of both neighbours. The whole corpus is counted into the
-  table of all (left, word, right) triples of classes. A hidden layer over the two neighbours' embeddings is
-  trained in numpy on those counts, so each epoch covers every word of the corpus.
+- The network predicts the class from both neighbours, of which it sees the word itself if it is frequent,
+  and else the length. The whole corpus is counted into the table of all (left, right, word) triples. A
+  hidden layer over the two neighbours' embeddings is trained in numpy on those counts, so each epoch covers
+  every word of the corpus.
 - The word's share of its class comes from the vocabulary, a Spark table of all words of the corpus. It
   grows with the corpus, and is joined with the words of the texts.
 
@@ -28,18 +29,25 @@ from daybook.llm.staging import staged
 from daybook.llm.word_hashes import Words, byte_values, hash_words
 
 SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"
-#: Class 0 is the edge of a text; then come the frequent words, and last the other words by length.
-CLASSES, LENGTH_CLASSES = 128, 16
-FREQUENT = CLASSES - LENGTH_CLASSES - 1
-HIDDEN, EPOCHS, RATE, SEED = 48, 300, 0.03, 11
+#: Neighbour 0 is the edge of a text; then come the frequent words, and last the other words by length.
+NEIGHBOURS, LENGTHS = 128, 16
+FREQUENT = NEIGHBOURS - LENGTHS - 1
+#: A predicted word has the same classes, but each length is split into PARTS by the words' hashes.
+PARTS = 16
+CLASSES = FREQUENT + 1 + LENGTHS * PARTS
+HIDDEN, EPOCHS, BATCHES, RATE, SEED = 48, 60, 8, 0.02, 11
 #: Shares of a class are kept as multiples of 1 / STEPS in log space: sums of them are exact in any order.
 STEPS = 1 << 20
 
 CLASS_SCORE = StructType([StructField("n_words", LongType()), StructField("n_classed", LongType()), StructField("log_likelihood", DoubleType())])
 
 
-def _length_classes(words: Words) -> np.ndarray:
-    return CLASSES - LENGTH_CLASSES + np.minimum(words.ends - words.starts, LENGTH_CLASSES) - 1
+def _lengths(words: Words) -> np.ndarray:
+    return np.minimum(words.ends - words.starts, LENGTHS) - 1
+
+
+def _rare_classes(words: Words) -> np.ndarray:
+    return FREQUENT + 1 + _lengths(words) * PARTS + (words.hashes % np.uint64(PARTS)).astype(np.int64)
 
 
 def _is_frequent(hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,11 +62,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in slices(batches, 0):
         words = hash_words(*utf8(piece.column(0)), byte_values(SEPARATORS))
         found, first, counts = np.unique(words.hashes.view(np.int64), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(_length_classes(words)[first]), pa.array(counts)], ["word", "class", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(_rare_classes(words)[first]), pa.array(counts)], ["word", "class", "n"])
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One row (word, class, n) for each distinct word of the corpus: its hash, class by length, and count."""
+    """One row (word, class, n) for each distinct word of the corpus: its hash, class among rare words, and count."""
     counts = docs.select(text).mapInArrow(_count_words, "word long, class long, n long")
     return staged(counts.groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")), "word-counts")
 
@@ -71,7 +79,7 @@ def frequent_words(counts: DataFrame) -> np.ndarray:
 def vocabulary(counts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """One row (word, log_share) for each word that is not frequent: the log of its share of its class."""
     classed = counts.where(~F.col("word").isin(frequent.tolist()))
-    totals = classed.groupBy("class").agg(F.sum("n").alias("total"))  # LENGTH_CLASSES rows at most
+    totals = classed.groupBy("class").agg(F.sum("n").alias("total"))  # LENGTHS * PARTS rows at most
     share = F.log(F.col("n") / F.col("total"))
     return classed.join(F.broadcast(totals), "class").select("word", (F.round(share * STEPS) / STEPS).alias("log_share"))
 
@@ -106,66 +114,73 @@ def _text_keys(text: str) -> list[Column]:
 
 
 def triples(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the (left, word, right) triple of classes for each word, and each text's number of words."""
+    """The number of the (left, right, word) triple of each word, and each text's number of words."""
     words = hash_words(*utf8(texts), byte_values(SEPARATORS))
     often, at = _is_frequent(words.hashes.view(np.int64), frequent)
-    classes = np.where(often, at + 1, _length_classes(words))
-    left, right = np.zeros_like(classes), np.zeros_like(classes)
-    left[1:], right[:-1] = classes[:-1], classes[1:]
+    seen_as = np.where(often, at + 1, FREQUENT + 1 + _lengths(words))
+    left, right = np.zeros_like(seen_as), np.zeros_like(seen_as)
+    left[1:], right[:-1] = seen_as[:-1], seen_as[1:]
     sizes = np.diff(words.first)
     filled = sizes > 0
     left[words.first[:-1][filled]] = 0
     right[words.first[1:][filled] - 1] = 0
-    return (left * CLASSES + classes) * CLASSES + right, sizes
+    return (left * NEIGHBOURS + right) * CLASSES + np.where(often, at + 1, _rare_classes(words)), sizes
 
 
 def count_triples(docs: DataFrame, frequent: np.ndarray, text: str = "text") -> np.ndarray:
-    """How often each word class stands between each two others, over all texts: [left, right, word]."""
+    """How often each class of words stands between each two neighbours, over all texts: [left and right, word]."""
+    size = NEIGHBOURS**2 * CLASSES
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**3, np.int64)
+        total = np.zeros(size, np.int64)
         for piece in slices(batches, 0):
             found, counts = np.unique(triples(piece.column(0), frequent)[0], return_counts=True)
             total[found] += counts
         found = np.flatnonzero(total)
         for part in np.array_split(found, len(found) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], ["triple", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["triple", "n"])
 
-    counted = docs.select(text).mapInArrow(run, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(CLASSES**3)
-    total[counted["triple"].to_numpy()] = counted["n"].to_numpy()  # at most CLASSES**3 rows
-    return total.reshape(CLASSES, CLASSES, CLASSES).transpose(0, 2, 1)
+    counted = docs.select(text).mapInArrow(run, "triple int, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(size, np.float32)
+    total[counted["triple"].to_numpy()] = counted["n"].to_numpy()  # at most `size` rows
+    return total.reshape(NEIGHBOURS**2, CLASSES)
 
 
 def train(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of each word class between each two others: [left, right, word]."""
+    """Log-probability of each class of words between each two neighbours: [left and right, word]."""
     rng = np.random.default_rng(SEED)
-    seen = counts.reshape(CLASSES**2, CLASSES)
-    contexts = np.flatnonzero(seen.sum(axis=1))
-    share = (seen[contexts] / max(seen.sum(), 1)).astype(np.float32)
-    mass = share.sum(axis=1, keepdims=True)
-    left, right = np.eye(CLASSES, dtype=np.float32)[contexts // CLASSES], np.eye(CLASSES, dtype=np.float32)[contexts % CLASSES]
-    frequency = np.log(seen.sum(axis=0) / max(seen.sum(), 1) + 1e-6)
-    weights = [rng.normal(0, 0.3, (CLASSES, HIDDEN)), rng.normal(0, 0.3, (CLASSES, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, 0.1, (HIDDEN, CLASSES)), frequency]
-    weights = [w.astype(np.float32) for w in weights]
+    mass = counts.sum(axis=1, dtype=np.float64)
+    contexts = np.flatnonzero(mass)
+    frequency = np.log(counts.sum(axis=0, dtype=np.float64) / max(mass.sum(), 1) + 1e-7)
+    shapes = (NEIGHBOURS, HIDDEN), (NEIGHBOURS, HIDDEN), (HIDDEN, CLASSES)
+    left, right, out = (rng.normal(0, spread, shape) for shape, spread in zip(shapes, (0.3, 0.3, 0.1), strict=True))
+    weights = [w.astype(np.float32) for w in (left, right, np.zeros(HIDDEN), out, frequency)]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
 
     def predict(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(a + b + weights[2])
+        hidden = np.tanh(weights[0][a] + weights[1][b] + weights[2])
         scores = hidden @ weights[3] + weights[4]
         scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-    for epoch in range(1, EPOCHS + 1 if len(contexts) else 1):
-        hidden, log_p = predict(left @ weights[0], right @ weights[1])
-        error = np.exp(log_p) * mass - share
-        back = error @ weights[3].T * (1 - hidden**2)
-        slopes = [left.T @ back, right.T @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
-        for w, slope, m, v in zip(weights, slopes, first, second, strict=True):  # Adam
-            m += 0.1 * (slope - m)
-            v += 0.01 * (slope**2 - v)
-            w -= RATE * (m / (1 - 0.9**epoch)) / (np.sqrt(v / (1 - 0.99**epoch)) + 1e-8)
-    each = np.arange(CLASSES**2)
-    return predict(weights[0][each // CLASSES], weights[1][each % CLASSES])[1].reshape(CLASSES, CLASSES, CLASSES)
+        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        return hidden, scores
+
+    step = 0
+    for epoch in range(EPOCHS if len(contexts) else 0):
+        rate = RATE * (1 - epoch / EPOCHS)
+        for batch in np.array_split(rng.permutation(contexts), min(BATCHES, len(contexts))):
+            step += 1
+            hidden, log_p = predict(batch // NEIGHBOURS, batch % NEIGHBOURS)
+            weight = (1 / mass[batch].sum()).astype(np.float32)
+            error = np.exp(log_p) * (mass[batch, None] * weight).astype(np.float32) - counts[batch] * weight
+            back = error @ weights[3].T * (1 - hidden**2)
+            sides = [np.eye(NEIGHBOURS, dtype=np.float32)[side] for side in (batch // NEIGHBOURS, batch % NEIGHBOURS)]
+            slopes = [sides[0].T @ back, sides[1].T @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
+            for w, slope, m, v in zip(weights, slopes, first, second, strict=True):  # Adam
+                m += 0.1 * (slope - m)
+                v += 0.01 * (slope**2 - v)
+                w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+    each = np.arange(NEIGHBOURS**2)
+    return predict(each // NEIGHBOURS, each % NEIGHBOURS)[1]
 
 
 def score_documents(docs: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
@@ -177,7 +192,7 @@ def score_documents(docs: DataFrame, text: str = "text", name: str = "score") ->
     """
     counts = count_words(docs, text)
     frequent = frequent_words(counts)
-    table = np.ascontiguousarray(train(count_triples(docs, frequent, text)).transpose(0, 2, 1)).ravel()
+    table = train(count_triples(docs, frequent, text)).ravel()
     told = docs.sparkSession.sparkContext.broadcast((frequent, table))  # of fixed size
 
     def compute(texts: pa.Array) -> list[pa.Array]:
@@ -185,7 +200,7 @@ def score_documents(docs: DataFrame, text: str = "text", name: str = "score") ->
         numbers, sizes = triples(texts, frequent)
         ends = np.cumsum(sizes)
         sums = np.concatenate([[0], np.cumsum(table[numbers], dtype=np.float64)])
-        classed = np.concatenate([[0], np.cumsum(numbers // CLASSES % CLASSES >= CLASSES - LENGTH_CLASSES)])
+        classed = np.concatenate([[0], np.cumsum(numbers % CLASSES > FREQUENT)])
         return [pa.array(sizes), pa.array(classed[ends] - classed[ends - sizes]), pa.array(sums[ends] - sums[ends - sizes])]
 
     scored = with_results(docs, text, CLASS_SCORE, name, compute)
