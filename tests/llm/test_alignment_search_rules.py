@@ -153,6 +153,17 @@ def test_forests_reject_what_labels_confirm(spark):
     assert np.mean([got[i].kept for i, poor in held_out if not poor]) > 0.98
 
 
+def test_every_labelled_document_counts(spark):
+    """Five poor texts, as many as a forest needs, decide among 30,000 good ones."""
+    rng = random.Random(6)
+    usual = [prose(rng, 55) for _ in range(50)]
+    noisy = [prose(rng, 60).replace(" ", "%%% ") for _ in range(6)]
+    docs = table(spark, [*((k, usual[k % 50]) for k in range(30_000)), *((30_005 + k, t) for k, t in enumerate(noisy))])
+    labels = spark.range(30_010).where("id NOT BETWEEN 30000 AND 30004").selectExpr("id AS doc_id", "int(id < 30000) AS quality")
+    got = quality_rules.judge_by_rules(docs, labels).groupBy("rules.kept").count().collect()
+    assert dict(got) == {True: 30_000, False: 6}
+
+
 def test_rules_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     rng = random.Random(5)
