@@ -46,10 +46,16 @@ def copies_of(typed: DataFrame, events: DataFrame, key: str = "event_id") -> Dat
     return typed.join(ids, typed[key].eqNullSafe(ids["_id"]), "left_semi")
 
 
-def affected_dates(typed: DataFrame, scan: DataFrame, window: RunWindow) -> DataFrame:
-    """Distinct non-NULL business dates a run must republish."""
-    moved = copies_of(typed, scan).select("business_date").where(F.col("business_date").isNotNull())
-    return moved.union(window_dates(typed, window)).distinct()
+def moved_copies(typed: DataFrame) -> DataFrame:
+    """(event_id, business_date) pairs of the events whose copies carry several dates; a small part of a usual feed."""
+    dates = typed.where(F.col("business_date").isNotNull()).groupBy("event_id").agg(F.collect_set("business_date").alias("dates"))
+    return dates.where(F.size("dates") > 1).select("event_id", F.explode("dates").alias("business_date"))
+
+
+def affected_dates(typed: DataFrame, scan: DataFrame, window: RunWindow, moved: DataFrame | None = None) -> DataFrame:
+    """Distinct non-NULL business dates a run must republish. With the feed's `moved_copies`, only these are searched."""
+    copies = copies_of(typed, scan) if moved is None else scan.select("event_id", "business_date").union(copies_of(moved, scan))
+    return copies.select("business_date").where(F.col("business_date").isNotNull()).union(window_dates(typed, window)).distinct()
 
 
 def on_dates(df: DataFrame, dates: DataFrame) -> DataFrame:

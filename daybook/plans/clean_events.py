@@ -57,7 +57,7 @@ class CleanEvents:
 
     def feed(self) -> PreparedFeed:
         """The clean events as daily runs, backfills and queue replays read them."""
-        return PreparedFeed(self.read(), None, validated=True, staged=True)
+        return PreparedFeed(self.read(), None, validated=True, by_date=True)
 
     def withdraw_files(self, prefix: str, tables: RunTables) -> list[dt.date]:
         """Take out the rows whose source_file starts with `prefix`, and republish every date they touched.

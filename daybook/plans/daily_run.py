@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,8 +101,10 @@ class PreparedFeed:
     typed: DataFrame
     checked: DataFrame | None
     validated: bool
-    staged: bool = False
+    by_date: bool = False  # whether the rows lie in folders by business date
     path: str | None = None
+    moved: DataFrame | None = None  # scope.moved_copies of the typed rows, if several runs share them
+    results: tuple[DataFrame, DataFrame] | None = None  # detail, in folders by date, and mart of all dates that the runs affect
 
     def __enter__(self) -> "PreparedFeed":
         return self
@@ -121,25 +123,39 @@ def require_quarantine(feed: PreparedFeed, tables: RunTables) -> None:
 def prepare_feed(raw: DataFrame, validated: bool = True, staged: bool = True) -> PreparedFeed:
     """Type (and validate) the raw feed once for everything a run reads.
 
-    With `staged`, the typed rows, with the stored text and the failed check
-    when validating, are written once as Parquet under the checkpoint
-    directory, partitioned by business date, and read back: each row is
-    parsed once, and the run's scans and date lookups read typed columns and
-    prune partitions instead of re-parsing the text in every pass.
+    With `staged`, the typed rows, with the failed check when validating, are
+    written once as Parquet under the checkpoint directory, partitioned by
+    business date, and read back: each row is parsed once, and the run's scans
+    read typed columns and prune partitions instead of parsing the text in
+    every pass. Each task writes the rows that it read, so nothing is shuffled,
+    and only invalid rows keep their stored text.
     """
     checked = with_quarantine_reason(raw) if validated else normalize_events(raw)
     path = None
     if staged:
         spark = raw.sparkSession
-        date_col = "typed_business_date" if validated else "business_date"
         path = new_workspace(spark, "typed_feed")
-        checked.hint("rebalance", date_col).write.partitionBy(date_col).parquet(path)
-        checked = spark.read.schema(checked.schema).parquet(path).select(*checked.columns)
+        if validated:
+            invalid = F.col("reason").isNotNull()
+            checked = checked.withColumns({c: F.when(invalid, F.col(c)) for c in ("amount", "business_date", "ingested_at")})
+        date_col = "typed_business_date" if validated else "business_date"
+        checked.write.partitionBy(date_col).parquet(f"{path}/events")
+        checked = spark.read.schema(checked.schema).parquet(f"{path}/events").select(*checked.columns)
     if validated:
         return PreparedFeed(valid_events(checked), checked, True, staged, path)
     return PreparedFeed(checked, None, False, staged, path)
 
 
+def share_results(feed: PreparedFeed, window: RunWindow) -> PreparedFeed:
+    """The staged feed with the detail and mart of every date that runs within `window` affect, computed once for all of them."""
+    spark = feed.typed.sparkSession
+    moved = stage(scope.moved_copies(feed.typed))
+    dates = stage(scope.affected_dates(feed.typed, scope.lookback_scan(feed.typed, window, feed.by_date), window, moved))
+    table = DateTable(spark, f"{feed.path}/detail", schemas.DETAIL)
+    table.overwrite(scope.recompute_detail(feed.typed, dates))
+    return replace(feed, moved=moved, results=(table.read(), stage(marts.daily_mart(table.read()))))
+
+
 def run_window(
     feed: DataFrame | PreparedFeed,
     tables: RunTables,
@@ -163,16 +179,17 @@ def run_window(
     typed, checked = feed.typed, feed.checked
     spark = typed.sparkSession
 
-    scan = scope.lookback_scan(typed, window, split_axes=feed.staged)
+    scan = scope.lookback_scan(typed, window, split_axes=feed.by_date)
     if scan.isEmpty():
         _step(on_step, "empty")
         return RunResult(window, "empty")
 
-    dates = sorted({r[0] for r in scope.affected_dates(typed, scan, window).collect()} - idle_days)
-    dates_df = lit_dates(spark, dates)
-    detail = stage(scope.recompute_detail(typed, dates_df))
-    # Built from the staged detail with exact sums, so the check and the write see the same rows.
-    mart = marts.daily_mart(detail)
+    dates = sorted({r[0] for r in scope.affected_dates(typed, scan, window, feed.moved).collect()} - idle_days)
+    if feed.results:
+        detail, mart = (rows.where(F.col("business_date").isin(dates)) for rows in feed.results)
+    else:
+        detail = stage(scope.recompute_detail(typed, lit_dates(spark, dates)))
+        mart = stage(marts.daily_mart(detail))  # the check and the write see the same rows
     _step(on_step, "staged")
 
     found = checks.collect_violations(checks.mart_violations(mart))
@@ -189,7 +206,7 @@ def run_window(
         quarantined = write_quarantine(checked, tables.quarantine_path)
         _step(on_step, "quarantine_written")
     tables.detail.ensure()
-    tables.detail.replace_dates(detail, dates)
+    tables.detail.replace_dates(detail, dates, gathered=feed.results is not None)
     _step(on_step, "detail_written")
     tables.mart.ensure()
     tables.mart.replace_dates(mart, dates)
@@ -217,7 +234,7 @@ def backfill(feed, tables: RunTables, first_run_date, last_run_date, lookback_da
             return backfill(own, tables, first_run_date, last_run_date, lookback_days, **kwargs)
     span = RunWindow.spanning(first_run_date, last_run_date, lookback_days)
     axes = F.explode(F.array("business_date", utc_date("ingested_at"))).alias("day")
-    read = {r.day for r in scope.lookback_scan(feed.typed, span, split_axes=feed.staged).select(axes).distinct().collect()}
+    read = {r.day for r in scope.lookback_scan(feed.typed, span, split_axes=feed.by_date).select(axes).distinct().collect()}
     runs = [RunWindow.for_run(d, lookback_days).days() for d in RunWindow(as_date(first_run_date), as_date(last_run_date)).days()]
     covered = {day for days in runs if not read.isdisjoint(days) for day in days}
     return run_window(feed, tables, span, idle_days=frozenset(span.days()) - covered, **kwargs)
@@ -228,13 +245,19 @@ def run_days_in_order(
 ) -> list[RunResult]:
     """Catch up missed days the way a scheduler does: one run at a time, in date order.
 
-    The feed is typed once and shared; the quarantine, which every run would
-    rewrite with the same rows, is written by the first run that publishes.
+    The feed is typed once and shared, and so are the rows it gives for the
+    dates that the runs affect; each run checks and publishes those of its own
+    dates. The quarantine, which every run would rewrite with the same rows, is
+    written by the first run that publishes.
     """
     results = []
+    days = sorted(as_date(d) for d in run_dates)
+    if not days:
+        return results
     quarantine_due = True
     with prepare_feed(raw, validated) as feed:
-        for day in sorted(RunWindow.for_run(d, lookback_days).end for d in run_dates):
+        feed = share_results(feed, RunWindow.spanning(days[0], days[-1], lookback_days))
+        for day in days:
             result = run_day(feed, tables, day, lookback_days, write_quarantine_rows=quarantine_due, **kwargs)
             quarantine_due = quarantine_due and result.outcome != "published"
             results.append(result)

@@ -85,14 +85,15 @@ class DateTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
     # -- writing -----------------------------------------------------------
-    def _writer(self, df: DataFrame):
-        """A partitioned writer; rows are first rebalanced by date.
+    def _writer(self, df: DataFrame, gathered: bool = False):
+        """A partitioned writer; rows are first rebalanced by date, unless they are `gathered` by date already.
 
         The rebalance lets adaptive execution gather each date's rows into
         few tasks (splitting a date that is too large, merging small ones), so
         a date gets a few reasonably sized files instead of one per task.
         """
-        return df.select(*self.columns).hint("rebalance", self.date_col).write.partitionBy(*self.partitions)
+        rows = df.select(*self.columns)
+        return (rows if gathered else rows.hint("rebalance", self.date_col)).write.partitionBy(*self.partitions)
 
     def ensure(self) -> "DateTable":
         """Create the table empty if it does not exist, and complete a swap of dates that was stopped."""
@@ -108,19 +109,19 @@ class DateTable:
     def append(self, df: DataFrame) -> None:
         self._writer(df).mode("append").parquet(self.path)
 
-    def replace_partitions(self, df: DataFrame) -> None:
+    def replace_partitions(self, df: DataFrame, gathered: bool = False) -> None:
         """Make `df` the content of every partition it carries; all others are untouched."""
-        self._writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(df, gathered).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def replace_dates(self, df: DataFrame, dates: Iterable[dt.date]) -> None:
+    def replace_dates(self, df: DataFrame, dates: Iterable[dt.date], gathered: bool = False) -> None:
         """Make `df` the content of every date it carries and of every date in `dates`.
 
         Dates in `dates` without rows in `df` end empty; all other dates are untouched.
-        `df` must not be computed from this table (stage it first).
+        `df` must not be computed from this table (stage it first). Rows that another table by date was read from are `gathered`.
         """
         dates = set(dates)
         carried = {r[0] for r in df.select(self.date_col).distinct().collect()}
-        self.replace_partitions(df)
+        self.replace_partitions(df, gathered)
         self.clear_dates(d for d in dates if d not in carried and d is not None)
 
     def swap_dates(self, df: DataFrame, dates: Iterable[dt.date]) -> None:

@@ -62,3 +62,14 @@ def test_staged_run_scan_prunes_dates_and_pushes_arrival_range(spark):
     assert "PartitionFilters: [isnotnull(typed_business_date" in p
     assert "GreaterThanOrEqual(typed_ingested_at" in p
     assert scan.count() == 8  # the nine rows of the window minus event 10, which has no amount
+
+
+def test_runs_in_order_compute_the_detail_once(spark, scratch, monkeypatch):
+    from daybook.plans import daily_run
+
+    calls = []
+    compute = scope.recompute_detail
+    monkeypatch.setattr(scope, "recompute_detail", lambda *a: calls.append(a) or compute(*a))
+    tables = daily_run.RunTables.at(spark, *(os.path.join(scratch, t) for t in ("detail", "mart", "quarantine")))
+    done = daily_run.run_days_in_order(raw_df(spark, EDGE_ROWS), tables, ["2024-03-11", "2024-03-10"])
+    assert [r.outcome for r in done] == ["published"] * 2 and len(calls) == 1
