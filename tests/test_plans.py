@@ -6,9 +6,9 @@ from daybook import schemas
 from daybook.functions.window import RunWindow
 from daybook.operators import marts, scope
 from daybook.operators.dedup import consolidate, dedup_events
-from daybook.operators.typed_feed import normalize_events
+from daybook.operators.typed_feed import normalize_events, quarantined_events, with_quarantine_reason
 from tests.fixtures import EDGE_ROWS
-from tests.helpers import raw_df
+from tests.helpers import assert_same_rows, raw_df
 
 
 def plan(df) -> str:
@@ -64,6 +64,15 @@ def test_staged_run_scan_prunes_dates_and_pushes_arrival_range(spark):
     assert scan.count() == 8  # the nine rows of the window minus event 10, which has no amount
 
 
+def test_staged_feed_keeps_text_of_invalid_rows_only(spark):
+    from daybook.plans.daily_run import prepare_feed
+
+    raw = raw_df(spark, EDGE_ROWS)
+    with prepare_feed(raw, validated=True) as feed:
+        assert feed.checked.where("reason IS NULL AND (ingested_at IS NOT NULL OR amount IS NOT NULL)").count() == 0
+        assert_same_rows(quarantined_events(feed.checked), [tuple(r) for r in quarantined_events(with_quarantine_reason(raw)).collect()])
+
+
 def test_runs_in_order_compute_the_detail_once(spark, scratch, monkeypatch):
     from daybook.plans import daily_run
 
