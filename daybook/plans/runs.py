@@ -74,12 +74,12 @@ def scans_by_window(typed: DataFrame, windows: DataFrame) -> DataFrame:
 def affected_by_window(typed: DataFrame, scans: DataFrame, windows: DataFrame) -> DataFrame:
     """(window, business_date) pairs: each window's days plus the dates of all copies of the events it read."""
     ids = scans.select(*WINDOW_KEY, F.col("event_id").alias("_id")).distinct()
-    # Distinct (event, date) pairs first: an event with very many copies then
-    # contributes one row per date it carries, not one per copy and window.
-    copies = typed.select("event_id", "business_date").where(F.col("business_date").isNotNull()).distinct()
+    # Only events with several dates are searched for further copies; all others add the date that was read.
+    copies = scope.moved_copies(typed)
     moved = copies.join(ids, copies["event_id"].eqNullSafe(ids["_id"])).select(*WINDOW_KEY, "business_date")
+    read = scans.select(*WINDOW_KEY, "business_date").where(F.col("business_date").isNotNull())
     own = windows.select(*WINDOW_KEY, F.explode(F.sequence("window_start", "window_end")).alias("business_date"))
-    return moved.unionByName(own).distinct()
+    return moved.unionByName(read).unionByName(own).distinct()
 
 
 def detail_by_window(scans: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,7 +177,7 @@ def replay_queue(
     if not all_dates:
         return results
     detail = stage(scope.recompute_detail(feed.typed, lit_dates(spark, all_dates)))
-    mart = marts.daily_mart(detail)
+    mart = stage(marts.daily_mart(detail))
     checks.require_clean(checks.mart_violations(mart))
     if feed.checked is not None:
         write_quarantine(feed.checked, tables.quarantine_path)
