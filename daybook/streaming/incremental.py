@@ -110,13 +110,12 @@ class IncrementalPublisher:
             typed = stage(normalize_events(batch))
         if typed.isEmpty():
             return
-        incoming = dedup_events(typed)
-        previous = scope.copies_of(self.store.read(), incoming)
-        winners = stage(dedup_events(previous.unionByName(incoming)))
+        previous = scope.copies_of(self.store.read(), typed)
+        winners = stage(dedup_events(previous.unionByName(typed)))
         days = {r[0] for r in typed.select(day_key()).distinct().collect()}
         days |= {r[0] for r in previous.select(day_key()).distinct().collect()}
         keys = sorted(days)
-        ids = incoming.select(F.col("event_id").alias("_id"))
+        ids = winners.select(F.col("event_id").alias("_id"))
         kept = self.store.read_days(keys)
         kept = kept.join(ids, kept["event_id"].eqNullSafe(ids["_id"]), "left_anti")
         self.saved.save(kept.unionByName(winners), keys)

@@ -99,3 +99,13 @@ def test_batch_stopped_between_tables_is_completed(spark, scratch, table):
     detail = consolidate(normalize_events(raw_df(spark, typed)))
     assert_same_rows(again.detail.read(), [tuple(r) for r in detail.collect()])
     assert_same_rows(again.mart.read(), [tuple(r) for r in marts.daily_mart(detail).collect()])
+
+
+def test_a_batch_decides_its_winners_once(spark, scratch, monkeypatch):
+    from daybook.streaming import incremental
+
+    calls = []
+    decide = incremental.dedup_events
+    monkeypatch.setattr(incremental, "dedup_events", lambda *a: calls.append(a) or decide(*a))
+    incremental.IncrementalPublisher(spark, scratch).process(raw_df(spark, EDGE_ROWS), 0)
+    assert len(calls) == 1
