@@ -50,7 +50,7 @@ def repair_published(events: DataFrame, tables: RunTables) -> DataFrame:
     """
     judged = stage(events.select(DATE).distinct())
     detail = stage(consolidate(events))
-    pairs = {"detail": (tables.detail.ensure(), detail), "mart": (tables.mart.ensure(), marts.daily_mart(detail))}
+    pairs = {"detail": (tables.detail.ensure(), detail), "mart": (tables.mart.ensure(), stage(marts.daily_mart(detail)))}
     differing = [differing_dates(scope.on_dates(table.read(), judged), right.select(*table.columns)) for table, right in pairs.values()]
     dates = stage(differing[0].union(differing[1]).distinct())
     found = dates
