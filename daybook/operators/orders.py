@@ -48,6 +48,9 @@ def double_submissions(events: DataFrame, within_minutes: int = RESUBMITTED_WITH
     """
     key, order = ["customer_id", "amount"], ("placed_at", "first_event")
     orders = placed_orders(events).where("customer_id IS NOT NULL")
+    # Most orders share customer and amount with no other, and need not be put in order.
+    repeated = orders.groupBy(*key).agg(F.count("*").alias("orders")).where("orders > 1").select(*key)
+    orders = orders.join(repeated, key, "left_semi")
     near = last_so_far(orders, key, *order, F.col("placed_at"), "before")
     apart = F.unix_micros("placed_at") - F.unix_micros("before") > within_minutes * 60_000_000
     opens = F.when(F.col("before").isNull() | apart, F.col("order_id"))

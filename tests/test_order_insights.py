@@ -52,6 +52,11 @@ def test_double_submissions_form_chains(spark):
     assert rows_of(found) == multiset([(o, 7, 5.0, t, 10, 3) for o, t in ((10, at(0)), (11, at(60)), (12, at(115)))])
 
 
+def test_only_orders_with_a_repeated_amount_are_put_in_order(spark):
+    found = orders.double_submissions(events(spark, []))
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_usual_amount_is_the_exact_median(spark):
     rows = [(k, k, 1, "paid", a, at(k)) for k, a in enumerate([1.0, 2.0, 3.0, 10.0, 250.0, 251.0])]
     assert [r.usual_amount for r in orders.usual_amounts(events(spark, rows)).collect()] == [6.5]
