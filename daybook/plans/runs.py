@@ -2,23 +2,24 @@
 
 The run queue is control data (a few requests per day), so its ordered list
 is read on the driver to schedule runs. Everything computed per window runs
-as one distributed job over all windows: each typed row is matched to the
-windows containing its business date or arrival date through an equi-join on
-the day, against the small table of (window, day) pairs.
+as one distributed job over all windows: each typed row carries the numbers of
+the windows containing its business date or arrival date, so it is shuffled
+once, however many windows read it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.parsing import utc_date
 from daybook.functions.window import DEFAULT_LOOKBACK_DAYS, RunWindow
 from daybook.operators import checks, marts, scope
-from daybook.operators.dedup import consolidate, event_order, latest_per_key
+from daybook.operators.dedup import event_order, latest_per_key
 from daybook.operators.reconcile import window_vs_full_diff
 from daybook.plans.daily_run import PreparedFeed, RunResult, RunTables, prepare_feed, require_quarantine, write_quarantine
 from daybook.sources.tables import lit_dates, stage
@@ -56,67 +57,103 @@ def request_windows(runs: DataFrame) -> DataFrame:
     return w.withColumns({"window_start": F.date_sub("run_date", F.col("lookback_days")), "window_end": F.col("run_date")})
 
 
-def window_days(windows: DataFrame) -> DataFrame:
-    """(window, day) pairs, one per calendar day of each window."""
-    return windows.select(*WINDOW_KEY, "window_start", "window_end", F.explode(F.sequence("window_start", "window_end")).alias("day"))
+def numbered(windows: DataFrame) -> DataFrame:
+    """The windows with a number each, from 1, in the column `window`."""
+    return windows.withColumn("window", F.row_number().over(Window.orderBy(*WINDOW_KEY)))
 
 
-def scans_by_window(typed: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every typed row once per requested window whose scan reads it, tagged with the window key."""
-    days = window_days(windows)
-    by_business = typed.join(days, typed["business_date"] == days["day"]).drop("day")
-    arrival = typed.withColumn("_arrival", utc_date("ingested_at"))
-    in_business = F.coalesce(F.col("business_date").between(F.col("window_start"), F.col("window_end")), F.lit(False))
-    by_arrival = arrival.join(days, arrival["_arrival"] == days["day"]).where(~in_business).drop("day", "_arrival")
-    return by_business.unionByName(by_arrival)
+def read_by_windows(typed: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every typed row once, with the sorted numbers of the windows whose scan reads it in the array `windows`."""
+    days = windows.select("window", F.explode(F.sequence("window_start", "window_end")).alias("day"))
+    sets = days.groupBy("day").agg(F.collect_list("window").alias("set"))
+    by_business = F.broadcast(sets.select(F.col("day").alias("_business"), F.col("set").alias("_by_business")))
+    by_arrival = F.broadcast(sets.select(F.col("day").alias("_arrival"), F.col("set").alias("_by_arrival")))
+    found = typed.join(by_business, typed["business_date"] == F.col("_business"), "left").join(
+        by_arrival, utc_date(typed["ingested_at"]) == F.col("_arrival"), "left"
+    )
+    none = F.array().cast("array<int>")
+    both = F.array_sort(F.array_union(F.coalesce("_by_business", none), F.coalesce("_by_arrival", none)))
+    return found.select(*typed.columns, both.alias("windows"))
+
+
+def latest_by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of every key under `order`, for each window among the rows that it reads.
+
+    A row stays once with all windows in which it is first, if the same windows read all rows of its key. Only the other
+    keys are taken apart by window, after the shuffle.
+    """
+    group = Window.partitionBy(*keys)
+    alike = F.min("windows").over(group) == F.max("windows").over(group)
+    apart = F.when(alike, F.array("windows")).otherwise(F.transform("windows", lambda w: F.array(w)))
+    parts = rows.withColumn("_parts", apart).withColumn("windows", F.explode("_parts")).drop("_parts")
+    return latest_per_key(parts, [*keys, "windows"], order)
 
 
-def affected_by_window(typed: DataFrame, scans: DataFrame, windows: DataFrame) -> DataFrame:
+def affected_by_window(typed: DataFrame, read: DataFrame, windows: DataFrame) -> DataFrame:
     """(window, business_date) pairs: each window's days plus the dates of all copies of the events it read."""
-    ids = scans.select(*WINDOW_KEY, F.col("event_id").alias("_id")).distinct()
+    ids = read.select(F.col("event_id").alias("_id"), "windows")
     # Only events with several dates are searched for further copies; all others add the date that was read.
     copies = scope.moved_copies(typed)
-    moved = copies.join(ids, copies["event_id"].eqNullSafe(ids["_id"])).select(*WINDOW_KEY, "business_date")
-    read = scans.select(*WINDOW_KEY, "business_date").where(F.col("business_date").isNotNull())
-    own = windows.select(*WINDOW_KEY, F.explode(F.sequence("window_start", "window_end")).alias("business_date"))
-    return moved.unionByName(read).unionByName(own).distinct()
+    moved = copies.join(ids, copies["event_id"].eqNullSafe(ids["_id"])).select("windows", "business_date")
+    dates = moved.unionByName(read.select("windows", "business_date").where(F.col("business_date").isNotNull())).distinct()
+    own = windows.select("window", F.explode(F.sequence("window_start", "window_end")).alias("business_date"))
+    pairs = dates.select(F.explode("windows").alias("window"), "business_date").unionByName(own).distinct()
+    return pairs.join(F.broadcast(windows.select("window", *WINDOW_KEY)), "window").select(*WINDOW_KEY, "business_date")
+
 
+def detail_by_window(read: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events each window keeps, and the detail it builds from them alone; both with the array `windows`.
 
-def detail_by_window(scans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events each window keeps, and the detail it builds from them alone."""
-    kept = latest_per_key(scans, [*WINDOW_KEY, "event_id"], event_order())
+    Copies that differ in their source file only count as one event alike, so the file is not needed to choose between them.
+    """
+    kept = latest_by_window(read.withColumn("source_file", F.lit(None).cast("string")), ["event_id"], event_order())
     order = [F.col("ingested_at").desc_nulls_last(), F.col("event_id").desc_nulls_last()]
-    return kept, latest_per_key(kept, [*WINDOW_KEY, "order_id", "business_date"], order)
+    return kept, latest_by_window(kept, ["order_id", "business_date"], order)
+
+
+def marts_by_window(detail: DataFrame) -> DataFrame:
+    """The mart of every window, from the detail that detail_by_window gives."""
+    # An order counts once on each of its rows, so whether it has an id is all that the mart needs to know.
+    has_id = F.when(F.col("order_id").isNotNull(), F.lit(1)).alias("order_id")
+    rows = detail.select("windows", "business_date", "status", "customer_id", has_id, "amount")
+    rows = rows.repartition("business_date", "status", "customer_id")  # before each row is repeated for its windows
+    return marts.daily_mart(rows.withColumn("window", F.explode("windows")), by=["window"])
 
 
 def run_drift(typed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run id: how many mart rows would be stale had the run published only what its window read."""
-    _, detail = detail_by_window(scans_by_window(typed, request_windows(runs)))
-    window_marts = marts.daily_mart(detail, by=WINDOW_KEY)
-    stale = window_vs_full_diff(window_marts, marts.daily_mart(consolidate(typed)), also=WINDOW_KEY)
-    counts = stale.groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("stale_rows"))
+    """Per run id: how many mart rows would be stale had the run published only what its window read.
+
+    The whole feed counts as one more window, number 0, so that its mart comes from the same pass.
+    """
+    windows = numbered(request_windows(runs))
+    read = read_by_windows(typed, windows).withColumn("windows", F.concat(F.array(F.lit(0)), "windows"))
+    found = stage(marts_by_window(detail_by_window(read)[1]))
+    stale = window_vs_full_diff(found.where("window > 0"), found.where("window = 0").drop("window"), also=["window"])
+    counts = stale.groupBy("window").agg(F.count(F.lit(1)).alias("stale_rows")).join(windows, "window").select(*WINDOW_KEY, "stale_rows")
     plan = run_plan(runs).select("run_id", *WINDOW_KEY)
     return plan.join(counts, list(WINDOW_KEY), "left").select("run_id", *WINDOW_KEY, F.coalesce("stale_rows", F.lit(0)).cast("long").alias("stale_rows"))
 
 
 def run_metrics(typed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per requested window: rows read, events kept, detail rows, mart rows, affected dates."""
-    windows = request_windows(runs)
-    scans = scans_by_window(typed, windows)
-    key = list(WINDOW_KEY)
-    kept, detail = detail_by_window(scans)
-    cells = detail.groupBy(*key, "business_date", "status").agg(F.count(F.lit(1)).alias("n"))
+    windows = numbered(request_windows(runs))
+    read = read_by_windows(typed, windows).where(F.size("windows") > 0)
+    kept, detail = detail_by_window(read)
+    one, window = F.count(F.lit(1)), F.explode("windows").alias("window")
+    cells = detail.groupBy("windows", "business_date", "status").agg(one.alias("n")).select(window, "business_date", "status", "n")
+    cells = cells.groupBy("window", "business_date", "status").agg(F.sum("n").alias("n"))
     counts = [
-        scans.groupBy(*key).agg(F.count(F.lit(1)).alias("rows_read")),
-        kept.groupBy(*key).agg(F.count(F.lit(1)).alias("events_kept")),
-        cells.groupBy(*key).agg(F.sum("n").alias("detail_rows"), F.count(F.lit(1)).alias("mart_rows")),
-        affected_by_window(typed, kept, windows).groupBy(*key).agg(F.count(F.lit(1)).alias("affected_dates")),
+        read.select(window).groupBy("window").agg(one.alias("rows_read")),
+        kept.select(window).groupBy("window").agg(one.alias("events_kept")),
+        cells.groupBy("window").agg(F.sum("n").alias("detail_rows"), one.alias("mart_rows")),
     ]
-    out = windows.select(*key)
+    out = windows.select("window", *WINDOW_KEY)
     for c in counts:
-        out = out.join(c, key, "left")
+        out = out.join(c, "window", "left")
+    affected = affected_by_window(typed, kept, windows).groupBy(*WINDOW_KEY).agg(one.alias("affected_dates"))
+    out = out.join(affected, list(WINDOW_KEY), "left")
     metrics = ["rows_read", "events_kept", "detail_rows", "mart_rows", "affected_dates"]
-    return out.select(*key, *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in metrics])
+    return out.select(*WINDOW_KEY, *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in metrics])
 
 
 @dataclass(frozen=True)
@@ -162,11 +199,12 @@ def replay_queue(
     require_quarantine(feed, tables)
     spark = feed.typed.sparkSession
     queue = queued_requests(runs)
-    windows = request_windows(runs)
-    scans = scans_by_window(feed.typed, windows)
-    read_something = F.broadcast(scans.select(*WINDOW_KEY).distinct())
+    windows = numbered(request_windows(runs))
+    read = read_by_windows(feed.typed, windows).where(F.size("windows") > 0)
+    numbers = read.select("windows").distinct().select(F.explode("windows").alias("window")).distinct()
+    read_something = F.broadcast(windows.join(numbers, "window", "left_semi").select(*WINDOW_KEY))
     affected: dict[tuple, list[dt.date]] = {}
-    for r in affected_by_window(feed.typed, scans, windows).join(read_something, list(WINDOW_KEY), "left_semi").collect():
+    for r in affected_by_window(feed.typed, read, windows).join(read_something, list(WINDOW_KEY), "left_semi").collect():
         affected.setdefault((r["run_date"], r["lookback_days"]), []).append(r["business_date"])
     results = []
     for q in queue:
