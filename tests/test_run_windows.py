@@ -51,3 +51,13 @@ def test_drift_equals_that_of_each_window(typed, queue):
     ]
     assert [r.stale_rows for r in runs.run_drift(typed, queue).orderBy("run_id").collect()] == alone
     assert sum(alone) > 0 and alone[-1] == 0
+
+
+def test_metrics_equal_those_of_each_window(typed, queue):
+    found = {(r.run_date, r.lookback_days): tuple(r)[2:] for r in runs.run_metrics(typed, queue).collect()}
+    for d, n in WINDOWS:
+        window = RunWindow.for_run(d, n)
+        scan = scope.lookback_scan(typed, window)
+        detail = consolidate(scan)
+        counted = (scan, dedup_events(scan), detail, marts.daily_mart(detail), scope.affected_dates(typed, scan, window))
+        assert found[d, n] == tuple(df.count() for df in counted)
