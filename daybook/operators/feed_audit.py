@@ -59,8 +59,14 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
 
 
 def repeated_rows(raw: DataFrame) -> DataFrame:
-    """Rows delivered more than once with identical contents in every column."""
-    return raw.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
+    """Rows delivered more than once with identical contents in every column.
+
+    Most rows come once. Counting short hashes sorts them out, so that only the few others are kept whole in memory to be compared.
+    """
+    rows = raw.withColumn("_hash", F.xxhash64(*EVENT_COLUMNS))
+    again = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_times")).where(F.col("_times") > 1).select("_hash")
+    likely = rows.join(again.hint("shuffle_hash"), "_hash", "left_semi")  # which need not sort the rows
+    return likely.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
 
 
 def conflicting_resends(typed: DataFrame) -> DataFrame:
