@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # NULL is smaller than any value.
 EVENT_TIE_BREAK = ("order_id", "customer_id", "status", "amount", "business_date", "source_file")
 
+# Tasks that may share the events of one business day, and so the most files that they write for it.
+PARTS_PER_DAY = 16
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of every key group under `order`.
@@ -44,14 +47,30 @@ def dedup_events(typed: DataFrame, key: str = "event_id") -> DataFrame:
     return latest_per_key(typed, [key], event_order())
 
 
+def state_order() -> list[Column]:
+    """Newest arrival first, then the larger event id."""
+    return [F.col("ingested_at").desc_nulls_last(), F.col("event_id").desc_nulls_last()]
+
+
 def latest_order_state(events: DataFrame) -> DataFrame:
     """Latest state of each order per business day (the detail).
 
     Input must already be deduplicated by event. The newest arrival wins and
     the larger event_id breaks a tie; status has no precedence.
     """
-    order = [F.col("ingested_at").desc_nulls_last(), F.col("event_id").desc_nulls_last()]
-    return latest_per_key(events, ["order_id", "business_date"], order)
+    return latest_per_key(events, ["order_id", "business_date"], state_order())
+
+
+def gathered_by_day(events: DataFrame) -> DataFrame:
+    """The events dealt to tasks by business day and part of the order ids, with the latest state of each order and day marked in `latest`.
+
+    A task holds few days, and all events of an order on a day. So both the events and their latest states can be written in folders
+    by day without another shuffle.
+    """
+    part = F.pmod(F.xxhash64("order_id"), F.lit(PARTS_PER_DAY))
+    dealt = events.withColumn("_part", part).repartition("business_date", "_part")
+    w = Window.partitionBy("business_date", "_part", "order_id").orderBy(*state_order())
+    return dealt.withColumn("latest", F.row_number().over(w) == 1).drop("_part")
 
 
 def consolidate(typed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.window import RunWindow
-from daybook.operators.dedup import dedup_events, latest_order_state
+from daybook.operators.dedup import dedup_events, gathered_by_day, latest_order_state
 
 
 def lookback_scan(typed: DataFrame, window: RunWindow, split_axes: bool = False) -> DataFrame:
@@ -75,3 +75,8 @@ def recompute_detail(typed: DataFrame, dates: DataFrame) -> DataFrame:
     event id, and each task sends at most one copy per event.
     """
     return latest_order_state(on_dates(dedup_events(typed), dates))
+
+
+def recompute_by_day(typed: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows of recompute_detail, lying together by day, so that they can be written in folders by day without another shuffle."""
+    return gathered_by_day(on_dates(dedup_events(typed), dates)).where("latest").drop("latest")

@@ -139,7 +139,7 @@ def prepare_feed(raw: DataFrame, validated: bool = True, staged: bool = True) ->
             invalid = F.col("reason").isNotNull()
             checked = checked.withColumns({c: F.when(invalid, F.col(c)) for c in ("amount", "business_date", "ingested_at")})
         date_col = "typed_business_date" if validated else "business_date"
-        checked.write.partitionBy(date_col).parquet(f"{path}/events")
+        checked.write.option("compression", "zstd").partitionBy(date_col).parquet(f"{path}/events")
         checked = spark.read.schema(checked.schema).parquet(f"{path}/events").select(*checked.columns)
     if validated:
         return PreparedFeed(valid_events(checked), checked, True, staged, path)
@@ -188,7 +188,7 @@ def run_window(
     if feed.results:
         detail, mart = (rows.where(F.col("business_date").isin(dates)) for rows in feed.results)
     else:
-        detail = stage(scope.recompute_detail(typed, lit_dates(spark, dates)))
+        detail = stage(scope.recompute_by_day(typed, lit_dates(spark, dates)))
         mart = stage(marts.daily_mart(detail))  # the check and the write see the same rows
     _step(on_step, "staged")
 
@@ -206,7 +206,7 @@ def run_window(
         quarantined = write_quarantine(checked, tables.quarantine_path)
         _step(on_step, "quarantine_written")
     tables.detail.ensure()
-    tables.detail.replace_dates(detail, dates, gathered=feed.results is not None)
+    tables.detail.replace_dates(detail, dates, gathered=True)
     _step(on_step, "detail_written")
     tables.mart.ensure()
     tables.mart.replace_dates(mart, dates)
