@@ -50,7 +50,7 @@ class SavedRows:
         self.spark.createDataFrame([(k,) for k in keys], "key string").coalesce(1).write.mode("overwrite").parquet(self.keys_path)
 
     def save(self, df: DataFrame, keys: Iterable[str]) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.rows_path)
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").option("compression", "zstd").parquet(self.rows_path)
         self._write_keys(sorted(keys))
 
     def load(self) -> tuple[DataFrame, list[str]] | None:

@@ -42,15 +42,15 @@ class DayTable(DateTable):
             .where(F.col(DAY).isin(keys)).select(*self.visible)
         )
 
-    def _writer(self, df: DataFrame):
+    def _writer(self, df: DataFrame, gathered: bool = False):
         keyed = df.select(*self.visible).withColumn(DAY, day_key(self.source_date))
-        return keyed.hint("rebalance", DAY).write.partitionBy(DAY)
+        return (keyed if gathered else keyed.hint("rebalance", DAY)).write.partitionBy(DAY)
 
-    def replace_days(self, df: DataFrame, keys: Iterable[str]) -> None:
-        """Make `df` the content of the given day keys (and of any day it carries)."""
+    def replace_days(self, df: DataFrame, keys: Iterable[str], gathered: bool = False) -> None:
+        """Make `df` the content of the given day keys (and of any day it carries); `gathered` rows lie together by day already."""
         keys = set(keys)
         carried = {r[0] for r in df.select(day_key(self.source_date)).distinct().collect()}
-        self._writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(df, gathered).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         self.clear_keys(k for k in keys if k not in carried)
 
     def clear_keys(self, keys: Iterable[str]) -> None:

@@ -17,7 +17,8 @@ equal a batch recompute over everything seen. No watermark is used, so an
 event arriving months late still updates its day.
 
 The new store rows and the touched days are saved before the first table is
-written. A batch that was stopped between two tables is completed from them
+written. The rows are saved by day, with the latest state of each order marked, so
+that all three tables are written from them without shuffling the events again. A batch that was stopped between two tables is completed from them
 before anything else is read, so the days that an event has left are not
 forgotten. Running a completed batch again changes nothing, and Structured
 Streaming's checkpoint supplies each input file once; together that gives
@@ -34,13 +35,16 @@ from pyspark.sql import types as T
 
 from daybook import schemas
 from daybook.operators import checks, marts, scope
-from daybook.operators.dedup import dedup_events, latest_order_state
+from daybook.operators.dedup import dedup_events, gathered_by_day
 from daybook.operators.typed_feed import normalize_events, quarantined_events, valid_events, with_quarantine_reason
 from daybook.sources.tables import SavedRows, path_exists, stage
 from daybook.streaming.day_table import DayTable, day_key
 
 OLDEST_FILE = "36500d"
 
+# Rows of the store as a batch saves them, with a mark on those that are the latest state of their order and day.
+SAVED = T.StructType([*schemas.TYPED_EVENTS.fields, T.StructField("latest", T.BooleanType())])
+
 
 class IncrementalPublisher:
     """foreachBatch handler keeping the store, detail and mart current."""
@@ -54,7 +58,7 @@ class IncrementalPublisher:
         self.detail = DayTable(spark, os.path.join(root, "detail"), schemas.DETAIL)
         self.mart = DayTable(spark, os.path.join(root, "mart"), schemas.MART)
         self.quarantine_path = os.path.join(root, "quarantine")
-        self.saved = SavedRows(spark, os.path.join(root, "batch"), schemas.TYPED_EVENTS)
+        self.saved = SavedRows(spark, os.path.join(root, "batch"), SAVED)
         for t in (self.store, self.detail, self.mart):
             t.ensure()
 
@@ -83,7 +87,7 @@ class IncrementalPublisher:
         if due is None:
             return
         store_rows, keys = due
-        detail_rows = stage(latest_order_state(store_rows))
+        detail_rows = store_rows.where("latest")
         mart_rows = stage(marts.daily_mart(detail_rows))
         if self.validated:
             try:
@@ -91,8 +95,8 @@ class IncrementalPublisher:
             except checks.ConstraintViolation:
                 self.saved.done()
                 raise
-        self.store.replace_days(store_rows, keys)
-        self.detail.replace_days(detail_rows, keys)
+        self.store.replace_days(store_rows, keys, gathered=True)
+        self.detail.replace_days(detail_rows, keys, gathered=True)
         self.mart.replace_days(mart_rows, keys)
         self.saved.done()
 
@@ -118,7 +122,7 @@ class IncrementalPublisher:
         ids = winners.select(F.col("event_id").alias("_id"))
         kept = self.store.read_days(keys)
         kept = kept.join(ids, kept["event_id"].eqNullSafe(ids["_id"]), "left_anti")
-        self.saved.save(kept.unionByName(winners), keys)
+        self.saved.save(gathered_by_day(kept.unionByName(winners)), keys)
         self.complete_batch()
 
 

@@ -1,12 +1,17 @@
 """Rows that a run or a batch publishes are put in order by day once, and written as they lie."""
 
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from daybook.operators import scope
 from daybook.operators.typed_feed import normalize_events
 from daybook.plans import daily_run
 from daybook.sources.tables import DateTable
-from tests.fixtures import AFFECTED_DATES, EDGE_ROWS, RUN_DATE
+from daybook.streaming.day_table import DayTable
+from daybook.streaming.incremental import IncrementalPublisher
+from tests.fixtures import AFFECTED_DATES, EDGE_ROWS, PUBLISHED_ON_AFFECTED, RUN_DATE
 from tests.helpers import assert_same_rows, raw_df
 
 
@@ -35,3 +40,14 @@ def test_days_lie_together_with_the_same_rows(spark):
     typed = normalize_events(raw_df(spark, EDGE_ROWS))
     dates = spark.createDataFrame([(d,) for d in AFFECTED_DATES], "business_date date")
     assert_same_rows(scope.recompute_by_day(typed, dates), [tuple(r) for r in scope.recompute_detail(typed, dates).collect()])
+
+
+def test_batch_writes_events_and_detail_as_they_lie(spark, scratch, monkeypatch):
+    handler = IncrementalPublisher(spark, scratch)
+    found = shuffled_writes(monkeypatch, DayTable)
+    for i, half in enumerate((EDGE_ROWS[:6], EDGE_ROWS[6:])):
+        handler.process(raw_df(spark, half), i)
+    assert found == ["mart"] * 2
+    published = handler.mart.read().where(F.col("business_date").isin(AFFECTED_DATES))
+    assert_same_rows(published, PUBLISHED_ON_AFFECTED)
+    assert handler.detail.read().where(F.col("business_date") == dt.date(2024, 3, 2)).isEmpty()
