@@ -24,13 +24,17 @@ def day_key(date_col: str = "business_date") -> Column:
 
 
 class DayTable(DateTable):
-    """A table partitioned by the text key of its date column."""
+    """A table partitioned by the text key of its date column.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, date_col: str = "business_date"):
+    With `gathered`, the rows given to replace_days lie together by day already.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, date_col: str = "business_date", gathered: bool = False):
         stored = T.StructType(schema.fields + [T.StructField(DAY, T.StringType())])
         super().__init__(spark, path, stored, DAY)
         self.visible = [f.name for f in schema.fields]
         self.source_date = date_col
+        self.gathered = gathered
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.visible)
@@ -46,11 +50,11 @@ class DayTable(DateTable):
         keyed = df.select(*self.visible).withColumn(DAY, day_key(self.source_date))
         return (keyed if gathered else keyed.hint("rebalance", DAY)).write.partitionBy(DAY)
 
-    def replace_days(self, df: DataFrame, keys: Iterable[str], gathered: bool = False) -> None:
-        """Make `df` the content of the given day keys (and of any day it carries); `gathered` rows lie together by day already."""
+    def replace_days(self, df: DataFrame, keys: Iterable[str]) -> None:
+        """Make `df` the content of the given day keys (and of any day it carries)."""
         keys = set(keys)
         carried = {r[0] for r in df.select(day_key(self.source_date)).distinct().collect()}
-        self._writer(df, gathered).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(df, self.gathered).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         self.clear_keys(k for k in keys if k not in carried)
 
     def clear_keys(self, keys: Iterable[str]) -> None:

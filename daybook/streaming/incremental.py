@@ -54,8 +54,8 @@ class IncrementalPublisher:
         self.root = root
         self.validated = validated
         self.on_batch = on_batch
-        self.store = DayTable(spark, os.path.join(root, "events"), schemas.TYPED_EVENTS)
-        self.detail = DayTable(spark, os.path.join(root, "detail"), schemas.DETAIL)
+        self.store = DayTable(spark, os.path.join(root, "events"), schemas.TYPED_EVENTS, gathered=True)
+        self.detail = DayTable(spark, os.path.join(root, "detail"), schemas.DETAIL, gathered=True)
         self.mart = DayTable(spark, os.path.join(root, "mart"), schemas.MART)
         self.quarantine_path = os.path.join(root, "quarantine")
         self.saved = SavedRows(spark, os.path.join(root, "batch"), SAVED)
@@ -95,8 +95,8 @@ class IncrementalPublisher:
             except checks.ConstraintViolation:
                 self.saved.done()
                 raise
-        self.store.replace_days(store_rows, keys, gathered=True)
-        self.detail.replace_days(detail_rows, keys, gathered=True)
+        self.store.replace_days(store_rows, keys)
+        self.detail.replace_days(detail_rows, keys)
         self.mart.replace_days(mart_rows, keys)
         self.saved.done()
 
