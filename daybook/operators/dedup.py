@@ -61,16 +61,30 @@ def latest_order_state(events: DataFrame) -> DataFrame:
     return latest_per_key(events, ["order_id", "business_date"], state_order())
 
 
-def gathered_by_day(events: DataFrame) -> DataFrame:
-    """The events dealt to tasks by business day and part of the order ids, with the latest state of each order and day marked in `latest`.
+def _dealt_by_day(events: DataFrame) -> DataFrame:
+    """The events dealt to tasks by business day and part of the order ids, `_part`: a task holds few days, and all events of an order on a day."""
+    return events.withColumn("_part", F.pmod(F.xxhash64("order_id"), F.lit(PARTS_PER_DAY))).repartition("business_date", "_part")
 
-    A task holds few days, and all events of an order on a day. So both the events and their latest states can be written in folders
-    by day without another shuffle.
+
+def events_by_day(copies: DataFrame) -> DataFrame:
+    """The newest copy of every event, lying together by day, with the latest state of each order and day marked in `latest`.
+
+    All copies of an event must share its order and day. The events and their latest states can both be written in folders by day
+    without another shuffle.
+    """
+    place = ["business_date", "_part", "order_id"]
+    events = latest_per_key(_dealt_by_day(copies), [*place, "event_id"], event_order())
+    w = Window.partitionBy(*place).orderBy(*state_order())
+    return events.withColumn("latest", F.row_number().over(w) == 1).drop("_part")
+
+
+def order_states_by_day(copies: DataFrame) -> DataFrame:
+    """The latest state of each order per business day, lying together by day.
+
+    All copies of an event must share its order and day. The newest row of an order and day is then the newest copy of its
+    event too, so the copies need not be reduced to events first.
     """
-    part = F.pmod(F.xxhash64("order_id"), F.lit(PARTS_PER_DAY))
-    dealt = events.withColumn("_part", part).repartition("business_date", "_part")
-    w = Window.partitionBy("business_date", "_part", "order_id").orderBy(*state_order())
-    return dealt.withColumn("latest", F.row_number().over(w) == 1).drop("_part")
+    return latest_per_key(_dealt_by_day(copies), ["business_date", "_part", "order_id"], state_order() + event_order()[1:]).drop("_part")
 
 
 def consolidate(typed: DataFrame) -> DataFrame:

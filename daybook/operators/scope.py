@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.window import RunWindow
-from daybook.operators.dedup import dedup_events, gathered_by_day, latest_order_state
+from daybook.operators.dedup import dedup_events, latest_order_state, order_states_by_day
 
 
 def lookback_scan(typed: DataFrame, window: RunWindow, split_axes: bool = False) -> DataFrame:
@@ -52,6 +52,21 @@ def moved_copies(typed: DataFrame) -> DataFrame:
     return dates.where(F.size("dates") > 1).select("event_id", F.explode("dates").alias("business_date"))
 
 
+def moved_events(typed: DataFrame) -> DataFrame:
+    """Ids of the events whose copies differ in their order or business date, as one that only some copies have; a small part of a usual feed."""
+    differs = F.lit(False)
+    for c in ("order_id", "business_date"):
+        differs = differs | (F.count(c) > 0) & ((F.count(c) < F.count(F.lit(1))) | (F.min(c) != F.max(c)))
+    places = typed.select("event_id", "order_id", "business_date").repartition("event_id")
+    return places.groupBy("event_id").agg(differs.alias("moved")).where("moved").select("event_id")
+
+
+def unmoved_copies(typed: DataFrame, moved: DataFrame) -> DataFrame:
+    """Every row of `typed` whose event id is not in `moved` (NULL matches NULL)."""
+    ids = moved.select(F.col("event_id").alias("_id"))
+    return typed.join(ids, typed["event_id"].eqNullSafe(ids["_id"]), "left_anti")
+
+
 def affected_dates(typed: DataFrame, scan: DataFrame, window: RunWindow, moved: DataFrame | None = None) -> DataFrame:
     """Distinct non-NULL business dates a run must republish. With the feed's `moved_copies`, only these are searched."""
     copies = copies_of(typed, scan) if moved is None else scan.select("event_id", "business_date").union(copies_of(moved, scan))
@@ -77,6 +92,12 @@ def recompute_detail(typed: DataFrame, dates: DataFrame) -> DataFrame:
     return latest_order_state(on_dates(dedup_events(typed), dates))
 
 
-def recompute_by_day(typed: DataFrame, dates: DataFrame) -> DataFrame:
-    """The rows of recompute_detail, lying together by day, so that they can be written in folders by day without another shuffle."""
-    return gathered_by_day(on_dates(dedup_events(typed), dates)).where("latest").drop("latest")
+def recompute_by_day(typed: DataFrame, dates: DataFrame, moved: DataFrame | None = None, copies: DataFrame | None = None) -> DataFrame:
+    """The rows of recompute_detail, lying together by day, so that they can be written in folders by day without another shuffle.
+
+    Only events in `moved` (the feed's moved_events), whose `copies` can be given too, are decided over all dates. All other
+    rows matter on their own date only, so just those on `dates` are shuffled.
+    """
+    moved = moved_events(typed) if moved is None else moved
+    winners = dedup_events(copies_of(typed, moved) if copies is None else copies)
+    return order_states_by_day(on_dates(unmoved_copies(typed, moved).unionByName(winners), dates))

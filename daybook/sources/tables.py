@@ -24,7 +24,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from daybook.sources.workspace import checkpoint_root
+from daybook.sources.workspace import checkpoint_root, new_workspace, remove_workspace
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -199,6 +199,20 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def written(df: DataFrame, name: str):
+    """The rows of `df` read back from files, which are removed at the end.
+
+    Spark then knows their size when it plans a join, so it sends a small table to all tasks and leaves the large one where it lies.
+    """
+    spark, path = df.sparkSession, new_workspace(df.sparkSession, name)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_workspace(spark, path)
+
+
 def nonempty(df: DataFrame) -> bool:
     return not df.isEmpty()
 

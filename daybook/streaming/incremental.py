@@ -5,11 +5,11 @@ every event seen so far), the detail and the mart. For each micro-batch:
 
 1. type the batch (and, when validating, quarantine bad rows under the
    batch id);
-2. look up the stored winners of the batch's events and re-decide each
-   event's winner among them and the new copies;
-3. the touched days are the days of the batch's rows and of the events'
-   previous winners; rewrite those days in the store, then rebuild the
-   detail and the mart of exactly those days from the store.
+2. the touched days are the days of the batch's rows and of the stored
+   winners of their events;
+3. decide each event's winner among the stored rows of those days and the new
+   copies; rewrite those days in the store, then rebuild the detail and the
+   mart of exactly those days from the store.
 
 A day's detail depends only on the winners landing on it, and a winner can
 only change on a touched day, so after any sequence of batches the tables
@@ -35,9 +35,9 @@ from pyspark.sql import types as T
 
 from daybook import schemas
 from daybook.operators import checks, marts, scope
-from daybook.operators.dedup import dedup_events, gathered_by_day
+from daybook.operators.dedup import dedup_events, events_by_day
 from daybook.operators.typed_feed import normalize_events, quarantined_events, valid_events, with_quarantine_reason
-from daybook.sources.tables import SavedRows, path_exists, stage
+from daybook.sources.tables import SavedRows, path_exists, stage, written
 from daybook.streaming.day_table import DayTable, day_key
 
 OLDEST_FILE = "36500d"
@@ -114,15 +114,15 @@ class IncrementalPublisher:
             typed = stage(normalize_events(batch))
         if typed.isEmpty():
             return
-        previous = scope.copies_of(self.store.read(), typed)
-        winners = stage(dedup_events(previous.unionByName(typed)))
         days = {r[0] for r in typed.select(day_key()).distinct().collect()}
-        days |= {r[0] for r in previous.select(day_key()).distinct().collect()}
+        stored = self.store.read()
+        if not stored.isEmpty():
+            days |= {r[0] for r in scope.copies_of(stored, typed).select(day_key()).distinct().collect()}
         keys = sorted(days)
-        ids = winners.select(F.col("event_id").alias("_id"))
-        kept = self.store.read_days(keys)
-        kept = kept.join(ids, kept["event_id"].eqNullSafe(ids["_id"]), "left_anti")
-        self.saved.save(gathered_by_day(kept.unionByName(winners)), keys)
+        copies = self.store.read_days(keys).unionByName(typed)  # the previous winners of the batch's events are among them
+        with written(scope.moved_events(copies), "moved_events") as moved:
+            winners = dedup_events(scope.copies_of(copies, moved))
+            self.saved.save(events_by_day(scope.unmoved_copies(copies, moved).unionByName(winners)), keys)
         self.complete_batch()
 
 
