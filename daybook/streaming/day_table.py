@@ -48,7 +48,7 @@ class DayTable(DateTable):
 
     def _writer(self, df: DataFrame, gathered: bool = False):
         keyed = df.select(*self.visible).withColumn(DAY, day_key(self.source_date))
-        return (keyed if gathered else keyed.hint("rebalance", DAY)).write.partitionBy(DAY)
+        return (keyed if gathered else keyed.hint("rebalance", DAY)).write.option("compression", "zstd").partitionBy(DAY)
 
     def replace_days(self, df: DataFrame, keys: Iterable[str]) -> None:
         """Make `df` the content of the given day keys (and of any day it carries)."""
