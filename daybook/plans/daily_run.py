@@ -9,7 +9,8 @@ A run for run date D and lookback N:
 3. finds the affected dates: the window's dates plus the business date of
    every copy of every event the scan read;
 4. recomputes the detail on those dates from all copies of the events that
-   land on them, stages it once, and builds the mart from it;
+   land on them (only events that moved between orders or dates need to be
+   looked up on other dates), stages it once, and builds the mart from it;
 5. checks the rows to publish (no NULL column, no repeated key, no scanned
    event whose winning copy has no business date) and fails before any
    write if a rule is broken;
@@ -36,7 +37,7 @@ from daybook.functions.window import RunWindow, as_date
 from daybook.operators import checks, marts, scope
 from daybook.operators.dedup import dedup_events
 from daybook.operators.typed_feed import normalize_events, quarantined_events, valid_events, with_quarantine_reason
-from daybook.sources.tables import DateTable, lit_dates, stage
+from daybook.sources.tables import DateTable, lit_dates, stage, written
 from daybook.sources.workspace import new_workspace, remove_workspace
 
 StepHook = Callable[[str], None]
@@ -172,7 +173,8 @@ def run_window(
     the window in `idle_days` are left as they are.
     """
     if not isinstance(feed, PreparedFeed):
-        with prepare_feed(feed, validated) as own:
+        # A single run reads few columns in most of its passes, so parsing them again costs less than a copy of the feed.
+        with prepare_feed(feed, validated, staged=False) as own:
             return run_window(own, tables, window, validated, raise_on_reject, on_step, write_quarantine_rows, idle_days)
     require_quarantine(feed, tables)
     validated = feed.validated
@@ -180,15 +182,22 @@ def run_window(
     spark = typed.sparkSession
 
     scan = scope.lookback_scan(typed, window, split_axes=feed.by_date)
-    if scan.isEmpty():
+    read = stage(scan.select("event_id", "business_date"))
+    if read.isEmpty():
         _step(on_step, "empty")
         return RunResult(window, "empty")
 
-    dates = sorted({r[0] for r in scope.affected_dates(typed, scan, window, feed.moved).collect()} - idle_days)
+    def affected(moved: DataFrame) -> list[dt.date]:
+        return sorted({r[0] for r in scope.affected_dates(typed, read, window, moved).collect()} - idle_days)
+
     if feed.results:
+        dates = affected(feed.moved)
         detail, mart = (rows.where(F.col("business_date").isin(dates)) for rows in feed.results)
     else:
-        detail = stage(scope.recompute_by_day(typed, lit_dates(spark, dates)))
+        with written(scope.moved_events(typed), "moved_events") as moved:
+            copies = stage(scope.copies_of(typed, moved))
+            dates = affected(copies.select("event_id", "business_date"))
+            detail = stage(scope.recompute_by_day(typed, lit_dates(spark, dates), moved, copies))
         mart = stage(marts.daily_mart(detail))  # the check and the write see the same rows
     _step(on_step, "staged")
 
