@@ -13,19 +13,22 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.parsing import utc_date
 from daybook.functions.window import DEFAULT_LOOKBACK_DAYS, RunWindow
 from daybook.operators import checks, marts, scope
-from daybook.operators.dedup import event_order, latest_per_key
+from daybook.operators.dedup import event_order, latest_per_key, state_order
 from daybook.operators.reconcile import window_vs_full_diff
 from daybook.plans.daily_run import PreparedFeed, RunResult, RunTables, prepare_feed, require_quarantine, write_quarantine
 from daybook.sources.tables import lit_dates, stage
 
 WINDOW_KEY = ("run_date", "lookback_days")
 
+# Windows that one number can hold as bits.
+BITS = 64
+
 
 def effective_lookback(col: str = "lookback_days") -> F.Column:
     return F.coalesce(F.col(col), F.lit(DEFAULT_LOOKBACK_DAYS)).cast("int")
@@ -134,25 +137,68 @@ def run_drift(typed: DataFrame, runs: DataFrame) -> DataFrame:
     return plan.join(counts, list(WINDOW_KEY), "left").select("run_id", *WINDOW_KEY, F.coalesce("stale_rows", F.lit(0)).cast("long").alias("stale_rows"))
 
 
+def marked_by_windows(typed: DataFrame, windows: DataFrame, sets: int) -> DataFrame:
+    """Every typed row once, with the windows whose scan reads it as bits of the columns `read0`, `read1` and so on, `sets` in all."""
+    names = [f"read{k}" for k in range(sets)]
+    days = windows.select("set", "bit", F.explode(F.sequence("window_start", "window_end")).alias("day"))
+    bits = days.groupBy("day").agg(*[F.bit_or(F.when(F.col("set") == k, F.col("bit")).otherwise(0)).alias(n) for k, n in enumerate(names)])
+    by_business = F.broadcast(bits.select(F.col("day").alias("_business"), *[F.col(n).alias(f"_business_{n}") for n in names]))
+    by_arrival = F.broadcast(bits.select(F.col("day").alias("_arrival"), *[F.col(n).alias(f"_arrival_{n}") for n in names]))
+    found = typed.join(by_business, typed["business_date"] == F.col("_business"), "left").join(
+        by_arrival, utc_date(typed["ingested_at"]) == F.col("_arrival"), "left"
+    )
+    both = [F.coalesce(f"_business_{n}", F.lit(0)).bitwiseOR(F.coalesce(f"_arrival_{n}", F.lit(0))).alias(n) for n in names]
+    return found.select(*typed.columns, *both)
+
+
+def first_in(name: str, k: int, order: WindowSpec) -> Column:
+    """The windows of a row, as bits of the column `name` and k, in which no row before it under `order` is found."""
+    before = F.bit_or(f"{name}{k}").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return F.col(f"{name}{k}").bitwiseAND(F.bitwise_not(F.coalesce(before, F.lit(0))))
+
+
 def run_metrics(typed: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per requested window: rows read, events kept, detail rows, mart rows, affected dates."""
-    windows = numbered(request_windows(runs))
-    read = read_by_windows(typed, windows).where(F.size("windows") > 0)
-    kept, detail = detail_by_window(read)
-    one, window = F.count(F.lit(1)), F.explode("windows").alias("window")
-    cells = detail.groupBy("windows", "business_date", "status").agg(one.alias("n")).select(window, "business_date", "status", "n")
-    cells = cells.groupBy("window", "business_date", "status").agg(F.sum("n").alias("n"))
-    counts = [
-        read.select(window).groupBy("window").agg(one.alias("rows_read")),
-        kept.select(window).groupBy("window").agg(one.alias("events_kept")),
-        cells.groupBy("window").agg(F.sum("n").alias("detail_rows"), one.alias("mart_rows")),
-    ]
-    out = windows.select("window", *WINDOW_KEY)
-    for c in counts:
-        out = out.join(c, "window", "left")
-    affected = affected_by_window(typed, kept, windows).groupBy(*WINDOW_KEY).agg(one.alias("affected_dates"))
-    out = out.join(affected, list(WINDOW_KEY), "left")
-    metrics = ["rows_read", "events_kept", "detail_rows", "mart_rows", "affected_dates"]
+    """Per requested window: rows read, events kept, detail rows, mart rows, affected dates.
+
+    The windows are bits of a few numbers, so the copies of an event, and then the events of an order and day, are put in order once
+    for all windows: a row is the newest in those of its windows that no newer row is in. The rows are shuffled once for each of
+    the two steps, and every metric comes from the same pass.
+    """
+    number = F.col("window") - 1
+    windows = numbered(request_windows(runs)).withColumns({
+        "set": F.floor(number / BITS).cast("int"),
+        "bit": F.expr(f"shiftleft(1L, (window - 1) % {BITS})"),
+        "days": F.sequence("window_start", "window_end"),
+    })
+    sets = range(windows.count() // BITS + 1)
+    # Copies that differ in their source file only count as one event alike, so the file is not needed to choose between them.
+    rows = typed.drop("source_file").repartition("event_id").withColumn("source_file", F.lit(None).cast("string"))
+    copies, states = Window.partitionBy("event_id").orderBy(*event_order()), Window.partitionBy("order_id", "business_date").orderBy(*state_order())
+    whole = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reads = [f"read{k}" for k in sets]
+    events = marked_by_windows(rows, windows, len(sets)).select(
+        "event_id", "order_id", "business_date", "status", "ingested_at", *reads,
+        *[first_in("read", k, copies).alias(f"kept{k}") for k in sets],
+        *[F.bit_or(f"read{k}").over(whole).alias(f"event{k}") for k in sets],  # the windows that read any copy
+    )
+    marked = events.withColumns({f"latest{k}": first_in("kept", k, states) for k in sets})
+    marks = {name: [f"{name}{k}" for k in sets] for name in ("read", "kept", "latest", "event")}
+    alike = marked.groupBy("business_date", "status", *[c for columns in marks.values() for c in columns]).agg(F.count(F.lit(1)).alias("n"))
+
+    def marked_in(name: str) -> Column:
+        return F.get(F.array(*marks[name]), F.col("set")).bitwiseAND(F.col("bit")) != 0
+
+    totals = {"rows_read": "read", "events_kept": "kept", "detail_rows": "latest"}
+    cells = alike.join(F.broadcast(windows), marked_in("event")).groupBy("window", "days", "business_date", "status").agg(
+        *[F.sum(F.when(marked_in(name), F.col("n")).otherwise(0)).alias(total) for total, name in totals.items()]
+    )
+    counts = cells.groupBy("window").agg(
+        *[F.sum(total).alias(total) for total in totals],
+        F.count_if(F.col("detail_rows") > 0).alias("mart_rows"),
+        F.count_distinct(F.when(~F.array_contains("days", F.col("business_date")), F.col("business_date"))).alias("other_dates"),
+    )
+    out = windows.join(counts, "window", "left").withColumn("affected_dates", F.size("days") + F.coalesce("other_dates", F.lit(0)))
+    metrics = [*totals, "mart_rows", "affected_dates"]
     return out.select(*WINDOW_KEY, *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in metrics])
 
 

@@ -61,3 +61,15 @@ def test_metrics_equal_those_of_each_window(typed, queue):
         detail = consolidate(scan)
         counted = (scan, dedup_events(scan), detail, marts.daily_mart(detail), scope.affected_dates(typed, scan, window))
         assert found[d, n] == tuple(df.count() for df in counted)
+
+
+def test_all_metrics_come_from_one_pass(typed, queue):
+    plan = runs.run_metrics(typed, queue)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(event_id") == 1 and plan.count("Exchange hashpartitioning(order_id") == 1
+
+
+def test_metrics_of_more_windows_than_a_number_has_bits(spark, typed, queue):
+    queued = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    more = [(100 + i, dt.date(2024, 3, 1 + i % 9), 6 + i // 9, 1, "daily", queued) for i in range(130)]
+    found = runs.run_metrics(typed, queue.union(spark.createDataFrame(more, schemas.SCHEDULED_RUNS))).collect()
+    assert len(found) == 135 and set(runs.run_metrics(typed, queue).collect()) <= set(found)
