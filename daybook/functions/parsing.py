@@ -22,6 +22,9 @@ INGESTED_AT_TEXT = (
     r"(Z|[+-]\d{2}:\d{2})?" rf"{PADDING}\z"
 )
 
+# The usual arrival time has neither padding nor a zone, and is recognised at once.
+PLAIN_INGESTED_AT_TEXT = r"^\d{4}-\d{2}-\d{2}[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -48,7 +51,8 @@ def parse_ingested_at(text) -> Column:
     t = _col(text)
     wall = F.regexp_extract(t, INGESTED_AT_TEXT, 1)
     zone = F.regexp_extract(t, INGESTED_AT_TEXT, 2)
-    return F.when(wall != "", F.concat(wall, F.when(zone == "", "Z").otherwise(zone)).try_cast("timestamp"))
+    plain = F.when(t.rlike(PLAIN_INGESTED_AT_TEXT), F.concat(t, F.lit("Z")).try_cast("timestamp"))
+    return plain.when(wall != "", F.concat(wall, F.when(zone == "", "Z").otherwise(zone)).try_cast("timestamp"))
 
 
 def clean_amount(amount) -> Column:

@@ -95,3 +95,13 @@ def test_infinite_amounts_give_infinite_totals(spark):
 def test_normalized_status(spark):
     df = spark.createDataFrame([(" Paid ",), ("cancelled ",), ("PENDING",), (None,), ("\x85paid\x85",)], "s string")
     assert [r[0] for r in df.select(normalized_status("s")).collect()] == ["paid", "cancelled", "pending", None, "paid"]
+
+
+def test_plain_arrival_times_are_parsed_without_taking_them_apart(spark):
+    same = ["2025-02-28 10:00:00.5", "2025-02-28T10:00:00.5", " 2025-02-28 10:00:00.5\t", "2025-02-28 10:00:00.5Z", "2025-02-28 13:00:00.5+03:00"]
+    bad = ["2025-02-30 10:00:00", "2025-02-28 24:00:00", "2025-02-28 10:00", "2025-02-28 10:00:00\u00a0"]
+    df = spark.createDataFrame([(t,) for t in same + bad], "t string").select(parse_ingested_at("t").alias("t"))
+    usual = df._jdf.queryExecution().analyzed().toString().split(" WHEN ")[1]
+    assert "regexp_extract" not in usual
+    found = [r.t for r in df.collect()]
+    assert len(set(found[: len(same)])) == 1 and found[0] is not None and found[len(same) :] == [None] * len(bad)
